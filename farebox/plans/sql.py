@@ -256,3 +256,167 @@ UNION ALL SELECT 'zone_dimension', 'not_null', 'location_id',
 UNION ALL {' UNION ALL '.join(_checks('fact_trips_build', 'fact', True))})
 SELECT model, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
 FROM checks"""
+
+_FILE_MONTH = "regexp_extract(source_file, '(\\d{4}-\\d{2})', 1)"
+_SIX_MONTHS = f"{_FILE_MONTH} BETWEEN '2025-01' AND '2025-06'"
+
+SHORT_TRIP_COUNT = """
+SELECT CAST(count(*) AS BIGINT) AS trips FROM green_trips
+WHERE lpep_pickup_datetime >= TIMESTAMP '2025-11-01' AND lpep_pickup_datetime < TIMESTAMP '2025-12-01'
+  AND trip_distance <= 1.0"""
+
+LONGEST_TRIP_DAY = """
+SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, trip_distance FROM green_trips
+WHERE trip_distance < 100.0
+ORDER BY trip_distance DESC, pickup_date ASC NULLS LAST LIMIT 1"""
+
+TOP_PICKUP_ZONE_DAY = """
+SELECT z.Zone AS zone, CAST(sum(t.total_amount) AS DECIMAL(28,4)) AS total_amount_sum
+FROM green_trips t JOIN taxi_zones z ON z.LocationID = TRY_CAST(t.PULocationID AS BIGINT)
+WHERE CAST(t.lpep_pickup_datetime AS DATE) = DATE '2025-11-18'
+GROUP BY z.Zone ORDER BY total_amount_sum DESC NULLS LAST, zone ASC LIMIT 1"""
+
+LARGEST_TIP_DROPOFF = """
+SELECT dz.Zone AS dropoff_zone, t.tip_amount
+FROM green_trips t
+JOIN taxi_zones pz ON pz.LocationID = TRY_CAST(t.PULocationID AS BIGINT)
+JOIN taxi_zones dz ON dz.LocationID = TRY_CAST(t.DOLocationID AS BIGINT)
+WHERE CAST(t.lpep_pickup_datetime AS DATE) BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+  AND pz.Zone = (SELECT Zone FROM taxi_zones WHERE LocationID = 142)
+ORDER BY t.tip_amount DESC NULLS LAST, dropoff_zone ASC LIMIT 1"""
+
+YEARLY_TRIP_COUNTS = """
+SELECT 'yellow' AS service, CAST(count(*) AS BIGINT) AS trips FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2025-01-01' AND tpep_pickup_datetime < TIMESTAMP '2026-01-01'
+UNION ALL
+SELECT 'green', CAST(count(*) AS BIGINT) FROM green_trips
+WHERE lpep_pickup_datetime >= TIMESTAMP '2025-01-01' AND lpep_pickup_datetime < TIMESTAMP '2026-01-01'"""
+
+MONTHLY_TRIP_COUNT = """
+SELECT CAST(count(*) AS BIGINT) AS trips FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2025-03-01' AND tpep_pickup_datetime < TIMESTAMP '2025-04-01'"""
+
+DISTINCT_PICKUP_LOCATIONS = f"""
+SELECT CAST(count(DISTINCT PULocationID) AS BIGINT) AS distinct_pickup_locations
+FROM yellow_trips WHERE {_SIX_MONTHS}"""
+
+ZERO_FARE_COUNT = f"""
+SELECT CAST(count(*) FILTER (WHERE fare_amount = 0) AS BIGINT) AS zero_fare_trips
+FROM yellow_trips WHERE {_SIX_MONTHS}"""
+
+PARTITIONED_TRIP_TABLE = f"""
+SELECT * EXCLUDE (source_file), CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date
+FROM yellow_trips WHERE {_SIX_MONTHS}"""
+
+VENDORS_BETWEEN_DATES = f"""
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE {_SIX_MONTHS}
+  AND CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-15'"""
+
+TABLE_ROW_COUNTS = f"""
+SELECT 'yellow_external' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM yellow_trips WHERE {_SIX_MONTHS}
+UNION ALL SELECT 'yellow_stored', CAST(count(*) AS BIGINT) FROM yellow_trips WHERE {_SIX_MONTHS}
+UNION ALL SELECT 'monthly_zone_revenue', CAST(count(*) AS BIGINT) FROM ({MONTHLY_ZONE_REVENUE}) m"""
+
+FHV_TRIP_COUNTS = """
+SELECT CAST(count(*) AS BIGINT) AS raw_count,
+       CAST(count(*) FILTER (WHERE dispatching_base_num IS NOT NULL) AS BIGINT) AS staged_count
+FROM fhv_trips"""
+
+COLUMN_PROFILE = """
+WITH cols AS (SELECT column_name, column_type AS data_type FROM (DESCRIBE yellow_trips))
+SELECT u.column_name,
+       CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+            ELSE lower(replace(c.data_type, ' ', '')) END AS data_type,
+       CAST(u.non_null AS BIGINT) AS non_null,
+       CAST((SELECT count(*) FROM yellow_trips) AS BIGINT) AS rows
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM yellow_trips) ON COLUMNS(*) INTO NAME column_name VALUE non_null) u
+JOIN cols c USING (column_name)"""
+
+APPROX_DISTINCT_PICKUP_LOCATIONS = """
+SELECT source_file, CAST(count(DISTINCT PULocationID) AS BIGINT) AS approx_locations
+FROM yellow_trips GROUP BY source_file"""
+
+APPROX_MONTHLY_FHV_BASES = """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       CAST(count(DISTINCT upper(trim(dispatching_base_num))) AS BIGINT) AS approx_bases
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL
+GROUP BY 1"""
+
+CODE_VALUE_AUDIT = f"""
+SELECT 'RatecodeID' AS column_name, RatecodeID AS raw_value, {lenient('RatecodeID')} AS parsed,
+       CAST(count(*) AS BIGINT) AS rows FROM green_trips GROUP BY RatecodeID
+UNION ALL
+SELECT 'trip_type', trip_type, {lenient('trip_type')}, CAST(count(*) AS BIGINT)
+FROM green_trips GROUP BY trip_type"""
+
+
+def _late_rows(service: str, table: str, pickup: str) -> str:
+    start = f"CAST(strptime({_FILE_MONTH} || '-01', '%Y-%m-%d') AS TIMESTAMP)"
+    return f"""
+SELECT '{service}' AS service, source_file, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {pickup} < {start}) AS BIGINT) AS early_rows,
+       CAST(count(*) FILTER (WHERE {pickup} >= {start} AND {pickup} < {start} + INTERVAL 1 MONTH) AS BIGINT)
+         AS in_month_rows,
+       CAST(count(*) FILTER (WHERE {pickup} >= {start} + INTERVAL 1 MONTH) AS BIGINT) AS after_rows,
+       CAST(count(*) FILTER (WHERE {pickup} IS NULL) AS BIGINT) AS null_pickup_rows
+FROM {table} GROUP BY source_file"""
+
+
+LATE_ROW_AUDIT = " UNION ALL ".join([
+    _late_rows("yellow", "yellow_trips", "tpep_pickup_datetime"),
+    _late_rows("green", "green_trips", "lpep_pickup_datetime"),
+    _late_rows("fhv", "fhv_trips", "pickup_datetime"),
+])
+
+_YELLOW_FP = fingerprint("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID")
+
+REDELIVERED_TRIP_AUDIT = f"""
+WITH rows AS (SELECT {_YELLOW_FP} AS fp, source_file, {_FILE_MONTH} AS month FROM yellow_trips),
+per_file AS (SELECT fp, source_file, month, count(*) AS n FROM rows GROUP BY ALL),
+firsts AS (SELECT *, min(month) OVER (PARTITION BY fp) AS first_month FROM per_file)
+SELECT source_file, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS BIGINT) AS repeated_rows,
+       CAST(sum(CASE WHEN month > first_month THEN n ELSE 0 END) AS BIGINT) AS redelivered_rows
+FROM firsts GROUP BY source_file"""
+
+
+def _orphans(service: str, table: str, column: str, role: str, text: bool) -> str:
+    code = f"TRY_CAST({column} AS BIGINT)" if text else column
+    return f"""
+SELECT '{service}' AS service, '{role}' AS role, {code} AS location_id, CAST(count(*) AS BIGINT) AS rows
+FROM {table} WHERE {code} IS NOT NULL AND {code} NOT IN (SELECT LocationID FROM taxi_zones)
+GROUP BY 3"""
+
+
+ORPHAN_LOCATION_AUDIT = " UNION ALL ".join([
+    _orphans("yellow", "yellow_trips", "PULocationID", "pickup", True),
+    _orphans("yellow", "yellow_trips", "DOLocationID", "dropoff", True),
+    _orphans("green", "green_trips", "PULocationID", "pickup", True),
+    _orphans("green", "green_trips", "DOLocationID", "dropoff", True),
+    _orphans("fhv", "fhv_trips", "PUlocationID", "pickup", False),
+    _orphans("fhv", "fhv_trips", "DOlocationID", "dropoff", False),
+])
+
+FHV_BASE_MONTHLY_COUNTS = """
+SELECT upper(trim(dispatching_base_num)) AS base,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       CAST(count(*) AS BIGINT) AS trips, CAST(count(*) FILTER (WHERE SR_Flag = 1) AS BIGINT) AS shared_rides
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL
+GROUP BY 1, 2"""
+
+_INGESTED_COLUMNS = [
+    "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance", "ratecode_id",
+    "store_and_fwd_flag", "pu_location_id", "do_location_id", "payment_type", "fare_amount", "extra",
+    "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "airport_fee", "trip_type", "cbd_congestion_fee", "taxi_type",
+]
+
+EXTRACTION_RUN_SUMMARY = f"""
+WITH per_trip AS (
+  SELECT extracted_at, taxi_type, count(*) AS n, min(pickup_datetime) AS lo, max(pickup_datetime) AS hi
+  FROM ingested_trips GROUP BY extracted_at, {', '.join(_INGESTED_COLUMNS)})
+SELECT extracted_at, taxi_type, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_trips,
+       min(lo) AS min_pickup, max(hi) AS max_pickup
+FROM per_trip GROUP BY extracted_at, taxi_type"""
