@@ -420,3 +420,106 @@ WITH per_trip AS (
 SELECT extracted_at, taxi_type, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_trips,
        min(lo) AS min_pickup, max(hi) AS max_pickup
 FROM per_trip GROUP BY extracted_at, taxi_type"""
+
+
+def _harmonized(service: str) -> str:
+    if service == "yellow":
+        return f"""
+SELECT {lenient('VendorID')} AS vendor_id, tpep_pickup_datetime AS pickup_datetime,
+       tpep_dropoff_datetime AS dropoff_datetime, passenger_count, CAST(trip_distance AS DOUBLE) AS trip_distance,
+       {lenient('RatecodeID')} AS ratecode_id, store_and_fwd_flag, {lenient('PULocationID')} AS pu_location_id,
+       {lenient('DOLocationID')} AS do_location_id, payment_type, CAST(fare_amount AS DOUBLE) AS fare_amount,
+       CAST(extra AS DOUBLE) AS extra, CAST(mta_tax AS DOUBLE) AS mta_tax, CAST(tip_amount AS DOUBLE) AS tip_amount,
+       CAST(tolls_amount AS DOUBLE) AS tolls_amount, CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
+       CAST(total_amount AS DOUBLE) AS total_amount, CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
+       CAST(airport_fee AS DOUBLE) AS airport_fee, CAST(NULL AS BIGINT) AS trip_type,
+       CAST(cbd_congestion_fee AS DOUBLE) AS cbd_congestion_fee, 'yellow' AS taxi_type,
+       TIMESTAMP '2026-01-05 00:00:00' AS extracted_at, source_file
+FROM yellow_trips"""
+    return f"""
+SELECT {lenient('VendorID')}, lpep_pickup_datetime, lpep_dropoff_datetime, passenger_count,
+       CAST(trip_distance AS DOUBLE), {lenient('RatecodeID')}, store_and_fwd_flag, {lenient('PULocationID')},
+       {lenient('DOLocationID')}, payment_type, CAST(fare_amount AS DOUBLE), CAST(extra AS DOUBLE),
+       CAST(mta_tax AS DOUBLE), CAST(tip_amount AS DOUBLE), CAST(tolls_amount AS DOUBLE),
+       CAST(improvement_surcharge AS DOUBLE), CAST(total_amount AS DOUBLE), CAST(congestion_surcharge AS DOUBLE),
+       CAST(ehail_fee AS DOUBLE), {lenient('trip_type')}, CAST(NULL AS DOUBLE), 'green',
+       TIMESTAMP '2026-01-05 00:00:00', source_file
+FROM green_trips"""
+
+
+def _ingested_window(first: str, last: str) -> str:
+    """Harmonized rows of the yellow and green files of months ``first``..``last``."""
+    return f"""
+SELECT * EXCLUDE (source_file) FROM (
+  {_harmonized('yellow')}
+  UNION ALL
+  {_harmonized('green')}
+) h WHERE {_FILE_MONTH} BETWEEN '{first}' AND '{last}'"""
+
+
+TRIP_INGESTION = _ingested_window("2025-01", "2025-02")
+
+_STAGED_KEY = ", ".join(c for c in _INGESTED_COLUMNS if c != "cbd_congestion_fee")
+
+
+def _staged(raw: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT s.vendor_id, s.pickup_datetime, s.dropoff_datetime, s.passenger_count, s.trip_distance, s.ratecode_id,
+       s.store_and_fwd_flag, s.pu_location_id, s.do_location_id, s.payment_type, p.payment_type_name,
+       s.fare_amount, s.extra, s.mta_tax, s.tip_amount, s.tolls_amount, s.improvement_surcharge, s.total_amount,
+       s.congestion_surcharge, s.airport_fee, s.trip_type, s.taxi_type, s.extracted_at
+FROM (
+  SELECT {_STAGED_KEY}, max(extracted_at) AS extracted_at
+  FROM ({raw}) r
+  WHERE {where}
+    AND passenger_count >= 0 AND fare_amount >= 0 AND tip_amount >= 0 AND tolls_amount >= 0
+    AND total_amount >= 0
+  GROUP BY {_STAGED_KEY}
+) s LEFT JOIN payment_types p ON p.payment_type_id = s.payment_type"""
+
+
+def _in_window(col: str, start: str, end: str) -> str:
+    return f"{col} >= TIMESTAMP '{start}' AND {col} < TIMESTAMP '{end}'"
+
+
+STAGED_TRIPS_REFRESH = _staged("SELECT * FROM ingested_trips", _in_window("pickup_datetime", "2025-04-01", "2025-05-01"))
+
+
+def _report(staged: str) -> str:
+    return f"""
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, CAST(count(*) AS BIGINT) AS trip_count,
+       avg(fare_amount) AS avg_fare
+FROM ({staged}) s WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2"""
+
+
+DAILY_TRIP_REPORT = _report(STAGED_TRIPS_REFRESH)
+
+STAGING_CHECKS = f"""
+WITH s AS ({STAGED_TRIPS_REFRESH}),
+c AS (
+  SELECT 'not_null' AS check_name, 'vendor_id' AS column_name, (SELECT count(*) FROM s WHERE vendor_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null', 'pickup_datetime', (SELECT count(*) FROM s WHERE pickup_datetime IS NULL)
+  UNION ALL SELECT 'not_null', 'dropoff_datetime', (SELECT count(*) FROM s WHERE dropoff_datetime IS NULL)
+  UNION ALL SELECT 'not_null', 'passenger_count', (SELECT count(*) FROM s WHERE passenger_count IS NULL)
+  UNION ALL SELECT 'not_null', 'payment_type_name', (SELECT count(*) FROM s WHERE payment_type_name IS NULL)
+  UNION ALL SELECT 'non_negative', 'passenger_count', (SELECT count(*) FROM s WHERE passenger_count < 0)
+  UNION ALL SELECT 'non_negative', 'trip_distance', (SELECT count(*) FROM s WHERE trip_distance < 0)
+  UNION ALL SELECT 'non_negative', 'fare_amount', (SELECT count(*) FROM s WHERE fare_amount < 0)
+  UNION ALL SELECT 'non_negative', 'tip_amount', (SELECT count(*) FROM s WHERE tip_amount < 0)
+  UNION ALL SELECT 'non_negative', 'tolls_amount', (SELECT count(*) FROM s WHERE tolls_amount < 0)
+  UNION ALL SELECT 'non_negative', 'total_amount', (SELECT count(*) FROM s WHERE total_amount < 0)
+  UNION ALL SELECT 'not_empty', NULL, CASE WHEN (SELECT count(*) FROM s) = 0 THEN 1 ELSE 0 END)
+SELECT check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM c"""
+
+PAYMENT_LOOKUP_LOAD = "SELECT payment_type_id, payment_type_name FROM payment_types"
+
+WINDOWED_TRIP_RUN = _report(_staged(_ingested_window("2025-03", "2025-03"),
+                                    _in_window("pickup_datetime", "2025-03-01", "2025-04-01")))
+
+STAGING_WINDOW_RERUN = _staged(
+    "SELECT * FROM ingested_trips WHERE pickup_datetime IS NULL OR CAST(pickup_datetime AS DATE) <> DATE '2025-04-30'",
+    _in_window("pickup_datetime", "2025-04-01", "2025-05-01"))
+
+STREAMING_STAGED_TRIPS = _staged("SELECT * FROM ingested_trips")
+
+STREAMING_DAILY_REPORT = _report(STREAMING_STAGED_TRIPS)
