@@ -43,18 +43,20 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.select([expr.alias(name) for name, expr in columns])
 
 
-def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Name the first ``len(schema)`` columns by position after the declared schema and cast
-    each strictly to its declared type; later columns are ignored."""
-    if len(df.columns) < len(schema):
-        raise ValueError(f"{len(df.columns)} columns, {len(schema)} declared")
+def bind_by_position(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Name the first ``len(schema)`` columns (other than ``keep``) by position after the
+    declared schema and cast each strictly to its declared type; later columns are ignored
+    and the ``keep`` columns are passed through unchanged."""
+    data = [c for c in df.columns if c not in keep]
+    if len(data) < len(schema):
+        raise ValueError(f"{len(data)} columns, {len(schema)} declared")
     out = []
-    for source, field in zip(df.columns, schema.fields):
+    for source, field in zip(data, schema.fields):
         c = F.col(f"`{source}`")
         if df.schema[source].dataType != field.dataType:
             c = strict_cast(c, field.dataType)
         out.append(c.alias(field.name))
-    return df.select(out)
+    return df.select(out + [F.col(f"`{k}`") for k in keep])
 
 
 def tag(df: DataFrame, **constants: object) -> DataFrame:

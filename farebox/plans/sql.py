@@ -523,3 +523,55 @@ STAGING_WINDOW_RERUN = _staged(
 STREAMING_STAGED_TRIPS = _staged("SELECT * FROM ingested_trips")
 
 STREAMING_DAILY_REPORT = _report(STREAMING_STAGED_TRIPS)
+
+
+def _declared(service: str) -> str:
+    if service == "yellow":
+        return ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
+                "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, "
+                "tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge")
+    return ("VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID, "
+            "DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, "
+            "ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge")
+
+
+def _fingerprinted(service: str) -> str:
+    p = "tpep" if service == "yellow" else "lpep"
+    fp = fingerprint("VendorID", f"{p}_pickup_datetime", f"{p}_dropoff_datetime", "PULocationID", "DOLocationID")
+    return (f"SELECT {fp} AS unique_row_id, source_file AS filename, {_declared(service)}, "
+            f"{_FILE_MONTH} AS file_month FROM {service}_trips")
+
+
+def _sequential_loads(service: str, months: list[str]) -> str:
+    """Insert-only merges of the given files in order into an empty table: a row of a file
+    loads when no earlier loaded file had its fingerprint."""
+    listed = ", ".join(f"'{m}'" for m in months)
+    return f"""
+WITH f AS ({_fingerprinted(service)}),
+loaded AS (SELECT * FROM f WHERE file_month IN ({listed})),
+firsts AS (SELECT unique_row_id, min(file_month) AS first_month FROM loaded GROUP BY 1)
+SELECT l.* EXCLUDE (file_month) FROM loaded l JOIN firsts USING (unique_row_id)
+WHERE l.file_month = firsts.first_month"""
+
+
+YELLOW_MONTHLY_LOAD = _sequential_loads("yellow", ["2025-02", "2025-03"])
+GREEN_MONTHLY_LOAD = _sequential_loads("green", ["2025-02", "2025-03"])
+YELLOW_BACKFILL = _sequential_loads("yellow", [f"{y}-{m:02d}" for y, ms in ((2024, range(7, 13)), (2025, range(1, 13)))
+                                               for m in ms])
+LANDED_FILE_STREAM = YELLOW_BACKFILL
+
+CSV_EXPORT = "SELECT * EXCLUDE (source_file) FROM yellow_trips WHERE source_file = 'yellow_tripdata_2025-11.parquet'"
+
+MONTHLY_PARQUET_LANDING = f"""
+SELECT source_file, VendorID AS vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+       trip_distance, RatecodeID AS ratecode_id, store_and_fwd_flag, PULocationID AS pu_location_id,
+       DOLocationID AS do_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee
+FROM yellow_trips WHERE {_SIX_MONTHS}"""
+
+MONTH_WINDOW_READ = f"""
+SELECT 'yellow' AS service, source_file, CAST(count(*) AS BIGINT) AS rows FROM yellow_trips
+WHERE {_FILE_MONTH} IN ('2025-01', '2025-02') GROUP BY source_file
+UNION ALL
+SELECT 'green', source_file, CAST(count(*) AS BIGINT) FROM green_trips
+WHERE {_FILE_MONTH} IN ('2025-01', '2025-02') GROUP BY source_file"""
