@@ -20,7 +20,6 @@ re-runnable but not atomic across partitions, and assumes one writer per table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +77,8 @@ class Warehouse:
     def replace_table(self, df: DataFrame, table: str, partition_by: Sequence[str] = (),
                       sort_within: Sequence[str] = ()) -> DataFrame:
         """Create or replace the table with the rows of ``df`` (which must not read it)."""
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        out = self.clustered_for_write(df, partition_by)
+        out = out.sortWithinPartitions(*sort_within) if sort_within else out
         writer = out.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -113,6 +113,17 @@ class Warehouse:
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
     # -- partitions -----------------------------------------------------------------------
+    def clustered_for_write(self, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Rows range-partitioned on the partition columns and a row hash before a
+        partitioned write: each task writes a few partitions (one file each) instead of one
+        file per partition per task, and a partition holding a large share of the rows is
+        still split over several tasks."""
+        if not partition_by:
+            return df
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        return df.repartitionByRange(n, *[F.col(p) for p in partition_by], spread)
+
     def partition_columns(self, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
 
@@ -126,16 +137,22 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION "
                            f"({column} = {_sql_literal(v)})")
 
-    def _overwrite_partitions(self, df: DataFrame, table: str) -> None:
-        """Write ``df`` to a staging table, then overwrite the target's partitions that the
-        staged rows cover, and drop the staging table."""
-        staging = f"staging_{table}_{uuid.uuid4().hex[:8]}"
+    def overwrite_partitions(self, df: DataFrame, table: str) -> list:
+        """Overwrite the target's partitions that ``df`` covers, leaving the others.
+
+        ``df`` may read the target itself: it is first checkpointed to the shared checkpoint
+        folder, which cuts its lineage from the table's files. Returns the partition values
+        written."""
         parts = self.partition_columns(table)
-        df.write.mode("overwrite").format("parquet").partitionBy(*parts).saveAsTable(self.name(staging))
-        try:
-            self._insert_overwrite_dynamic(self.table(staging), table)
-        finally:
-            self.drop(staging)
+        staged = self.clustered_for_write(df, parts).checkpoint(eager=True)
+        self._insert_overwrite_dynamic(staged, table)
+        return [r[0] for r in staged.select(*parts).distinct().collect()] if len(parts) == 1 else []
+
+    def rewrite(self, df: DataFrame, table: str) -> None:
+        """Replace all rows of an unpartitioned table with ``df``, which may read the table:
+        ``df`` is checkpointed to the shared folder first."""
+        staged = df.select(self.table(table).columns).checkpoint(eager=True)
+        staged.write.insertInto(self.name(table), overwrite=True)
 
     def _insert_overwrite_dynamic(self, rows: DataFrame, table: str) -> None:
         """Overwrite only the partitions ``rows`` hold; the others stay as they are."""
@@ -147,20 +164,24 @@ class Warehouse:
         finally:
             self.spark.conf.set(key, before)
 
-    def _partition_values(self, df: DataFrame, column: str) -> list:
+    def partition_values(self, df: DataFrame, column: str) -> list:
         """Distinct partition values of a batch; bounded by the calendar, not by rows."""
         return [r[0] for r in df.select(column).distinct().collect()]
 
     @staticmethod
-    def _in_partitions(column: str, values: Sequence) -> F.Column:
+    def in_partitions(column: str, values: Sequence) -> F.Column:
         present = [v for v in values if v is not None]
         cond = F.col(column).isin(present) if present else F.lit(False)
         return cond | F.col(column).isNull() if len(present) < len(values) else cond
 
     # -- write modes ----------------------------------------------------------------------
+    def _insert(self, df: DataFrame, table: str) -> None:
+        rows = self.clustered_for_write(df.select(self.table(table).columns), self.partition_columns(table))
+        rows.write.insertInto(self.name(table))
+
     def append(self, df: DataFrame, table: str) -> None:
         """Add every row; a re-run adds them again."""
-        df.select(self.table(table).columns).write.insertInto(self.name(table))
+        self._insert(df, table)
 
     def merge_insert(self, batch: DataFrame, table: str, key: str, partition_col: str | None = None) -> int | None:
         """Insert the batch rows whose ``key`` the table lacks before this load.
@@ -171,10 +192,10 @@ class Warehouse:
         """
         target = self.table(table)
         if partition_col:
-            values = self._partition_values(batch, partition_col)
-            target = target.where(self._in_partitions(partition_col, values))
+            values = self.partition_values(batch, partition_col)
+            target = target.where(self.in_partitions(partition_col, values))
         new_rows = batch.join(target.select(key), key, "left_anti")
-        new_rows.select(self.table(table).columns).write.insertInto(self.name(table))
+        self._insert(new_rows, table)
         return None
 
     def add_columns(self, table: str, schema: T.StructType) -> list[str]:
@@ -197,14 +218,14 @@ class Warehouse:
         """
         self.add_columns(table, batch.schema)
         target = self.table(table)
-        values = self._partition_values(batch, partition_col)
+        values = self.partition_values(batch, partition_col)
         if not key_fixes_partition:
-            moved = (target.where(~self._in_partitions(partition_col, values))
+            moved = (target.where(~self.in_partitions(partition_col, values))
                      .join(batch.select(key), key, "left_semi"))
-            values = values + self._partition_values(moved, partition_col)
-        kept = target.where(self._in_partitions(partition_col, values)).join(batch.select(key), key, "left_anti")
+            values = values + self.partition_values(moved, partition_col)
+        kept = target.where(self.in_partitions(partition_col, values)).join(batch.select(key), key, "left_anti")
         merged = kept.unionByName(batch, allowMissingColumns=True).select(target.columns)
-        self._overwrite_partitions(merged, table)
+        self.overwrite_partitions(merged, table)
 
     def replace_interval(self, batch: DataFrame, table: str, ts_col: str, partition_col: str,
                          start: Instant, end: Instant) -> None:
@@ -232,14 +253,8 @@ class Warehouse:
                        .where(~F.coalesce(in_window(ts_col, begin, finish), F.lit(False))))
             new_rows = new_rows.unionByName(carried.select(new_rows.columns))
         target_cols = self.table(table).columns
-        staging = f"staging_{table}_{uuid.uuid4().hex[:8]}"
-        new_rows.select(target_cols).write.mode("overwrite").format("parquet") \
-            .partitionBy(partition_col).saveAsTable(self.name(staging))
-        try:
-            filled = set(self.partitions(staging))
-            self._insert_overwrite_dynamic(self.table(staging), table)
-        finally:
-            self.drop(staging)
+        written = self.overwrite_partitions(new_rows.select(target_cols), table)
+        filled = {str(v) for v in written}
         existing = set(self.partitions(table))
         emptied = [d.isoformat() for d in days if d.isoformat() not in filled and d.isoformat() in existing]
         self.drop_partitions(table, partition_col, emptied)
