@@ -55,6 +55,10 @@ class Warehouse:
         return self.spark.catalog.tableExists(table, self.database)
 
     def table(self, table: str) -> DataFrame:
+        """The table as stored now. The cached listing is refreshed first: writes made from
+        another session (a streaming micro-batch runs in its own) do not update this
+        session's cache, and a stale listing would miss their files."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     # -- create / replace -----------------------------------------------------------------

@@ -196,14 +196,6 @@ SELECT {_FACT_COLUMNS} FROM existing WHERE trip_id NOT IN (SELECT trip_id FROM b
 UNION ALL
 SELECT {_FACT_COLUMNS} FROM batch"""
 
-FACT_NEW_COLUMN_UPSERT = f"""
-WITH fact AS ({FACT_TRIPS}),
-existing AS (SELECT * FROM fact WHERE pickup_datetime < TIMESTAMP '2025-07-01 00:00:00'),
-batch AS (SELECT * FROM fact WHERE pickup_datetime >= TIMESTAMP '2025-06-15 00:00:00')
-SELECT * REPLACE (CAST(NULL AS VARCHAR) AS payment_type_description)
-FROM existing WHERE trip_id NOT IN (SELECT trip_id FROM batch)
-UNION ALL
-SELECT {_FACT_COLUMNS} FROM batch"""
 
 
 def _fact_of_files(last_month: str) -> str:
@@ -516,10 +508,6 @@ PAYMENT_LOOKUP_LOAD = "SELECT payment_type_id, payment_type_name FROM payment_ty
 WINDOWED_TRIP_RUN = _report(_staged(_ingested_window("2025-03", "2025-03"),
                                     _in_window("pickup_datetime", "2025-03-01", "2025-04-01")))
 
-STAGING_WINDOW_RERUN = _staged(
-    "SELECT * FROM ingested_trips WHERE pickup_datetime IS NULL OR CAST(pickup_datetime AS DATE) <> DATE '2025-04-30'",
-    _in_window("pickup_datetime", "2025-04-01", "2025-05-01"))
-
 STREAMING_STAGED_TRIPS = _staged("SELECT * FROM ingested_trips")
 
 STREAMING_DAILY_REPORT = _report(STREAMING_STAGED_TRIPS)
@@ -558,7 +546,6 @@ YELLOW_MONTHLY_LOAD = _sequential_loads("yellow", ["2025-02", "2025-03"])
 GREEN_MONTHLY_LOAD = _sequential_loads("green", ["2025-02", "2025-03"])
 YELLOW_BACKFILL = _sequential_loads("yellow", [f"{y}-{m:02d}" for y, ms in ((2024, range(7, 13)), (2025, range(1, 13)))
                                                for m in ms])
-LANDED_FILE_STREAM = YELLOW_BACKFILL
 
 CSV_EXPORT = "SELECT * EXCLUDE (source_file) FROM yellow_trips WHERE source_file = 'yellow_tripdata_2025-11.parquet'"
 

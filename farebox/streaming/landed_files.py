@@ -21,12 +21,15 @@ from farebox.plans import monthly_load as ml
 LANDED_SCHEMAS = {"yellow": schemas.YELLOW_FULL, "green": schemas.GREEN_DECLARED}
 
 
-def landed_stream(spark: SparkSession, root: str, service: str, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, root: str, service: str, files_per_batch: int | None = 1) -> DataFrame:
     """Landed files of one service under ``root`` as a stream with the declared schema plus
-    the ``source_file`` partition column, oldest file first."""
+    the ``source_file`` partition column, oldest file first; ``files_per_batch=None`` takes
+    every new file in one batch."""
     schema = T.StructType(LANDED_SCHEMAS[service].fields + [T.StructField("source_file", T.StringType())])
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False).parquet(root))
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(root)
 
 
 class LandedFileStream:
