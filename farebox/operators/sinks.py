@@ -129,7 +129,7 @@ class Warehouse:
         return df.repartitionByRange(n, *[F.col(p) for p in partition_by], spread)
 
     def partition_columns(self, table: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
+        return [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
 
     def partitions(self, table: str) -> list[str]:
         """Partition values of a single-column-partitioned table, from the catalog."""
