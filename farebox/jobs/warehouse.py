@@ -112,7 +112,7 @@ def _report(results: DataFrame) -> list:
 def warehouse_build(spark: SparkSession, data_dir: str, fail_on_test_failure: bool = False) -> DataFrame:
     """Build and test the warehouse and return the monthly revenue mart.
 
-    The given tables break some declared tests (payment codes outside 1..5, orphan
+    Landed trip data usually breaks some declared tests (payment codes outside 1..5, orphan
     locations), so by default the failures are logged and kept in the ``test_results`` table
     of the build's database instead of stopping the build.
     """

@@ -87,13 +87,19 @@ def high_water_mark(table: DataFrame, ts: str = "pickup_datetime"):
     return table.agg(F.max(ts)).collect()[0][0]
 
 
-def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str) -> None:
+def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, full_refresh: bool = False) -> None:
     """Upsert the batch trips picked up strictly after the stored fact's latest pickup.
 
     Trips at or before the mark are not loaded, even if absent (late trips are lost; see
     :func:`late_trip_losses`). An empty fact loads the whole batch. The contract is enforced
-    first; only the pickup months the loaded trips fall in are rewritten.
+    first; only the pickup months the loaded trips fall in are rewritten. ``full_refresh``
+    rebuilds the table from the batch instead.
     """
+    if full_refresh:
+        checked = enforce_contract(batch, schemas.FACT_TRIPS)
+        warehouse.replace_table(checked.withColumn("pickup_month", month_start("pickup_datetime")),
+                                table, ["pickup_month"])
+        return
     mark = high_water_mark(warehouse.table(table))
     rows = batch if mark is None else batch.where(F.col("pickup_datetime") > ntz(mark))
     checked = enforce_contract(rows, schemas.FACT_TRIPS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.codes import strict_cast
+from farebox.operators.joins import small_side
 
 # Text form of wall-clock timestamps in CSV files; microseconds survive the round trip.
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -50,6 +51,23 @@ def read_typed_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructTy
     ])
 
 
+def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A small lookup CSV (header line) read as a typed table; a bad value fails the load."""
+    return read_typed_csv(spark, [path], schema)
+
+
+def read_landed_paths(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet",
+                      schema: T.StructType | None = None) -> DataFrame:
+    """Monthly files at explicit paths, each row tagged with its file name in ``source_file``.
+    A path that does not exist fails the read, so a missing month fails the job."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(list(paths)).withColumn("source_file", F.col("_metadata.file_name"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Header CSV of ``df``; NULL is an empty field, an empty string is quoted.
 
@@ -87,7 +105,8 @@ def file_inventory(spark: SparkSession, root: str, expected: Sequence[str]) -> D
     per_name = per_file.groupBy("source_file").agg(
         F.sum("rows").alias("rows"), F.sum("size").alias("bytes"))
     names = spark.createDataFrame([(n,) for n in expected], "file_name string")
-    joined = names.join(F.broadcast(per_name), names.file_name == per_name.source_file, "left")
+    # One row per landed file: small, but only broadcast after the size check.
+    joined = names.join(small_side(per_name), names.file_name == per_name.source_file, "left")
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     return joined.select(
         "file_name",
