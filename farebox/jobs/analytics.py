@@ -73,8 +73,7 @@ def partitioned_trip_table(spark: SparkSession, data_dir: str, first: str = "202
     warehouse = warehouse or Warehouse(spark, label="partitioned")
     rows = _six_months(spark, data_dir, first, last).drop("source_file").withColumn(
         "dropoff_date", F.to_date("tpep_dropoff_datetime"))
-    return warehouse.write_clustered(rows, "yellow_trips_partitioned", "dropoff_date", ["VendorID"],
-                                     spread_by=["tpep_pickup_datetime"])
+    return warehouse.write_clustered(rows, "yellow_trips_partitioned", "dropoff_date", ["VendorID"])
 
 
 def vendors_between_dates(spark: SparkSession, data_dir: str, lo: str = "2025-03-01",

@@ -90,16 +90,10 @@ class Warehouse:
         return self.table(table)
 
     def write_clustered(self, df: DataFrame, table: str, partition_col: str,
-                        cluster_by: Sequence[str], spread_by: Sequence[str] = (),
-                        partitions: int | None = None) -> DataFrame:
-        """Partition by ``partition_col`` and sort rows by ``cluster_by`` inside each file.
-
-        Rows are range-partitioned on (partition, cluster, spread) columns, so a large day is
-        split over several tasks instead of one, and each task writes few partitions.
-        """
-        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        keys = [partition_col, *cluster_by, *spread_by]
-        ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                        cluster_by: Sequence[str]) -> DataFrame:
+        """Partition by ``partition_col`` and sort rows by ``cluster_by`` inside each file, so
+        readers skip row groups by the cluster columns' min/max statistics."""
+        ranged = self.clustered_for_write(df, [partition_col]).sortWithinPartitions(partition_col, *cluster_by)
         ranged.write.mode("overwrite").format("parquet").partitionBy(partition_col).saveAsTable(self.name(table))
         return self.table(table)
 
@@ -118,15 +112,14 @@ class Warehouse:
 
     # -- partitions -----------------------------------------------------------------------
     def clustered_for_write(self, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Rows range-partitioned on the partition columns and a row hash before a
-        partitioned write: each task writes a few partitions (one file each) instead of one
-        file per partition per task, and a partition holding a large share of the rows is
-        still split over several tasks."""
+        """Rows grouped by the partition columns before a partitioned write (a rebalance).
+
+        Each partition value goes to one task, so a task writes one file per partition instead
+        of every task writing a small file into every partition; adaptive execution sizes the
+        tasks and splits a value that holds a large share of the rows over several tasks."""
         if not partition_by:
             return df
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-        return df.repartitionByRange(n, *[F.col(p) for p in partition_by], spread)
+        return df.hint("rebalance", *partition_by)
 
     def partition_columns(self, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]

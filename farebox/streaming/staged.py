@@ -1,12 +1,16 @@
 """Staged trips and the daily report kept current as extraction runs land.
 
 The raw ingestion table is read as a file stream. Each micro-batch is merged into the staging
-table, which is partitioned by pickup date and is itself the stream's state: per business key
+table, which is partitioned by pickup month and is itself the stream's state: per business key
 the latest extraction wins, so a replayed batch changes nothing and a restart from the
-checkpoint neither loses nor doubles rows. Only the pickup dates a batch touches are
-rewritten, in the staging table and then in the daily report, so late rows (old pickups in
-new runs) land in their own dates and are never dropped for lateness. No streaming state
-store holds keys, so state does not grow in executor memory with the number of trips.
+checkpoint neither loses nor doubles rows. Only the pickup months a batch touches are
+rewritten, and only its pickup dates are recomputed in the daily report, so late rows (old
+pickups in new runs) land in their own dates and are never dropped for lateness. No streaming
+state store holds keys, so state does not grow in executor memory with the number of trips.
+
+An extraction run brings about one month of pickups plus late rows spread over the month
+before, so it touches about two months whatever the partition grain; month partitions rewrite
+the same rows as day partitions with thirty times fewer partitions to commit.
 """
 
 from __future__ import annotations
@@ -17,11 +21,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox import schemas
+from farebox.functions.dates import month_start
 from farebox.operators.dedup import keep_latest
 from farebox.operators.sinks import Warehouse
 from farebox.plans.windowed import STAGED_COLUMNS, latest_extractions
 
-PARTITION = "pickup_date"
+PARTITION = "pickup_month"
 REPORT_COLUMNS = [f.name for f in schemas.DAILY_REPORT.fields]
 
 
@@ -48,19 +53,22 @@ class StagedTripsStream:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         w = self.warehouse
-        new = latest_extractions(batch, self.payments).withColumn(PARTITION, F.to_date("pickup_datetime"))
-        dates = [r[0] for r in new.select(PARTITION).distinct().collect()]
+        new = latest_extractions(batch, self.payments).withColumn(PARTITION, month_start("pickup_datetime"))
+        # Pickup dates of the batch: bounded by the calendar, not by the number of rows.
+        dates = [r[0] for r in new.select(F.to_date("pickup_datetime")).distinct().collect()]
         if not dates:
             return
-        touched = w.in_partitions(PARTITION, dates)
+        months = sorted({d.replace(day=1) for d in dates if d is not None})
+        touched = w.in_partitions(PARTITION, months + ([None] if None in dates else []))
         existing = w.table(self.STAGED).where(touched)
         merged = keep_latest(existing.unionByName(new), schemas.STAGED_KEY + ["payment_type_name", PARTITION],
                              "extracted_at")
         w.overwrite_partitions(merged, self.STAGED)
         report_dates = [d for d in dates if d is not None]
         if report_dates:
-            staged = w.table(self.STAGED).where(F.col(PARTITION).isin(report_dates))
-            fresh = staged.groupBy(F.col(PARTITION).alias("trip_date"), "taxi_type").agg(
+            staged = (w.table(self.STAGED).where(F.col(PARTITION).isin(months))
+                      .where(F.to_date("pickup_datetime").isin(report_dates)))
+            fresh = staged.groupBy(F.to_date("pickup_datetime").alias("trip_date"), "taxi_type").agg(
                 F.count(F.lit(1)).cast("bigint").alias("trip_count"), F.avg("fare_amount").alias("avg_fare"))
             kept = w.table(self.REPORT).where(~F.col("trip_date").isin(report_dates))
             w.rewrite(kept.unionByName(fresh), self.REPORT)
