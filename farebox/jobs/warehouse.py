@@ -99,7 +99,7 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, fact = stored_fact(spark, data_dir, "tests")
     zones = warehouse.replace_table(wh.dim_zones(read_table(spark, data_dir, "taxi_zones")), "dim_zones")
     return warehouse.replace_table(
-        wh.warehouse_checks(fact.select(wh.KEYED_COLUMNS), zones, fact), "test_results")
+        wh.warehouse_checks(None, zones, fact), "test_results")
 
 
 def _report(results: DataFrame) -> list:
@@ -187,3 +187,11 @@ def late_trip_loss_audit(spark: SparkSession, data_dir: str, last_loaded_month:
     stored = wh.store_fact(warehouse, existing, "fact_existing")
     return marts.late_trip_losses(stored, batch)
 
+
+
+def tip_rate_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.tip_rate_by_zone_hour(fact_frame(spark, data_dir))
+
+
+def dropoff_zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.dropoff_zone_monthly_revenue(fact_frame(spark, data_dir))

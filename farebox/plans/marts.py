@@ -116,3 +116,35 @@ def late_trip_losses(existing: DataFrame, batch: DataFrame) -> DataFrame:
     if mark is not None:
         late = late | (F.col("pickup_datetime") <= ntz(mark))
     return missing.where(late).select("trip_id", "service_type", "pickup_datetime")
+
+
+def tip_rate_by_zone_hour(fact: DataFrame, payment_type: int = 1) -> DataFrame:
+    """Tipping on card trips (tips are only recorded for card payments) per pickup zone (NULL
+    as 'Unknown Zone') and hour of day: trips, summed fares and tips, and the share of fare
+    tipped. Trips without a pickup time or a positive fare are left out."""
+    rows = fact.where((F.col("payment_type") == payment_type) & F.col("pickup_datetime").isNotNull()
+                      & (F.col("fare_amount") > 0))
+    grouped = rows.groupBy(F.coalesce(F.col("pickup_zone"), F.lit("Unknown Zone")).alias("pickup_zone"),
+                           F.hour("pickup_datetime").alias("pickup_hour"))
+    fares = F.sum("fare_amount")
+    tips = F.sum("tip_amount")
+    return grouped.agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        fares.cast(SUM_TYPE).alias("fare_amount"),
+        tips.cast(SUM_TYPE).alias("tip_amount"),
+        F.try_divide(tips.cast("double"), fares.cast("double")).alias("tip_rate"),
+    )
+
+
+def dropoff_zone_monthly_revenue(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per drop-off zone (NULL as 'Unknown Zone'), pickup month and service,
+    to set beside the pickup-zone mart; trips without a pickup time are left out."""
+    rows = fact.where(F.col("pickup_datetime").isNotNull())
+    return rows.groupBy(
+        F.coalesce(F.col("dropoff_zone"), F.lit("Unknown Zone")).alias("dropoff_zone"),
+        month_start("pickup_datetime").alias("revenue_month"),
+        "service_type",
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        _exact_sum("total_amount").alias("total_amount"),
+    )

@@ -562,3 +562,19 @@ WHERE {_FILE_MONTH} IN ('2025-01', '2025-02') GROUP BY source_file
 UNION ALL
 SELECT 'green', source_file, CAST(count(*) AS BIGINT) FROM green_trips
 WHERE {_FILE_MONTH} IN ('2025-01', '2025-02') GROUP BY source_file"""
+
+TIP_RATE_BY_ZONE_HOUR = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(count(*) AS BIGINT) AS trips, CAST(sum(fare_amount) AS DECIMAL(28,4)) AS fare_amount,
+       CAST(sum(tip_amount) AS DECIMAL(28,4)) AS tip_amount,
+       CAST(sum(tip_amount) AS DOUBLE) / CAST(sum(fare_amount) AS DOUBLE) AS tip_rate
+FROM ({FACT_TRIPS}) f
+WHERE payment_type = 1 AND pickup_datetime IS NOT NULL AND fare_amount > 0
+GROUP BY 1, 2"""
+
+DROPOFF_ZONE_MONTHLY_REVENUE = f"""
+SELECT coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+       CAST(count(*) AS BIGINT) AS trips, CAST(sum(total_amount) AS DECIMAL(28,4)) AS total_amount
+FROM ({FACT_TRIPS}) f WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2, 3"""

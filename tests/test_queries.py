@@ -31,6 +31,8 @@ QUERIES = {
     "trip_duration_anomalies": (wj.trip_duration_anomalies, sql.TRIP_DURATION_ANOMALIES),
     "fact_trips_incremental": (wj.fact_trips_incremental, sql.FACT_TRIPS_INCREMENTAL),
     "late_trip_loss_audit": (wj.late_trip_loss_audit, sql.LATE_TRIP_LOSS_AUDIT),
+    "tip_rate_by_zone_hour": (wj.tip_rate_by_zone_hour, sql.TIP_RATE_BY_ZONE_HOUR),
+    "dropoff_zone_monthly_revenue": (wj.dropoff_zone_monthly_revenue, sql.DROPOFF_ZONE_MONTHLY_REVENUE),
     "short_trip_count": (aj.short_trip_count, sql.SHORT_TRIP_COUNT),
     "longest_trip_day": (aj.longest_trip_day, sql.LONGEST_TRIP_DAY),
     "top_pickup_zone_day": (aj.top_pickup_zone_day, sql.TOP_PICKUP_ZONE_DAY),
