@@ -194,3 +194,55 @@ def test_typed_csv_ignores_surplus_fields_and_rejects_bad_values(spark, tmp_path
     bad.write_text("id,fare,name\n1,abc,a\n")
     with pytest.raises(PySparkException):
         read_typed_csv(spark, [str(bad)], schema).collect()
+
+
+def _raw_rows(spark, rows):
+    """Raw ingestion rows made up for the test: (pickup, tip, extracted_at) of one vendor."""
+    cols = [f.name for f in schemas.INGESTED.fields]
+    out = []
+    for pickup, tip, extracted in rows:
+        values = dict.fromkeys(cols)
+        values.update(vendor_id=1, pickup_datetime=pickup, passenger_count=1, fare_amount=10.0, tip_amount=tip,
+                      tolls_amount=0.0, total_amount=10.0 + tip, payment_type=1, taxi_type="yellow",
+                      extracted_at=extracted)
+        out.append(tuple(values[c] for c in cols))
+    return spark.createDataFrame(out, schemas.INGESTED)
+
+
+def test_streamed_staging_survives_replay_and_restart(spark, tmp_path):
+    from farebox.streaming.staged import StagedTripsStream, raw_stream
+
+    run1, run2 = dt.datetime(2025, 2, 2), dt.datetime(2025, 3, 2)
+    payments = spark.createDataFrame([(1, "credit_card")], "payment_type_id bigint, payment_type_name string")
+    first = _raw_rows(spark, [(dt.datetime(2025, 1, 5, 8), 1.0, run1), (dt.datetime(2025, 1, 6, 8), 2.0, run1)])
+    # The second run re-extracts one trip unchanged and brings a late trip from January.
+    second = _raw_rows(spark, [(dt.datetime(2025, 1, 5, 8), 1.0, run2), (dt.datetime(2025, 1, 7, 8), 3.0, run2)])
+    landing, checkpoint = str(tmp_path / "raw"), str(tmp_path / "checkpoint")
+    first.write.parquet(landing + "/run1")
+    stream = StagedTripsStream(Warehouse(spark, label="t_stream"), payments)
+
+    def source():
+        return raw_stream(spark, landing + "/*", "*.parquet")
+
+    stream.run(source(), checkpoint)
+    second.write.parquet(landing + "/run2")
+    stream.run(source(), checkpoint)
+    stream.process(second, 99)
+    staged = sorted((r.pickup_datetime.day, r.extracted_at) for r in stream.staged().collect())
+    assert staged == [(5, run2), (6, run1), (7, run2)]
+    report = sorted((r.trip_date.day, r.trip_count) for r in stream.report().collect())
+    assert report == [(5, 1), (6, 1), (7, 1)]
+
+
+def test_staging_rerun_is_idempotent_and_keeps_earlier_days(spark):
+    payments = spark.createDataFrame([(1, "credit_card")], "payment_type_id bigint, payment_type_name string")
+    run = dt.datetime(2025, 5, 2)
+    raw = _raw_rows(spark, [(dt.datetime(2025, 4, d, 9), 1.0, run) for d in (1, 14, 15, 29, 30)])
+    pipeline = wp.WindowedPipeline(Warehouse(spark, label="t_rerun"))
+    pipeline.stage("2025-04-01", "2025-05-01", raw=raw, payments=payments)
+    corrected = raw.where(F.dayofmonth("pickup_datetime") != 30)
+    for _ in range(2):
+        pipeline.stage("2025-04-15", "2025-05-01", raw=corrected, payments=payments)
+        days = sorted(r.pickup_datetime.day for r in pipeline.staged().collect())
+        assert days == [1, 14, 15, 29]
+    assert "2025-04-30" not in pipeline.warehouse.partitions(pipeline.STAGED)
