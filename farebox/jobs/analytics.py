@@ -51,7 +51,7 @@ def monthly_trip_count(spark: SparkSession, data_dir: str, year: int = 2025, mon
 
 
 def _six_months(spark: SparkSession, data_dir: str, first: str = "2025-01", last: str = "2025-06") -> DataFrame:
-    return files_between(_table(spark, data_dir, "yellow_trips"), first, last)
+    return files_between(_table(spark, data_dir, "yellow_trips"), first, last, "yellow")
 
 
 def distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     external = external_parquet(spark, warehouse.name("yellow_external"),
                                 f"{data_dir.rstrip('/')}/yellow_trips.parquet")
-    six = files_between(external, "2025-01", "2025-06")
+    six = files_between(external, "2025-01", "2025-06", "yellow")
     stored = warehouse.replace_table(six, "yellow_stored")
     mart = monthly_zone_revenue(spark, data_dir)
     counts = [("yellow_external", six.count()), ("yellow_stored", stored.count()),

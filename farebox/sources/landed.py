@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import Instant, file_month_of, months_overlapping
+from farebox.functions.dates import Instant, file_month_of, month_range, months_overlapping
 
 # Service -> (table name, landed file extension, pickup column, drop-off column).
 SERVICES = {
@@ -78,9 +78,17 @@ def window_files(landed: DataFrame, service: str, start: Instant, end: Instant,
     return select_files(landed, file_names(service, months_overlapping(start, end)), require_all)
 
 
-def files_between(landed: DataFrame, first: str | None, last: str | None) -> DataFrame:
+def files_between(landed: DataFrame, first: str | None, last: str | None, service: str | None = None) -> DataFrame:
     """Rows of the files whose month (named in ``source_file``) lies in ``[first, last]``,
-    both ``'yyyy-MM'`` and optional; months without a file are simply absent."""
+    both ``'yyyy-MM'`` and optional; months without a file are simply absent.
+
+    With a service and both ends, the file names are listed and matched exactly, which the
+    Parquet scan applies itself (row groups and dictionaries are skipped); an open range falls
+    back to matching the month inside the name.
+    """
+    if service is not None and first is not None and last is not None:
+        names = file_names(service, month_range(first, last))
+        return landed.where(F.col("source_file").isin(names))
     month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
     cond = F.lit(True)
     if first is not None:

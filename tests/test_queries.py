@@ -121,6 +121,7 @@ def test_fact_plan_broadcasts_lookups_and_uses_no_python(spark):
 def test_distinct_pickup_locations_reads_two_columns(spark):
     plan = _plan(aj.distinct_pickup_locations(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<PULocationID:string,source_file:string>" in plan
+    assert "PushedFilters: [In(source_file," in plan
 
 
 def test_vendor_query_prunes_drop_off_partitions(spark):
