@@ -6,6 +6,8 @@ Parquet scan as pushed filters; lookups of zones are broadcast after a size chec
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,11 @@ from farebox.operators.joins import small_side
 from farebox.operators.topk import top_groups, top_rows
 
 
+def _number(value: float) -> F.Column:
+    """A decimal literal, so comparisons with decimal columns stay exact and reach the scan."""
+    return F.lit(Decimal(str(value)))
+
+
 def _as_location(c: str) -> F.Column:
     """A location code read as an integer; text that is not an integer gives NULL."""
     return F.col(c).try_cast(T.LongType())
@@ -23,14 +30,14 @@ def _as_location(c: str) -> F.Column:
 def short_trip_count(trips: DataFrame, pickup: str, start: Instant, end: Instant,
                      max_miles: float = 1.0) -> DataFrame:
     """Trips picked up in ``[start, end)`` with a distance of at most ``max_miles``."""
-    rows = trips.where(in_window(pickup, start, end) & (F.col("trip_distance") <= max_miles))
+    rows = trips.where(in_window(pickup, start, end) & (F.col("trip_distance") <= _number(max_miles)))
     return rows.agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
 
 
 def longest_trip_day(trips: DataFrame, pickup: str, cap: float = 100.0) -> DataFrame:
     """Pickup date and distance of the longest trip under ``cap`` (no date filter); among equal
     distances the earliest date, NULL last."""
-    rows = trips.where(F.col("trip_distance") < cap).select(
+    rows = trips.where(F.col("trip_distance") < _number(cap)).select(
         F.to_date(pickup).alias("pickup_date"), "trip_distance")
     return top_rows(rows, [F.col("trip_distance").desc(), F.col("pickup_date").asc_nulls_last()])
 
