@@ -246,3 +246,48 @@ def test_staging_rerun_is_idempotent_and_keeps_earlier_days(spark):
         days = sorted(r.pickup_datetime.day for r in pipeline.staged().collect())
         assert days == [1, 14, 15, 29]
     assert "2025-04-30" not in pipeline.warehouse.partitions(pipeline.STAGED)
+
+
+def test_backfill_equals_loading_files_in_month_order(spark):
+    names = [f"yellow_tripdata_2025-0{m}.parquet" for m in (1, 2, 3)]
+    t = [dt.datetime(2025, 1, 1, h) for h in range(5)]
+    # Made-up rows: a repeat inside a file, re-deliveries in later files, a late row.
+    rows = _yellow_rows(spark, [("a", t[0], names[0]), ("a", t[0], names[0]), ("b", t[1], names[0]),
+                                ("b", t[1], names[1]), ("c", t[2], names[1]), ("a", t[0], names[2]),
+                                ("d", t[3], names[2]), ("c", t[2], names[2]), (None, None, names[1])])
+    one_job = Warehouse(spark, label="t_bf_one")
+    ml.backfill(one_job, rows, "yellow")
+    by_month = Warehouse(spark, label="t_bf_seq")
+    for name in names:
+        ml.load_month(by_month, rows.where(F.col("source_file") == name), "yellow")
+    key = ["unique_row_id", "filename", "VendorID"]
+    got = sorted(tuple(r) for r in ml.trip_table(one_job, "yellow").select(key).collect())
+    assert got == sorted(tuple(r) for r in ml.trip_table(by_month, "yellow").select(key).collect())
+    assert len(got) == 6
+
+
+def test_incremental_fact_equals_full_refresh_when_data_arrives_in_order(spark):
+    from farebox.jobs.warehouse import fact_frame
+    from support import data_dir
+
+    fact = fact_frame(spark, data_dir("sf0.001")).where(F.col("pickup_datetime").isNotNull())
+    w = Warehouse(spark, label="t_inorder")
+    empty = spark.createDataFrame([], schemas.FACT_TRIPS).withColumn("pickup_month", F.lit(None).cast("date"))
+    w.replace_table(empty, "fact", ["pickup_month"])
+    cut = dt.datetime(2025, 7, 1)
+    marts.load_fact_incremental(w, fact.where(F.col("pickup_datetime") < cut), "fact")
+    marts.load_fact_incremental(w, fact.where(F.col("pickup_datetime") >= cut), "fact")
+    cols = [f.name for f in schemas.FACT_TRIPS.fields]
+    assert w.table("fact").select(cols).exceptAll(fact.select(cols)).count() == 0
+    assert w.table("fact").count() == fact.count()
+
+
+def test_mart_totals_equal_fact_totals(spark):
+    from farebox.jobs.warehouse import fact_frame
+    from support import data_dir
+
+    fact = fact_frame(spark, data_dir("sf0.001"))
+    mart = wh.monthly_zone_revenue(fact)
+    m = mart.agg(F.sum("revenue_monthly_total_amount"), F.sum("total_monthly_trips")).collect()[0]
+    f = fact.agg(F.sum("total_amount"), F.count("trip_id")).collect()[0]
+    assert (m[0], m[1]) == (f[0], f[1])
