@@ -1,0 +1 @@
+"""Jobs: one function of (spark, data_dir) per query."""

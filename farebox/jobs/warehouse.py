@@ -90,8 +90,10 @@ def fact_trips_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse, fact = stored_fact(spark, data_dir, "mart")
-    return warehouse.replace_table(wh.monthly_zone_revenue(fact), "fct_monthly_zone_revenue")
+    """Store the monthly revenue mart, aggregated straight from the fact's plan (the fact
+    itself is stored by the warehouse build, not needed here)."""
+    warehouse = Warehouse(spark, label="mart")
+    return warehouse.replace_table(wh.monthly_zone_revenue(fact_frame(spark, data_dir)), "fct_monthly_zone_revenue")
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Transforms, lookups, deduplication, top-k, data checks and table write modes."""

@@ -1,0 +1 @@
+"""Warehouse models, pipelines, reports and audits as DataFrame plans."""

@@ -1,0 +1 @@
+"""Readers of landed files, lookups and database tables."""

@@ -1,0 +1 @@
+"""File streams that keep tables current as files land."""
