@@ -15,9 +15,14 @@ NULL_MARK = "_null_"
 
 
 def as_text(c: Column | str, dtype: T.DataType | None = None) -> Column:
-    """Column value as text; timestamps are written as ``yyyy-MM-dd HH:mm:ss``."""
+    """Column value as text; timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
+
+    A wall-clock timestamp's text is its own cast to string cut to whole seconds, which
+    involves no time zone (formatting would first convert it to a zoned timestamp)."""
     c = F.col(c) if isinstance(c, str) else c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.substring(c.cast("string"), 1, 19)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, TIMESTAMP_TEXT)
     return c.cast("string")
 

@@ -5,8 +5,9 @@ Each choice is a plan whose work on a hot key stays bounded:
 * :func:`keep_first` is ``row_number() = 1``; Spark plans a partial top-1 before the shuffle,
   so a key held by a third of the rows still sends one row per map task.
 * :func:`keep_latest` is a grouped ``max`` with map-side combine.
-* :func:`earliest_rows` groups to one row per key first, then joins back; adaptive execution
-  splits a skewed join partition.
+* :func:`earliest_rows` groups to one row per key first, then joins back with a sort-merge
+  join, whose skewed partitions adaptive execution splits; the grouped side grows with the
+  data, so it is never broadcast.
 """
 
 from __future__ import annotations
@@ -44,4 +45,4 @@ def keep_latest(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 def earliest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
     """Every row whose ``order`` value is the smallest for its ``key``, copies included."""
     first = df.groupBy(key).agg(F.min(order).alias(order))
-    return df.join(first, [key, order], "left_semi")
+    return df.join(first.hint("merge"), [key, order], "left_semi")

@@ -180,20 +180,24 @@ class Warehouse:
         """Add every row; a re-run adds them again."""
         self._insert(df, table)
 
-    def merge_insert(self, batch: DataFrame, table: str, key: str, partition_col: str | None = None) -> int | None:
+    def merge_insert(self, batch: DataFrame, table: str, key: str, partition_col: str | None = None,
+                     partition_source: DataFrame | None = None) -> None:
         """Insert the batch rows whose ``key`` the table lacks before this load.
 
         Batch rows sharing a key are all inserted; nothing is updated. When the key determines
         ``partition_col`` (a fingerprint over the pickup time determines the pickup date), the
-        table is read only in the partitions the batch touches.
+        table is read only in the partitions the batch touches, and only its key column. The
+        touched partitions come from ``partition_source`` when given (any frame with that
+        column whose values include the batch's, e.g. a one-column scan of the raw files),
+        else from the batch itself.
         """
         target = self.table(table)
         if partition_col:
-            values = self.partition_values(batch, partition_col)
+            source = partition_source if partition_source is not None else batch
+            values = self.partition_values(source, partition_col)
             target = target.where(self.in_partitions(partition_col, values))
         new_rows = batch.join(target.select(key), key, "left_anti")
         self._insert(new_rows, table)
-        return None
 
     def add_columns(self, table: str, schema: T.StructType) -> list[str]:
         """Add the columns of ``schema`` the table lacks; older rows read them as NULL."""

@@ -72,7 +72,9 @@ def backfill(warehouse: Warehouse, files: DataFrame, service: str) -> None:
     table = ensure_trip_table(warehouse, service)
     batch = fingerprinted(files, service).withColumn("__file_month", file_month("filename"))
     first = earliest_rows(batch, "unique_row_id", "__file_month").drop("__file_month")
-    warehouse.merge_insert(first, table, "unique_row_id", PARTITION)
+    # The pickup dates of the raw rows include those of the kept rows and need one column only.
+    dates = files.select(F.to_date(LAYOUTS[service][1]).alias(PARTITION))
+    warehouse.merge_insert(first, table, "unique_row_id", PARTITION, partition_source=dates)
 
 
 def trip_table(warehouse: Warehouse, service: str) -> DataFrame:

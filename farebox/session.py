@@ -21,8 +21,13 @@ SESSION_SETTINGS = {
 }
 
 
-# On one machine, listing partition folders in the driver is faster than a listing job.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+# On one machine: listing partition folders in the driver is faster than a listing job, and
+# small stages keep one task per core instead of being merged into one task (a partitioned
+# write's cost follows the number of files a task writes, not only its bytes).
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
