@@ -19,17 +19,29 @@ from farebox.operators.sinks import Warehouse
 from farebox.plans import monthly_load as ml
 
 LANDED_SCHEMAS = {"yellow": schemas.YELLOW_FULL, "green": schemas.GREEN_DECLARED}
+# Landed file format per service: green files land as header CSV (gzip), the others as Parquet.
+LANDED_FORMATS = {"yellow": "parquet", "green": "csv"}
 
 
 def landed_stream(spark: SparkSession, root: str, service: str, files_per_batch: int | None = 1) -> DataFrame:
     """Landed files of one service under ``root`` as a stream with the declared schema plus
     the ``source_file`` partition column, oldest file first; ``files_per_batch=None`` takes
-    every new file in one batch."""
-    schema = T.StructType(LANDED_SCHEMAS[service].fields + [T.StructField("source_file", T.StringType())])
+    every new file in one batch.
+
+    CSV files are read with every field as text (header skipped, surplus fields ignored); the
+    load binds them by position and casts strictly, so a bad value fails the batch instead of
+    becoming NULL."""
+    fmt = LANDED_FORMATS[service]
+    fields = LANDED_SCHEMAS[service].fields
+    if fmt == "csv":
+        fields = [T.StructField(f.name, T.StringType()) for f in fields]
+    schema = T.StructType(fields + [T.StructField("source_file", T.StringType())])
     reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if fmt == "csv":
+        reader = reader.option("header", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.format(fmt).load(root)
 
 
 class LandedFileStream:

@@ -291,3 +291,24 @@ def test_mart_totals_equal_fact_totals(spark):
     m = mart.agg(F.sum("revenue_monthly_total_amount"), F.sum("total_monthly_trips")).collect()[0]
     f = fact.agg(F.sum("total_amount"), F.count("trip_id")).collect()[0]
     assert (m[0], m[1]) == (f[0], f[1])
+
+
+def test_green_csv_files_stream_into_the_trip_table(spark, tmp_path):
+    from farebox.sources.files import CSV_TIMESTAMP
+    from farebox.streaming.landed_files import LandedFileStream, landed_stream
+
+    cols = [f.name for f in schemas.GREEN_DECLARED.fields]
+    values = dict.fromkeys(cols)
+    values.update(VendorID="2", lpep_pickup_datetime=T10, PULocationID="1", DOLocationID="2",
+                  fare_amount=Decimal("5.5000"), RatecodeID="1.0")
+    jan = spark.createDataFrame([tuple(values[c] for c in cols)] * 2, schemas.GREEN_DECLARED)
+    landing = str(tmp_path / "landing")
+    for month, rows in (("2025-01", jan), ("2025-02", jan)):
+        # Made-up landed files: the same trip in January (twice) and re-delivered in February.
+        (rows.withColumn("source_file", F.lit(f"green_tripdata_{month}.csv.gz")).write.mode("append")
+         .partitionBy("source_file").option("header", True).option("compression", "gzip")
+         .option("timestampNTZFormat", CSV_TIMESTAMP).csv(landing))
+    stream = LandedFileStream(Warehouse(spark, label="t_green_stream"), "green")
+    stream.run(landed_stream(spark, landing, "green", files_per_batch=None), str(tmp_path / "checkpoint"))
+    got = [(r.filename, r.RatecodeID, r.fare_amount) for r in stream.table().collect()]
+    assert got == [("green_tripdata_2025-01.csv.gz", "1.0", Decimal("5.5000"))] * 2
