@@ -28,17 +28,21 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 
 def lookup(df: DataFrame, dim: DataFrame, left_on: Column | str, right_on: str,
            how: str = "left", columns: Mapping[str, str] | None = None,
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           max_rows: int = BROADCAST_MAX_ROWS, broadcast: bool | None = None) -> DataFrame:
     """Join ``dim`` on ``left_on == right_on`` and add its ``columns`` (dim name -> output name).
 
     ``left_on`` may be an expression such as ``coalesce(payment_type, 0)``. ``how`` is 'left'
-    (unmatched rows keep NULLs) or 'inner' (unmatched rows drop).
+    (unmatched rows keep NULLs) or 'inner' (unmatched rows drop). ``broadcast`` passes a size
+    check already made by the caller; by default the dimension is checked here.
     """
     columns = dict(columns or {c: c for c in dim.columns if c != right_on})
     key = "__lookup_key"
     left_key = F.col(left_on) if isinstance(left_on, str) else left_on
     right = dim.select(F.col(right_on).alias(key), *[F.col(c).alias(o) for c, o in columns.items()])
-    joined = df.withColumn(key, left_key).join(small_side(right, max_rows), key, how)
+    if broadcast is None:
+        broadcast = is_small(dim, max_rows)
+    right = F.broadcast(right) if broadcast else right
+    joined = df.withColumn(key, left_key).join(right, key, how)
     return joined.drop(key)
 
 
@@ -50,10 +54,10 @@ def lookup_roles(df: DataFrame, dim: DataFrame, right_on: str, roles: Mapping[st
     ``roles`` maps a role prefix to the frame's key column; dimension columns come out as
     ``<prefix>_<column>``.
     """
-    small = small_side(dim, max_rows)
+    broadcast = is_small(dim, max_rows)
     for prefix, key_col in roles.items():
-        df = lookup(df, small, key_col, right_on, how,
-                    {c: f"{prefix}_{c}" for c in columns}, max_rows=max_rows)
+        df = lookup(df, dim, key_col, right_on, how, {c: f"{prefix}_{c}" for c in columns},
+                    max_rows=max_rows, broadcast=broadcast)
     return df
 
 
