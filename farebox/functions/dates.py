@@ -73,10 +73,18 @@ def month_start(c: Column | str) -> Column:
 _EPOCH = "1970-01-01 00:00:00"
 
 
+_MINUTE_MICROS = 60_000_000
+
+
 def minute_index(c: Column | str) -> Column:
-    """Whole minutes since 1970 of a wall-clock time (floor, also before 1970)."""
-    seconds = F.timestamp_diff("SECOND", ntz(_EPOCH), _col(c))
-    return F.floor(seconds / F.lit(60)).cast("bigint")
+    """Whole minutes since 1970 of a wall-clock time, rounded down (also before 1970).
+
+    Exact integer arithmetic on microseconds: the remainder is taken off before dividing, so
+    the quotient is a whole number and no rounding or truncation toward zero can move a time
+    across a minute boundary."""
+    micros = F.timestamp_diff("MICROSECOND", ntz(_EPOCH), _col(c))
+    whole = micros - F.pmod(micros, F.lit(_MINUTE_MICROS))
+    return (whole / F.lit(_MINUTE_MICROS)).cast("bigint")
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
