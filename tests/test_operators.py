@@ -312,3 +312,13 @@ def test_green_csv_files_stream_into_the_trip_table(spark, tmp_path):
     stream.run(landed_stream(spark, landing, "green", files_per_batch=None), str(tmp_path / "checkpoint"))
     got = [(r.filename, r.RatecodeID, r.fare_amount) for r in stream.table().collect()]
     assert got == [("green_tripdata_2025-01.csv.gz", "1.0", Decimal("5.5000"))] * 2
+
+
+def test_missing_monthly_file_fails_and_empty_window_reads_nothing(spark):
+    from farebox.sources.landed import MissingFileError, window_files
+
+    landed = _yellow_rows(spark, [("1", T10, "yellow_tripdata_2025-01.parquet")])
+    assert window_files(landed, "yellow", "2025-01-15", "2025-01-20").count() == 1
+    assert window_files(landed, "yellow", "2025-01-15", "2025-01-15").count() == 0
+    with pytest.raises(MissingFileError):
+        window_files(landed, "yellow", "2025-01-15", "2025-02-10")
