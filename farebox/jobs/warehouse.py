@@ -197,3 +197,7 @@ def tip_rate_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropoff_zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dropoff_zone_monthly_revenue(fact_frame(spark, data_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str, max_mph: float = 100.0) -> DataFrame:
+    return marts.trip_speed_outliers(fact_frame(spark, data_dir), max_mph)

@@ -148,3 +148,18 @@ def dropoff_zone_monthly_revenue(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("trips"),
         _exact_sum("total_amount").alias("total_amount"),
     )
+
+
+def trip_speed_outliers(fact: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Per service and pickup month: trips, trips with a positive duration and a distance, and
+    those whose distance over duration implies more than ``max_mph`` miles per hour, a sign of
+    meter or clock errors. Trips without a pickup time are left out."""
+    rows = fact.where(F.col("pickup_datetime").isNotNull())
+    minutes = F.col("trip_duration_minutes")
+    timed = (minutes > 0) & F.col("trip_distance").isNotNull()
+    mph = F.col("trip_distance").cast("double") * F.lit(60.0) / minutes.cast("double")
+    return rows.groupBy("service_type", month_start("pickup_datetime").alias("revenue_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.count_if(timed).cast("bigint").alias("timed_trips"),
+        F.count_if(timed & (mph > F.lit(max_mph))).cast("bigint").alias("fast_trips"),
+    )

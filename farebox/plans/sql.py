@@ -578,3 +578,13 @@ SELECT coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
        CAST(count(*) AS BIGINT) AS trips, CAST(sum(total_amount) AS DECIMAL(28,4)) AS total_amount
 FROM ({FACT_TRIPS}) f WHERE pickup_datetime IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+TRIP_SPEED_OUTLIERS = f"""
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE trip_duration_minutes > 0 AND trip_distance IS NOT NULL) AS BIGINT) AS timed_trips,
+       CAST(count(*) FILTER (WHERE trip_duration_minutes > 0 AND trip_distance IS NOT NULL
+            AND CAST(trip_distance AS DOUBLE) * 60.0 / CAST(trip_duration_minutes AS DOUBLE) > 100.0) AS BIGINT)
+         AS fast_trips
+FROM ({FACT_TRIPS}) f WHERE pickup_datetime IS NOT NULL
+GROUP BY 1, 2"""

@@ -33,6 +33,7 @@ QUERIES = {
     "late_trip_loss_audit": (wj.late_trip_loss_audit, sql.LATE_TRIP_LOSS_AUDIT),
     "tip_rate_by_zone_hour": (wj.tip_rate_by_zone_hour, sql.TIP_RATE_BY_ZONE_HOUR),
     "dropoff_zone_monthly_revenue": (wj.dropoff_zone_monthly_revenue, sql.DROPOFF_ZONE_MONTHLY_REVENUE),
+    "trip_speed_outliers": (wj.trip_speed_outliers, sql.TRIP_SPEED_OUTLIERS),
     "short_trip_count": (aj.short_trip_count, sql.SHORT_TRIP_COUNT),
     "longest_trip_day": (aj.longest_trip_day, sql.LONGEST_TRIP_DAY),
     "top_pickup_zone_day": (aj.top_pickup_zone_day, sql.TOP_PICKUP_ZONE_DAY),
