@@ -588,3 +588,6 @@ SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS reven
          AS fast_trips
 FROM ({FACT_TRIPS}) f WHERE pickup_datetime IS NOT NULL
 GROUP BY 1, 2"""
+
+DEV_SAMPLE_STAGING = STG_YELLOW + """
+  AND tpep_pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-02-01 00:00:00'"""

@@ -15,6 +15,7 @@ QUERIES = {
     "staged_green_trips": (wj.staged_green_trips, sql.STG_GREEN),
     "staged_yellow_trips": (wj.staged_yellow_trips, sql.STG_YELLOW),
     "staged_fhv_trips": (wj.staged_fhv_trips, sql.STG_FHV),
+    "dev_sample_staging": (wj.dev_sample_staging, sql.DEV_SAMPLE_STAGING),
     "unioned_trips": (wj.unioned_trips, sql.UNIONED),
     "keyed_trips": (wj.keyed_trips, sql.KEYED),
     "zone_dimension": (wj.zone_dimension, sql.ZONE_DIMENSION),
