@@ -322,3 +322,19 @@ def test_missing_monthly_file_fails_and_empty_window_reads_nothing(spark):
     assert window_files(landed, "yellow", "2025-01-15", "2025-01-15").count() == 0
     with pytest.raises(MissingFileError):
         window_files(landed, "yellow", "2025-01-15", "2025-02-10")
+
+
+def _files(df, where):
+    return sorted(r[0] for r in df.where(where).select(F.col("_metadata.file_path")).distinct().collect())
+
+
+def test_writes_leave_untouched_partitions_as_they_are(spark):
+    w = Warehouse(spark, label="t_untouched")
+    days = [dt.datetime(2025, 1, d, 12) for d in (1, 2, 3)]
+    w.replace_table(_events(spark, [("a", i, t) for i, t in enumerate(days)]), "t", ["d"])
+    before = _files(w.table("t"), "d = DATE'2025-01-01'")
+    w.replace_interval(_events(spark, [("new", 9, dt.datetime(2025, 1, 2, 8))]), "t", "t", "d",
+                       "2025-01-02", "2025-01-04")
+    w.merge_upsert(_events(spark, [("new", 10, dt.datetime(2025, 1, 2, 9))]), "t", "k", "d")
+    assert _files(w.table("t"), "d = DATE'2025-01-01'") == before
+    assert sorted((r.k, r.v) for r in w.table("t").collect()) == [("a", 0), ("new", 10)]
