@@ -191,13 +191,18 @@ class Warehouse:
         column whose values include the batch's, e.g. a one-column scan of the raw files),
         else from the batch itself.
         """
+        self._insert(self.rows_to_insert(batch, table, key, partition_col, partition_source), table)
+
+    def rows_to_insert(self, batch: DataFrame, table: str, key: str, partition_col: str | None = None,
+                       partition_source: DataFrame | None = None) -> DataFrame:
+        """The batch rows whose ``key`` the table lacks, reading only the table partitions the
+        batch can match (see :meth:`merge_insert`)."""
         target = self.table(table)
         if partition_col:
             source = partition_source if partition_source is not None else batch
             values = self.partition_values(source, partition_col)
             target = target.where(self.in_partitions(partition_col, values))
-        new_rows = batch.join(target.select(key), key, "left_anti")
-        self._insert(new_rows, table)
+        return batch.join(target.select(key), key, "left_anti")
 
     def add_columns(self, table: str, schema: T.StructType) -> list[str]:
         """Add the columns of ``schema`` the table lacks; older rows read them as NULL."""

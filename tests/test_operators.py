@@ -338,3 +338,15 @@ def test_writes_leave_untouched_partitions_as_they_are(spark):
     w.merge_upsert(_events(spark, [("new", 10, dt.datetime(2025, 1, 2, 9))]), "t", "k", "d")
     assert _files(w.table("t"), "d = DATE'2025-01-01'") == before
     assert sorted((r.k, r.v) for r in w.table("t").collect()) == [("a", 0), ("new", 10)]
+
+
+def test_insert_only_merge_reads_only_the_batch_dates(spark):
+    w = Warehouse(spark, label="t_pruned")
+    days = [dt.datetime(2025, 1, d, 12) for d in (1, 2, 3)]
+    w.replace_table(_events(spark, [(f"k{i}", i, t) for i, t in enumerate(days)]), "t", ["d"])
+    batch = _events(spark, [("k9", 9, dt.datetime(2025, 1, 2, 8))])
+    plan = w.rows_to_insert(batch, "t", "k", "d")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in plan and "2025-01-02" in plan
+    assert "ReadSchema: struct<k:string>" in plan
+    w.merge_insert(batch, "t", "k", "d")
+    assert w.table("t").count() == 4
