@@ -87,6 +87,17 @@ def high_water_mark(table: DataFrame, ts: str = "pickup_datetime"):
     return table.agg(F.max(ts)).collect()[0][0]
 
 
+def stored_high_water_mark(warehouse: Warehouse, table: str, ts: str = "pickup_datetime",
+                           partition_col: str = "pickup_month"):
+    """Latest ``ts`` of a table partitioned by the month of ``ts``: the latest non-NULL
+    partition is found in the catalog, and only that partition is scanned."""
+    months = [p for p in warehouse.partitions(table) if p != "__HIVE_DEFAULT_PARTITION__"]
+    if not months:
+        return None
+    latest = max(months)
+    return high_water_mark(warehouse.table(table).where(F.col(partition_col) == F.lit(latest).cast("date")), ts)
+
+
 def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, full_refresh: bool = False) -> None:
     """Upsert the batch trips picked up strictly after the stored fact's latest pickup.
 
@@ -100,7 +111,7 @@ def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, fu
         warehouse.replace_table(checked.withColumn("pickup_month", month_start("pickup_datetime")),
                                 table, ["pickup_month"])
         return
-    mark = high_water_mark(warehouse.table(table))
+    mark = stored_high_water_mark(warehouse, table)
     rows = batch if mark is None else batch.where(F.col("pickup_datetime") > ntz(mark))
     checked = enforce_contract(rows, schemas.FACT_TRIPS)
     warehouse.merge_upsert(checked.withColumn("pickup_month", month_start("pickup_datetime")),
