@@ -3,7 +3,12 @@ again instead of computed again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+from urllib.parse import urlparse
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import work_dir
 
@@ -13,3 +18,24 @@ def stored(table: DataFrame, label: str) -> DataFrame:
     path = work_dir(table.sparkSession, label)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def mounted_folder(spark: SparkSession, label: str) -> str:
+    """A new folder below the shared folder that tasks open as ordinary files, to map them into memory.
+    The shared folder must therefore be mounted on all hosts."""
+    path = urlparse(work_dir(spark, label))
+    if path.scheme not in ("", "file"):
+        raise ValueError(f"{path.scheme}: is not mounted; set spark.checkpoint.dir to a folder that all hosts mount")
+    os.makedirs(path.path)
+    return path.path
+
+
+def write_array(path: str, values: np.ndarray) -> None:
+    """Write an array so that a repeated or parallel attempt leaves the same whole file."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    values.tofile(draft)
+    os.replace(draft, path)
+
+
+def mapped_array(path: str, kind: type) -> np.ndarray:
+    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
