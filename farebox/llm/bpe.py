@@ -282,10 +282,14 @@ def with_field(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind)] * (name not in docs.columns))
 
 
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document: number of ids, and digests of the ids and of the decoded
     bytes. The rank file is by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR."""
-    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rank_file = rank_file or default_ranks()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     coded = decode(encode(docs, rank_file).drop("text"), rank_file)
     return coded.select(
