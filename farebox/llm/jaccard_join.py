@@ -16,7 +16,7 @@ sequence is the one shingle. Repeated rows are copies of each other.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -157,12 +157,12 @@ def shared_buckets(docs: DataFrame, text: str, frequent: np.ndarray, order: np.n
         meet, "bucket long, class long, n int, centre long")
 
 
-def sets_in_buckets(docs: DataFrame, text: str, shared: DataFrame) -> DataFrame:
-    """(class, shingles, bitmap) of the classes that share a bucket. Which ones do is told by a bit table
-    of fixed size; it may let others through, never hold one back."""
+def read_again(docs: DataFrame, text: str, classes: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(class, data) of the given classes, where ``form`` turns a set into what is needed of it. Which
+    texts to return is told by a bit table of fixed size; it may let others through, never hold one back."""
     slot = F.shiftrightunsigned("class", 64 - FILTER_BITS) + 1
     wanted = np.zeros(1 << FILTER_BITS, bool)
-    found = shared.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = classes.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     for row in found.collect():  # 4 KB each, 2 MB in all
         bits = np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little")
         wanted[(row["at"] - 1) * len(bits):row["at"] * len(bits)] = bits
@@ -176,30 +176,34 @@ def sets_in_buckets(docs: DataFrame, text: str, shared: DataFrame) -> DataFrame:
                 of = class_of(shingles)
                 if len(shingles) and of not in seen and passes[(of % (1 << 64)) >> (64 - FILTER_BITS)]:
                     seen.add(of)
-                    bitmap = np.packbits(np.bincount((shingles % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) % 2 == 1)
-                    rows.append((of, shingles.tobytes(), bitmap.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))],
-                                             names=["class", "shingles", "bitmap"])
+                    rows.append((of, form(shingles).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["class", "data"])
 
-    return docs.mapInArrow(run, "class long, shingles binary, bitmap binary")
+    return docs.mapInArrow(run, "class long, data binary").dropDuplicates(["class"])  # copies in several tasks
+
+
+def bitmap_of(shingles: np.ndarray) -> np.ndarray:
+    """Bits that each element with that hash turns over: two sets differ in as many elements at least
+    as their bitmaps in bits."""
+    return np.packbits(np.bincount((shingles % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) % 2 == 1)
 
 
 def alike(one: int, other: int, common: int) -> bool:
     return 100 * common >= THRESHOLD * (one + other - common)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(docs: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are alike. A class b that meets very many others is met in parts."""
-    sets = sets.select("class", "shingles").dropDuplicates(["class"])
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)).cast("int"))
-    first = pairs.select("b", "part").distinct().join(sets, F.col("b") == F.col("class")).select("b", "part", F.lit(None).cast("long").alias("a"), "shingles")
-    others = pairs.join(sets, F.col("a") == F.col("class")).select("b", "part", "a", "shingles")
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)).cast("int")).checkpoint()
+    needed = pairs.select("b", "part", "a", F.col("a").alias("class")).union(
+        pairs.select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b").alias("class")).distinct())
+    met = needed.join(read_again(docs, text, needed, lambda shingles: shingles), "class").select("b", "part", "a", "data")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.uint64)
         for batch in batches:
             found = []
-            for a, b, shingles in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "shingles")), strict=True):
+            for a, b, shingles in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "data")), strict=True):
                 values = np.frombuffer(shingles, np.uint64)
                 if a is None:
                     held = values
@@ -207,7 +211,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return first.union(others).repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long")
+    return met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long")
 
 
 def pairs_by_bitmap(apart: DataFrame) -> DataFrame:
@@ -247,22 +251,24 @@ def pairs_by_bitmap(apart: DataFrame) -> DataFrame:
     return apart.mapInArrow(run, "a long, b long").distinct()
 
 
-def tiles(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows of buckets with several components, dealt into tiles of neighbouring size bands, by size.
-    A bucket of very many classes is cut into blocks, and every two blocks meet in a tile."""
+def tiles(docs: DataFrame, text: str, shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of buckets with several components, by size; buckets with the same classes count once. A
+    bucket of very many classes is dealt into tiles: two neighbouring size bands, two blocks of classes."""
     bucket = Window.partitionBy("bucket")
     rows = (shared.select("bucket", "class", F.col("n").cast("long").alias("n"))
             .join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-            .withColumns({"least": F.min("component").over(bucket), "most": F.max("component").over(bucket), "count": F.count("*").over(bucket)})
-            .where("least != most"))
+            .withColumns({"least": F.min("component").over(bucket), "most": F.max("component").over(bucket),
+                          "count": F.count("*").over(bucket), "all": F.bit_xor(F.xxhash64("class")).over(bucket)})
+            .where("least != most").select("all", "count", "class", "n", "component").distinct())
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / THRESHOLD)) + 1e-9)
-    cuts = F.ceil(F.col("count") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("class"), F.col("cuts")).cast("int")
-    rows = (rows.withColumn("cuts", cuts).withColumn("own", own)
+    large = F.col("cuts") > 1
+    rows = (rows.withColumn("cuts", F.ceil(F.col("count") / TILE).cast("int"))
+            .withColumn("own", F.pmod(F.xxhash64("class"), F.col("cuts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-            .withColumn("upper", F.explode(F.array(F.lit(False), F.lit(True))))
-            .withColumn("tile", F.xxhash64("bucket", band - F.col("upper").cast("int"), F.least("own", "other"), F.greatest("own", "other"))))
-    return (rows.join(sets.select("class", "bitmap").dropDuplicates(["class"]), "class").select("tile", "class", "n", "component", "upper", "bitmap")
+            .withColumn("upper", F.explode(F.when(large, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+            .withColumn("tile", F.xxhash64("all", "count", F.when(large, band - F.col("upper").cast("int")), F.least("own", "other"), F.greatest("own", "other")))
+            .select("tile", "class", "n", "component", "upper")).checkpoint()
+    return (rows.join(read_again(docs, text, rows, bitmap_of).withColumnRenamed("data", "bitmap"), "class")
             .repartition("tile").sortWithinPartitions("tile", "n", "class"))
 
 
@@ -278,13 +284,14 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     order = np.arange(len(frequent))[::-1][sort]  # the most frequent last
     texts = docs.select(text)
     shared = stored(shared_buckets(texts, text, frequent[sort], order), "shingle-buckets")
-    sets = stored(sets_in_buckets(texts, text, shared), "shingle-sets")
 
-    nearest = (shared.where("class != centre").groupBy("class", "centre").count()
+    # a first guess for each class: the centre that it meets most often, if in many of its buckets; all
+    # other pairs are left to the tiles
+    nearest = (shared.where("class != centre").groupBy("class", "centre", "n").count().where("10 * count >= n / 4")
                .groupBy("class").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
-    links = verified(nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), sets).checkpoint()
+    links = verified(texts, text, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b"))).checkpoint()
     labels = components(links)
-    more = verified(pairs_by_bitmap(tiles(shared, labels, sets)), sets).checkpoint()
+    more = verified(texts, text, pairs_by_bitmap(tiles(texts, text, shared, labels))).checkpoint()
     if more.take(1):
         labels = components(links.union(more))
 

@@ -161,14 +161,15 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     spark = docs.sparkSession
     docs = docs.select(text)
     folder = mounted_folder(spark, "word-pairs")
-    bits = max(3, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    bits = max(5, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    word_bits = bits - 3  # words are far fewer than pairs
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.array([BEGIN]), np.array([0])  # the begin sign is looked up, but never counted
         for block in blocks(batches, text):
             found = np.unique(signed_words(block.column(text))[0], return_counts=True)
             keys, counts = merged(np.append(keys, found[0]), np.append(counts, found[1]))
-        yield batch_of(by_part(bits, keys, keys, counts), ["part", "keys", "counts"])
+        yield batch_of(by_part(word_bits, keys, keys, counts), ["part", "keys", "counts"])
 
     def keep_words(group: pd.DataFrame) -> pd.DataFrame:
         keys, counts = merged(joined(group["keys"], np.uint64), joined(group["counts"], np.int64))
@@ -180,12 +181,12 @@ def train(docs: DataFrame, text: str = "text") -> Model:
 
     rows = (docs.mapInArrow(count_words, "part int, keys binary, counts binary").groupBy("part")
             .applyInPandas(keep_words, "part int, size long, total long, seen long, texts long").collect())  # a row for each part
-    sizes = [0] * (1 << bits)
+    sizes = [0] * (1 << word_bits)
     for row in rows:
         sizes[row.part] = row["size"]
     if sum(sizes) >= 1 << 32:
         raise ValueError("more than 2**32 distinct words")
-    words = HashParts(f"{folder}/words", bits, sizes)
+    words = HashParts(f"{folder}/words", word_bits, sizes)
     starts = np.concatenate(([0], np.cumsum(sizes)))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

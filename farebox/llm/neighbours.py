@@ -182,17 +182,16 @@ def search(rows: DataFrame, is_query: F.Column, k: int = 20, tables: int = 8, re
         @F.pandas_udf("array<struct<own:long,other:long>>")
         def tile(ids: pd.Series, buckets: pd.Series) -> pd.Series:
             return pd.Series([[{"own": i * 40503 % 1000003 % own[b], "other": o} for o in range(other[b])]
-                              for i, b in zip(ids, buckets, strict=True)])
+                              for i, b in zip(ids, buckets, strict=True)], dtype=object)
         return F.explode(tile("id", "bucket")).alias("t")
 
     left = indexed.select("*", tiles(parts, query_parts)).select("id", "v", "bucket", F.col("t.own").alias("part"), F.col("t.other").alias("query_part"))
     right = asked.select("*", tiles(query_parts, parts)).select("id", "v", "bucket", F.col("t.other").alias("part"), F.col("t.own").alias("query_part"))
 
     def meet(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or asking.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
-        ids, values, found = own["id"].to_numpy(), matrix(own["v"]), []
-        for start in range(0, len(asking), 256):
+        found = []
+        ids, values = own["id"].to_numpy(), matrix(own["v"]) if len(own) else None
+        for start in range(0, len(asking) if len(own) else 0, 256):
             some = asking.iloc[start:start + 256]
             questions = matrix(some["v"])
             for query_id, question, rough in zip(some["id"], questions, questions @ values.T, strict=True):

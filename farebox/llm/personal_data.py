@@ -277,7 +277,7 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     def spans_in(texts: pd.Series) -> pd.DataFrame:
         shape = lambda spans: [{"first": a, "last": b, "kind": kind} for a, b, kind in spans]
         found = [all_spans(field.value, t or "") for t in texts]
-        return pd.DataFrame({"base_spans": [shape(a) for a, _ in found], "spans": [shape(b) for _, b in found]})
+        return pd.DataFrame({"base_spans": [shape(a) for a, _ in found], "spans": [shape(b) for _, b in found]}, dtype=object)
 
     kept = [c for c in docs.columns if c not in ("base_spans", "spans", "_found")]
     return docs.withColumn("_found", spans_in(text)).select(*(F.col(f"`{c}`") for c in kept), "_found.base_spans", "_found.spans")

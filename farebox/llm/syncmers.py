@@ -103,7 +103,7 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
         numbers = np.searchsorted(cuts, places.to_numpy(), side="right")
         begins = np.isin(places.to_numpy(), np.append(cuts, least))
         return pd.Series([[{"range": n, "after": False}] + [{"range": (n or len(cuts) + 1) - 1, "after": True}] * b
-                          for n, b in zip(numbers.tolist(), begins.tolist(), strict=True)])
+                          for n, b in zip(numbers.tolist(), begins.tolist(), strict=True)], dtype=object)
 
     return (docs.select(F.col(key), F.col(text), F.explode(where(place)).alias("_at"))
             .select(key, text, F.col("_at.range").alias("_range"), F.col("_at.after").alias("_after"))
