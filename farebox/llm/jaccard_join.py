@@ -192,26 +192,51 @@ def alike(one: int, other: int, common: int) -> bool:
     return 100 * common >= THRESHOLD * (one + other - common)
 
 
-def verified(docs: DataFrame, text: str, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are alike. A class b that meets very many others is met in parts."""
+def elements(shingles: np.ndarray) -> np.ndarray:
+    return shingles
+
+
+def sets_alike(one: np.ndarray, other: np.ndarray) -> bool:
+    return alike(len(one), len(other), len(np.intersect1d(one, other, assume_unique=True)))
+
+
+def wide_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The size, and a bitmap with about as many bits as elements, for sets that fill a short one."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1
+    return np.append(np.uint64(len(shingles)), np.packbits(odd).view(np.uint64))
+
+
+def bitmaps_allow(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sets may be alike by their wide bitmaps; the longer one is folded."""
+    (one, n), (other, m) = sorted(((x[1:], int(x[0])) for x in (one, other)), key=lambda x: len(x[0]))
+    while len(other) > len(one):
+        other = other[:len(other) // 2] ^ other[len(other) // 2:]
+    return alike(n, m, (n + m - int(np.bitwise_count(one ^ other).sum())) // 2)
+
+
+def tested(docs: DataFrame, text: str, pairs: DataFrame, form: Callable[[np.ndarray], np.ndarray],
+           passes: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The pairs (a, b) that pass a test of what ``form`` makes of their sets. A class b that meets very
+    many others is met in parts."""
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)).cast("int")).checkpoint()
     needed = pairs.select("b", "part", "a", F.col("a").alias("class")).union(
         pairs.select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b").alias("class")).distinct())
-    met = needed.join(read_again(docs, text, needed, lambda shingles: shingles), "class").select("b", "part", "a", "data")
+    met = needed.join(read_again(docs, text, needed, form), "class").select("b", "part", "a", "data")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.uint64)
         for batch in batches:
             found = []
-            for a, b, shingles in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "data")), strict=True):
-                values = np.frombuffer(shingles, np.uint64)
+            for a, b, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "data")), strict=True):
+                values = np.frombuffer(data, np.uint64)
                 if a is None:
                     held = values
-                elif alike(len(held), len(values), len(np.intersect1d(held, values, assume_unique=True))):
+                elif passes(held, values):
                     found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long")
+    return met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long").checkpoint()
 
 
 def pairs_by_bitmap(apart: DataFrame) -> DataFrame:
@@ -289,9 +314,10 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     # other pairs are left to the tiles
     nearest = (shared.where("class != centre").groupBy("class", "centre", "n").count().where("10 * count >= n / 4")
                .groupBy("class").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
-    links = verified(texts, text, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b"))).checkpoint()
+    links = tested(texts, text, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), elements, sets_alike)
     labels = components(links)
-    more = verified(texts, text, pairs_by_bitmap(tiles(texts, text, shared, labels))).checkpoint()
+    likely = tested(texts, text, pairs_by_bitmap(tiles(texts, text, shared, labels)), wide_bitmap, bitmaps_allow)
+    more = tested(texts, text, likely, elements, sets_alike)
     if more.take(1):
         labels = components(links.union(more))
 
