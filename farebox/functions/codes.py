@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 # Wide enough for every bigint and for fractions long enough to tell 2.5 from 2.
 _PARSE_DECIMAL = T.DecimalType(38, 18)
+_WHOLE_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}.*)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +47,12 @@ def strict_cast(c: Column | str, to: T.DataType) -> Column:
     if isinstance(to, T.LongType):
         return strict_int(c)
     parsed = c.try_cast(to)
-    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
+    fits = parsed.isNotNull()
+    if isinstance(to, T.DecimalType):  # a cast would round surplus digits
+        fits = F.coalesce(parsed == c.try_cast(_PARSE_DECIMAL), F.lit(False))
+    elif isinstance(to, (T.TimestampType, T.TimestampNTZType)):  # a cast would complete a bare year
+        fits = fits & c.cast("string").rlike(_WHOLE_DATE)
+    return F.when(c.isNull() | fits, parsed).otherwise(
         F.raise_error(
             F.concat(F.lit(f"value does not fit {to.simpleString()}: '"), c.cast("string"), F.lit("'"))
         )

@@ -14,7 +14,7 @@ from farebox.operators.sinks import Warehouse
 from farebox.operators.transforms import normalize_names
 from farebox.plans import monthly_load as ml
 from farebox.session import configure, work_dir
-from farebox.sources.files import read_typed_csv, write_csv
+from farebox.sources.files import read_csv_back, write_csv
 from farebox.sources.landed import file_names, read_table, select_files, window_files
 
 
@@ -57,7 +57,7 @@ def csv_export(spark: SparkSession, data_dir: str, name: str = "yellow_tripdata_
     """Write one landed yellow file as a header CSV file and read it back with its types."""
     rows = select_files(_landed(spark, data_dir, "yellow"), [name]).drop("source_file")
     path = write_csv(rows, work_dir(spark, "csv_export") + "/" + name.replace(".parquet", ".csv"))
-    return read_typed_csv(spark, [path], schemas.YELLOW_FULL)
+    return read_csv_back(spark, path, schemas.YELLOW_FULL)
 
 
 def monthly_parquet_landing(spark: SparkSession, data_dir: str, first: str = "2025-01", last: str = "2025-06",

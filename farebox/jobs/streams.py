@@ -14,7 +14,7 @@ from farebox.streaming.staged import StagedTripsStream, raw_stream
 def _run(spark: SparkSession, data_dir: str) -> StagedTripsStream:
     configure(spark)
     stream = StagedTripsStream(Warehouse(spark, label="stream"), read_table(spark, data_dir, "payment_types"))
-    source = raw_stream(spark, data_dir, "ingested_trips*.parquet")
+    source = raw_stream(spark, f"{data_dir}/ingested_trips*.parquet")
     stream.run(source, work_dir(spark, "stream_checkpoint"))
     return stream
 

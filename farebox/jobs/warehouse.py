@@ -101,7 +101,7 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, fact = stored_fact(spark, data_dir, "tests")
     zones = warehouse.replace_table(wh.dim_zones(read_table(spark, data_dir, "taxi_zones")), "dim_zones")
     return warehouse.replace_table(
-        wh.warehouse_checks(None, zones, fact), "test_results")
+        wh.warehouse_checks(keyed_trips(spark, data_dir), zones, fact), "test_results")
 
 
 def _report(results: DataFrame) -> list:

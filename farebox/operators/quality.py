@@ -187,9 +187,12 @@ class ContractViolation(RuntimeError):
     pass
 
 
-def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
+def enforce_contract(df: DataFrame, contract: T.StructType, more_columns: bool = False) -> DataFrame:
     """Fail before writing if names or types differ from the contract; else return the
-    columns in contract order."""
+    columns in contract order. ``more_columns`` lets others through, behind them."""
+    names = {f.name for f in contract.fields}
+    extra = [f for f in df.schema.fields if f.name not in names] if more_columns else []
+    contract = T.StructType(contract.fields + extra)
     problems = schema_differences(df.schema, contract)
     if problems:
         raise ContractViolation("; ".join(problems))

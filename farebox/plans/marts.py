@@ -113,7 +113,7 @@ def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, fu
         return
     mark = stored_high_water_mark(warehouse, table)
     rows = batch if mark is None else batch.where(F.col("pickup_datetime") > ntz(mark))
-    checked = enforce_contract(rows, schemas.FACT_TRIPS)
+    checked = enforce_contract(rows, schemas.FACT_TRIPS, more_columns=True)
     warehouse.merge_upsert(checked.withColumn("pickup_month", month_start("pickup_datetime")),
                            table, "trip_id", "pickup_month")
 

@@ -58,11 +58,22 @@ def ensure_trip_table(warehouse: Warehouse, service: str) -> str:
     return table
 
 
+def matching_dates(files: DataFrame, service: str) -> DataFrame:
+    """The partitions in which rows of these files may have a match. A fingerprint writes NULL as empty
+    text, so a trip with only a pickup equals one with only that drop-off: besides the pickup dates,
+    these are the partition without a date and the drop-off dates of rows without a pickup."""
+    declared, pickup, dropoff, _ = LAYOUTS[service]
+    times = bind_by_position(files, declared, keep=("source_file",)).select(pickup, dropoff)
+    dates = times.select(F.to_date(F.coalesce(pickup, dropoff)).alias(PARTITION))
+    return dates.union(files.sparkSession.range(1).select(F.lit(None).cast("date")))
+
+
 def load_month(warehouse: Warehouse, file_rows: DataFrame, service: str) -> None:
     """Insert-only merge of one landed file into the service's trip table. Rows sharing a
     fingerprint within the file are all inserted; loading the same file again adds nothing."""
     table = ensure_trip_table(warehouse, service)
-    warehouse.merge_insert(fingerprinted(file_rows, service), table, "unique_row_id", PARTITION)
+    warehouse.merge_insert(fingerprinted(file_rows, service), table, "unique_row_id", PARTITION,
+                           partition_source=matching_dates(file_rows, service))
 
 
 def backfill(warehouse: Warehouse, files: DataFrame, service: str) -> None:
@@ -72,9 +83,7 @@ def backfill(warehouse: Warehouse, files: DataFrame, service: str) -> None:
     table = ensure_trip_table(warehouse, service)
     batch = fingerprinted(files, service).withColumn("__file_month", file_month("filename"))
     first = earliest_rows(batch, "unique_row_id", "__file_month").drop("__file_month")
-    # The pickup dates of the raw rows include those of the kept rows and need one column only.
-    dates = files.select(F.to_date(LAYOUTS[service][1]).alias(PARTITION))
-    warehouse.merge_insert(first, table, "unique_row_id", PARTITION, partition_source=dates)
+    warehouse.merge_insert(first, table, "unique_row_id", PARTITION, partition_source=matching_dates(files, service))
 
 
 def trip_table(warehouse: Warehouse, service: str) -> DataFrame:

@@ -239,8 +239,9 @@ def _checks(model: str, rel: str, with_fact_checks: bool) -> list[str]:
 
 WAREHOUSE_TESTS = f"""
 WITH fact AS ({FACT_TRIPS}),
+keyed AS ({KEYED}),
 checks AS (
-{' UNION ALL '.join(_checks('keyed_trips', 'fact', False))}
+{' UNION ALL '.join(_checks('keyed_trips', 'keyed', False))}
 UNION ALL SELECT 'zone_dimension', 'unique', 'location_id', (SELECT count(*) FROM (SELECT LocationID
     FROM taxi_zones WHERE LocationID IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
 UNION ALL SELECT 'zone_dimension', 'not_null', 'location_id',

@@ -210,12 +210,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 
 
 def warehouse_checks(keyed: DataFrame, zones_dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """The warehouse's declared tests: 19 result rows over keyed trips, zones and fact.
-
-    When ``keyed`` is the fact's own projection (the fact holds every keyed trip with its
-    keyed values), the keyed-trip tests are the fact's tests on the same columns; pass
-    ``keyed=None`` to compute them once and report them under both models.
-    """
+    """The warehouse's declared tests: 19 result rows over keyed trips, zones and fact."""
     required = ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"]
     services = ["Green", "Yellow"]
     keyed_checks = ([q.unique("trip_id")] + [q.not_null(c) for c in required]
@@ -224,18 +219,10 @@ def warehouse_checks(keyed: DataFrame, zones_dim: DataFrame, fact: DataFrame) ->
     fact_checks = keyed_checks + [q.accepted_values("payment_type", [1, 2, 3, 4, 5]),
                                   q.relationships("pickup_location_id", zones_dim, "location_id"),
                                   q.relationships("dropoff_location_id", zones_dim, "location_id")]
-    fact_results = q.run_checks(fact, fact_checks, "fact_trips_build")
-    if keyed is None:
-        shared = [(c.kind, c.column_label) for c in keyed_checks]
-        keyed_results = (fact_results.where(F.struct("check_name", "column_name")
-                                            .isin([F.struct(F.lit(k), F.lit(c)) for k, c in shared]))
-                         .withColumn("model", F.lit("keyed_trips")))
-    else:
-        keyed_results = q.run_checks(keyed, keyed_checks, "keyed_trips")
     return q.combine(fact.sparkSession, [
-        keyed_results,
+        q.run_checks(keyed, keyed_checks, "keyed_trips"),
         q.run_checks(zones_dim, zone_checks, "zone_dimension"),
-        fact_results,
+        q.run_checks(fact, fact_checks, "fact_trips_build"),
     ])
 
 
@@ -283,9 +270,7 @@ def build_warehouse(warehouse: Warehouse, green_raw: DataFrame, yellow_raw: Data
     zones_dim = warehouse.replace_table(dim_zones(zones), "dim_zones")
     fact = store_fact(warehouse, fct_trips(keyed, zones_dim))
     mart = warehouse.replace_table(monthly_zone_revenue(fact), "fct_monthly_zone_revenue")
-    # The fact holds every keyed trip with its keyed values, so the keyed-trip tests are taken
-    # from the fact's tests instead of recomputing the dedup.
-    tests = warehouse.replace_table(warehouse_checks(None, zones_dim, fact), "test_results")
+    tests = warehouse.replace_table(warehouse_checks(keyed, zones_dim, fact), "test_results")
     failed = q.failures(tests)
     if failed and fail_on_test_failure:
         raise q.DataTestFailure(failed)

@@ -70,8 +70,13 @@ def valid_trips(raw: DataFrame) -> DataFrame:
 def latest_extractions(raw: DataFrame, payments: DataFrame) -> DataFrame:
     """Valid trips, one per business key (NULLs equal) with the latest extraction time, and
     the payment name (NULL when the code has none). ``cbd_congestion_fee`` is dropped."""
-    rows = valid_trips(raw).select(*schemas.STAGED_KEY, "extracted_at")
-    latest = keep_latest(rows, schemas.STAGED_KEY, "extracted_at")
+    return latest_named(valid_trips(raw), payments)
+
+
+def latest_named(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """The latest extraction of each trip with its payment name. The name is no part of the key, so
+    a renamed code does not double a trip."""
+    latest = keep_latest(trips.select(*schemas.STAGED_KEY, "extracted_at"), schemas.STAGED_KEY, "extracted_at")
     named = lookup(latest, payments, "payment_type", "payment_type_id", "left",
                    {"payment_type_name": "payment_type_name"})
     return named.select(STAGED_COLUMNS)

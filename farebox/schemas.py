@@ -77,32 +77,32 @@ FHV = struct(
 ZONES = struct("LocationID bigint, Borough string, Zone string, service_zone string")
 PAYMENTS = struct("payment_type_id bigint, payment_type_name string")
 
-# Column descriptions stored as comments on the monthly trip tables.
+# What the monthly trip tables and later steps do with each column; stored as comments.
 TRIP_COLUMN_COMMENTS = {
-    "unique_row_id": "MD5 fingerprint of vendor, pickup and drop-off times and both locations",
-    "filename": "Name of the landed monthly file the row came from",
-    "VendorID": "Code of the technology provider that sent the record",
-    "tpep_pickup_datetime": "Meter engaged (wall-clock time)",
-    "tpep_dropoff_datetime": "Meter disengaged (wall-clock time)",
-    "lpep_pickup_datetime": "Meter engaged (wall-clock time)",
-    "lpep_dropoff_datetime": "Meter disengaged (wall-clock time)",
-    "passenger_count": "Number of passengers, entered by the driver",
-    "trip_distance": "Trip distance in miles reported by the taximeter",
-    "RatecodeID": "Final rate code in effect at the end of the trip",
-    "store_and_fwd_flag": "Y if the record was held in vehicle memory before sending",
-    "PULocationID": "Taxi zone where the meter was engaged",
-    "DOLocationID": "Taxi zone where the meter was disengaged",
-    "payment_type": "Numeric code of how the passenger paid",
-    "fare_amount": "Time-and-distance fare calculated by the meter",
-    "extra": "Miscellaneous extras and surcharges",
-    "mta_tax": "MTA tax triggered by the metered rate",
-    "tip_amount": "Tip amount; cash tips are not included",
-    "tolls_amount": "Total of all tolls paid in the trip",
-    "ehail_fee": "E-hail fee",
-    "improvement_surcharge": "Improvement surcharge assessed at flag drop",
-    "total_amount": "Total amount charged to passengers, excluding cash tips",
-    "trip_type": "1 street hail, 2 dispatch",
-    "congestion_surcharge": "Congestion surcharge",
+    "unique_row_id": "Merge key: a row is inserted only if no earlier load brought this MD5 digest",
+    "filename": "Landed file of the row; of a trip delivered twice, the older file's row is kept",
+    "VendorID": "Text code; part of the merge key, an integer from staging on",
+    "tpep_pickup_datetime": "Local time without zone; its date chooses the partition, NULL allowed",
+    "tpep_dropoff_datetime": "Local time without zone; may precede the pickup, durations then turn negative",
+    "lpep_pickup_datetime": "Local time without zone; its date chooses the partition, NULL allowed",
+    "lpep_dropoff_datetime": "Local time without zone; may precede the pickup, durations then turn negative",
+    "passenger_count": "Averaged per zone and month; NULL in some deliveries",
+    "trip_distance": "Miles, as delivered; zero and absurd values are not filtered here",
+    "RatecodeID": "Text code; staging turns unreadable codes into NULL",
+    "store_and_fwd_flag": "Y or N, carried through unchanged",
+    "PULocationID": "Joins the zone lookup for the start of the trip; unknown ids stay",
+    "DOLocationID": "Joins the zone lookup for the end of the trip; unknown ids stay",
+    "payment_type": "Joins the payment lookup",
+    "fare_amount": "Dollars; negative on refunds, summed into the revenue mart",
+    "extra": "Dollars; summed into the revenue mart",
+    "mta_tax": "Dollars; summed into the revenue mart",
+    "tip_amount": "Dollars; known for card payments only, corrected by later extractions",
+    "tolls_amount": "Dollars; summed into the revenue mart",
+    "ehail_fee": "Dollars; green files only, and empty there so far",
+    "improvement_surcharge": "Dollars; summed into the revenue mart",
+    "total_amount": "Dollars; the revenue that reports rank zones by",
+    "trip_type": "Text code; green files only, 1 or 2",
+    "congestion_surcharge": "Dollars; NULL in some deliveries",
 }
 
 # Fact table contract: 27 columns, names and types, in this order.

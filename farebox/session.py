@@ -21,24 +21,12 @@ SESSION_SETTINGS = {
 }
 
 
-# On one machine: listing partition folders in the driver is faster than a listing job, and
-# small stages keep one task per core instead of being merged into one task (a partitioned
-# write's cost follows the number of files a task writes, not only its bytes).
-LOCAL_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on; values already chosen by the caller are kept
     except the time zone, which must be UTC for wall-clock timestamps to stay unchanged."""
     for key, value in SESSION_SETTINGS.items():
         if key == "spark.sql.session.timeZone" or spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
-        for key, value in LOCAL_SETTINGS.items():
-            spark.conf.set(key, value)
     return spark
 
 

@@ -14,6 +14,9 @@ from farebox.operators.joins import small_side
 
 # Text form of wall-clock timestamps in CSV files; microseconds survive the round trip.
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Keeps an empty field (NULL) apart from a quoted empty text, and quotes inside quoted text: the NULL
+# text is a control character that no field consists of.
+CSV_TEXT = {"header": True, "nullValue": "\x00", "escape": '"'}
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -34,16 +37,18 @@ def read_csv_inferred(spark: SparkSession, paths: Sequence[str], partitions: int
     return df.repartition(partitions) if partitions else df
 
 
-def read_typed_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
+                   line_breaks: bool = False) -> DataFrame:
     """Header CSV bound to a declared schema by position.
 
     The header line is skipped and fields past the declared ones are ignored. Every field is
     read as text and then cast strictly, so a value that does not fit its type fails the read
-    instead of silently becoming NULL. Empty fields are NULL.
+    instead of silently becoming NULL. Empty fields are NULL, quoted empty text stays text.
+    ``line_breaks`` allows line breaks inside quoted text; a file is then read by one task.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(as_text).option("header", True).option("mode", "PERMISSIVE")
-           .option("enforceSchema", True).csv(list(paths)))
+    raw = (spark.read.schema(as_text).options(**CSV_TEXT).option("mode", "PERMISSIVE")
+           .option("multiLine", line_breaks).option("enforceSchema", True).csv(list(paths)))
     return raw.select([
         strict_cast(F.col(f.name), f.dataType).alias(f.name)
         if not isinstance(f.dataType, T.StringType) else F.col(f.name)
@@ -74,15 +79,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     ``single_file`` writes one file (one header line) from one task, which suits a monthly file;
     without it each task writes its own part file with its own header.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("errorifexists").option("header", True)
+    out = df.repartition(1) if single_file else df  # only the writing is left to one task
+    (out.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", CSV_TIMESTAMP).csv(path))
     return path
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV written by :func:`write_csv` with the source types."""
-    return read_typed_csv(spark, [path], schema)
+    return read_typed_csv(spark, [path], schema, line_breaks=True)
 
 
 def external_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:

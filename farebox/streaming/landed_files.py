@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox import schemas
 from farebox.operators.sinks import Warehouse
 from farebox.plans import monthly_load as ml
+from farebox.sources.files import CSV_TEXT
 
 LANDED_SCHEMAS = {"yellow": schemas.YELLOW_FULL, "green": schemas.GREEN_DECLARED}
 # Landed file format per service: green files land as header CSV (gzip), the others as Parquet.
@@ -38,7 +39,7 @@ def landed_stream(spark: SparkSession, root: str, service: str, files_per_batch:
     schema = T.StructType(fields + [T.StructField("source_file", T.StringType())])
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_TEXT)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.format(fmt).load(root)

@@ -22,20 +22,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox import schemas
 from farebox.functions.dates import month_start
-from farebox.operators.dedup import keep_latest
 from farebox.operators.sinks import Warehouse
-from farebox.plans.windowed import STAGED_COLUMNS, latest_extractions
+from farebox.plans.windowed import STAGED_COLUMNS, latest_named, valid_trips
 
 PARTITION = "pickup_month"
 REPORT_COLUMNS = [f.name for f in schemas.DAILY_REPORT.fields]
 
 
-def raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-               files_per_batch: int = 1) -> DataFrame:
-    """The raw ingestion files of ``folder`` (names matching ``pattern``) as a stream with
-    the declared ingestion schema, oldest file first."""
-    return (spark.readStream.schema(schemas.INGESTED).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def raw_stream(spark: SparkSession, path: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
+    """The raw ingestion files at ``path`` (a pattern of files, or of folders of part files) as a
+    stream with the declared ingestion schema, oldest first, in batches of about equal bytes."""
+    return (spark.readStream.schema(schemas.INGESTED).option("maxBytesPerTrigger", bytes_per_batch)
+            .parquet(path))
 
 
 class StagedTripsStream:
@@ -53,16 +51,16 @@ class StagedTripsStream:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         w = self.warehouse
-        new = latest_extractions(batch, self.payments).withColumn(PARTITION, month_start("pickup_datetime"))
+        new = valid_trips(batch)
         # Pickup dates of the batch: bounded by the calendar, not by the number of rows.
         dates = [r[0] for r in new.select(F.to_date("pickup_datetime")).distinct().collect()]
         if not dates:
             return
         months = sorted({d.replace(day=1) for d in dates if d is not None})
         touched = w.in_partitions(PARTITION, months + ([None] if None in dates else []))
-        existing = w.table(self.STAGED).where(touched)
-        merged = keep_latest(existing.unionByName(new), schemas.STAGED_KEY + ["payment_type_name", PARTITION],
-                             "extracted_at")
+        columns = schemas.STAGED_KEY + ["extracted_at"]
+        trips = w.table(self.STAGED).where(touched).select(columns).unionByName(new.select(columns))
+        merged = latest_named(trips, self.payments).withColumn(PARTITION, month_start("pickup_datetime"))
         w.overwrite_partitions(merged, self.STAGED)
         report_dates = [d for d in dates if d is not None]
         if report_dates:

@@ -222,7 +222,7 @@ def test_streamed_staging_survives_replay_and_restart(spark, tmp_path):
     stream = StagedTripsStream(Warehouse(spark, label="t_stream"), payments)
 
     def source():
-        return raw_stream(spark, landing + "/*", "*.parquet")
+        return raw_stream(spark, landing + "/*")
 
     stream.run(source(), checkpoint)
     second.write.parquet(landing + "/run2")
