@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from farebox.llm.text import blocks, replaced, utf8
 
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 4 << 20
 #: Pieces over so many bytes are merged with a heap: a matrix row costs the square of its length.
 LONGEST_ROW = 256
 NO_RANK = np.int32(2**31 - 1)
