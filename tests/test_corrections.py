@@ -62,7 +62,7 @@ def test_pickup_only_and_dropoff_only_rows_match_across_partitions(spark):
         values = dict.fromkeys(fields) | {"VendorID": "1", "tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": dropoff}
         return (*(values[f] for f in fields), name)
 
-    schema = type(schemas.YELLOW_FULL)(schemas.YELLOW_FULL.fields).add("source_file", "string")
+    schema = type(schemas.YELLOW_FULL)(list(schemas.YELLOW_FULL.fields)).add("source_file", "string")
     for times in (((time, None), (None, time)), ((None, time), (time, None))):
         rows = spark.createDataFrame([row(*t, name) for t, name in zip(times, names)], schema)
         warehouse = Warehouse(spark, label="t_times")
