@@ -7,7 +7,9 @@ sets use; here the most frequent shingles come last, so common passages make few
 1. Classes that share such an element meet in its bucket. First each class is compared with one class
    of its size band there, which joins groups of near copies without comparing all their pairs.
 2. Classes of one bucket that are still apart are compared in tiles of alike sizes by hashed bitmaps:
-   differing bits bound the overlap from above. What passes is verified by the exact intersection.
+   differing bits bound the overlap from above. What passes is verified by the exact intersection. At
+   first only the best pair of each class is verified, which joins what is left of large groups with
+   few pairs; then all pairs that are still apart are.
 
 NULL and blank texts have an empty set and link with nothing. With fewer than five words the whole
 sequence is the one shingle. Repeated rows are copies of each other.
@@ -37,6 +39,8 @@ BITMAP = 1024
 TILE = 4_000
 FILTER_BITS = 24
 FLUSH = 2_000_000
+#: Bitmaps that allow so much likeness count as equally good.
+SURE = 0.9
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -239,8 +243,48 @@ def tested(docs: DataFrame, text: str, pairs: DataFrame, form: Callable[[np.ndar
     return met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long").checkpoint()
 
 
-def pairs_by_bitmap(apart: DataFrame) -> DataFrame:
-    """Pairs of one tile that belong to different components and may be alike by size and bitmap."""
+def compared(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare the rows of each tile, sorted by size. Yields rows of different components that may be alike,
+    each row at most once on either side, and how alike they are at most."""
+    tile, n, group, upper = (rows[c].to_numpy() for c in ("tile", "n", "component", "upper"))
+    bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(tile), BITMAP // 64)
+    left, step = np.arange(len(tile)), 0
+    while len(left):  # every row with the one after it, then the second after it, as long as sizes allow
+        step += 1
+        left = left[left + step < len(tile)]
+        right = left + step
+        on = (tile[left] == tile[right]) & (100 * n[left] >= THRESHOLD * n[right])
+        left, right = left[on], right[on]
+        some = (group[left] != group[right]) & ~(upper[left] & upper[right])
+        one, other = left[some], right[some]
+        differing = np.bitwise_count(bitmap[one] ^ bitmap[other]).sum(axis=1).astype(np.int64)
+        most = (n[one] + n[other] - differing) // 2
+        good = 100 * most >= THRESHOLD * (n[one] + n[other] - most)
+        yield one[good], other[good], (most / (n[one] + n[other] - most))[good]
+
+
+def every_pair(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    of = rows["class"].to_numpy()
+    found = [np.zeros((0, 2), np.int64), *(np.stack((of[one], of[other]), axis=1) for one, other, _ in compared(rows))]
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pairs[:, 1], pairs[:, 0], np.ones(len(pairs))
+
+
+def best_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each class with the one most like it. Among those that are surely enough alike, all take the least
+    class, so that they meet in one component."""
+    of = rows["class"].to_numpy()
+    best, partner = np.zeros(len(of)), of.copy()
+    for one, other, likeness in compared(rows):
+        likeness = np.minimum(likeness, SURE)
+        for row, to in ((one, of[other]), (other, of[one])):
+            better = (likeness > best[row]) | ((likeness == best[row]) & (to < partner[row]))
+            best[row[better]], partner[row[better]] = likeness[better], to[better]
+    return of[best > 0], partner[best > 0], best[best > 0]
+
+
+def pairs_by_bitmap(apart: DataFrame, choose: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """(a, b, likeness) that ``choose`` finds in whole tiles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in chain(batches, [None]):
@@ -252,33 +296,15 @@ def pairs_by_bitmap(apart: DataFrame) -> DataFrame:
             ends = np.flatnonzero(tile[1:] != tile[:-1]) + 1
             whole = len(tile) if batch is None else int(ends[-1]) if len(ends) else 0  # the last tile may go on
             held = both.slice(whole)
-            yield compare(both.slice(0, whole))
-
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        tile, of, n, group, upper = (rows[c].to_numpy() for c in ("tile", "class", "n", "component", "upper"))
-        bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(tile), BITMAP // 64)
-        found, left, step = [np.zeros((0, 2), np.int64)], np.arange(len(tile)), 0
-        while len(left):  # every row with the one after it, then the second after it, as long as sizes allow
-            step += 1
-            left = left[left + step < len(tile)]
-            right = left + step
-            on = (tile[left] == tile[right]) & (100 * n[left] >= THRESHOLD * n[right])
-            left, right = left[on], right[on]
-            some = (group[left] != group[right]) & ~(upper[left] & upper[right])
-            one, other = left[some], right[some]
-            differing = np.bitwise_count(bitmap[one] ^ bitmap[other]).sum(axis=1).astype(np.int64)
-            most = (n[one] + n[other] - differing) // 2
-            good = 100 * most >= THRESHOLD * (n[one] + n[other] - most)
-            found.append(np.stack((of[one[good]], of[other[good]]), axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-    return apart.mapInArrow(run, "a long, b long").distinct()
-
-
-def tiles(docs: DataFrame, text: str, shared: DataFrame, labels: DataFrame) -> DataFrame:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in choose(both.slice(0, whole))], names=["a", "b", "likeness"])
+
+    return apart.mapInArrow(run, "a long, b long, likeness double")
+
+
+def tiles(docs: DataFrame, text: str, shared: DataFrame, labels: DataFrame, complete: bool) -> DataFrame:
     """Rows of buckets with several components, by size; buckets with the same classes count once. A
-    bucket of very many classes is dealt into tiles: two neighbouring size bands, two blocks of classes."""
+    bucket of very many classes is dealt into tiles: two neighbouring size bands, two blocks of classes.
+    Unless ``complete``, a block meets only itself; each bucket has other blocks."""
     bucket = Window.partitionBy("bucket")
     rows = (shared.select("bucket", "class", F.col("n").cast("long").alias("n"))
             .join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -288,8 +314,8 @@ def tiles(docs: DataFrame, text: str, shared: DataFrame, labels: DataFrame) -> D
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / THRESHOLD)) + 1e-9)
     large = F.col("cuts") > 1
     rows = (rows.withColumn("cuts", F.ceil(F.col("count") / TILE).cast("int"))
-            .withColumn("own", F.pmod(F.xxhash64("class"), F.col("cuts")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+            .withColumn("own", F.pmod(F.xxhash64("class", "all"), F.col("cuts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)) if complete else F.col("own"))
             .withColumn("upper", F.explode(F.when(large, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
             .withColumn("tile", F.xxhash64("all", "count", F.when(large, band - F.col("upper").cast("int")), F.least("own", "other"), F.greatest("own", "other")))
             .select("tile", "class", "n", "component", "upper")).checkpoint()
@@ -316,8 +342,15 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                .groupBy("class").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
     links = tested(texts, text, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), elements, sets_alike)
     labels = components(links)
-    likely = tested(texts, text, pairs_by_bitmap(tiles(texts, text, shared, labels)), wide_bitmap, bitmaps_allow)
-    more = tested(texts, text, likely, elements, sets_alike)
+    best = (pairs_by_bitmap(tiles(texts, text, shared, labels, complete=False), best_pairs)
+            .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    more = tested(texts, text, best, elements, sets_alike)
+    if more.take(1):
+        links = links.union(more)
+        labels = components(links)
+    rest = pairs_by_bitmap(tiles(texts, text, shared, labels, complete=True), every_pair).select("a", "b").distinct()
+    more = tested(texts, text, tested(texts, text, rest, wide_bitmap, bitmaps_allow), elements, sets_alike)
     if more.take(1):
         labels = components(links.union(more))
 
