@@ -65,8 +65,8 @@ def class_of(shingles: np.ndarray) -> int:
 
 
 def read_sets(docs: DataFrame, text: str) -> DataFrame:
-    """One pass that returns two kinds of rows: each text's key, set size and class; and shingles that
-    several classes of a task share, with their number there."""
+    """One pass that returns two kinds of rows: each text's key, set size and class, with the set itself
+    where the class is new; and shingles that several classes of a task share, with their number there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held, seen = [], 0, set()
 
@@ -74,26 +74,36 @@ def read_sets(docs: DataFrame, text: str) -> DataFrame:
             found, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
             some = found[count >= 4].view(np.int64)
             none = pa.nulls(len(some), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, none, pa.array(some), pa.array(count[count >= 4])], names=names)
+            return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(some), pa.binary()), pa.array(some), pa.array(count[count >= 4])], names=names)
 
         for block in blocks(batches, text):
-            sizes, classes = [], []
+            sizes, classes, data = [], [], []
             for shingles in shingle_sets(block.column(text)):
                 sizes.append(len(shingles))
                 classes.append(class_of(shingles))
-                if classes[-1] not in seen:
+                new = len(shingles) > 0 and classes[-1] not in seen
+                data.append(shingles.tobytes() if new else None)
+                if new:
                     seen.add(classes[-1])
                     waiting.append(shingles)
                     held += len(shingles)
             none = pa.nulls(len(sizes), pa.int64())
-            yield pa.RecordBatch.from_arrays([block.column("_key"), pa.array(sizes), pa.array(classes), none, none], names=names)
+            yield pa.RecordBatch.from_arrays([
+                block.column("_key"), pa.array(sizes), pa.array(classes), pa.array(data, pa.binary()), none, none], names=names)
             if held >= 2 * FLUSH:
                 yield often()
                 waiting, held, seen = [], 0, set()
         yield often()
 
-    names = ["key", "n", "class", "shingle", "times"]
-    return docs.mapInArrow(run, "key long, n long, class long, shingle long, times long")
+    names = ["key", "n", "class", "data", "shingle", "times"]
+    return docs.mapInArrow(run, "key long, n long, class long, data binary, shingle long, times long")
+
+
+def sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Blocks of stored classes with their sets."""
+    for block in blocks(batches, "data"):
+        yield [(of, np.frombuffer(data, np.uint64)) for of, data in
+               zip(block.column("class").to_pylist(), block.column("data").to_pylist(), strict=True)]
 
 
 def first_elements(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -107,10 +117,10 @@ def first_elements(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray
     return shingles[:count]
 
 
-def shared_buckets(docs: DataFrame, text: str, frequent: np.ndarray, order: np.ndarray) -> DataFrame:
+def shared_buckets(sets: DataFrame, frequent: np.ndarray, order: np.ndarray) -> DataFrame:
     """(bucket, class, n, centre) where a first element belongs to several classes; ``centre`` is the
     least class of the same size band in the bucket."""
-    spark = docs.sparkSession
+    spark = sets.sparkSession
     bits = max(3, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     shared = spark.sparkContext.broadcast((frequent, order))
 
@@ -131,9 +141,9 @@ def shared_buckets(docs: DataFrame, text: str, frequent: np.ndarray, order: np.n
                 pa.array([int(p) for p, _ in parts], pa.int32()),
                 *(pa.array([x[some].tobytes() for _, some in parts], pa.binary()) for x in (short, classes, sizes))], names=names)
 
-        for block in blocks(batches, text):
-            for shingles in shingle_sets(block.column(text)):
-                if len(shingles) and (of := class_of(shingles)) not in seen:
+        for block in sets_in(batches):
+            for of, shingles in block:
+                if of not in seen:
                     seen.add(of)
                     waiting.append((first_elements(shingles, *shared.value), of, len(shingles)))
                     held += len(waiting[-1][0])
@@ -157,33 +167,32 @@ def shared_buckets(docs: DataFrame, text: str, frequent: np.ndarray, order: np.n
         return pd.DataFrame({"bucket": bucket, "class": of, "n": n, "centre": centre})[several]
 
     names = ["part", "keys", "classes", "sizes"]
-    return docs.mapInArrow(run, "part int, keys binary, classes binary, sizes binary").groupBy("part").applyInPandas(
+    return sets.mapInArrow(run, "part int, keys binary, classes binary, sizes binary").groupBy("part").applyInPandas(
         meet, "bucket long, class long, n int, centre long")
 
 
-def read_again(docs: DataFrame, text: str, classes: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def sets_of(sets: DataFrame, classes: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """(class, data) of the given classes, where ``form`` turns a set into what is needed of it. Which
-    texts to return is told by a bit table of fixed size; it may let others through, never hold one back."""
+    sets to return is told by a bit table of fixed size; it may let others through, never hold one back."""
     slot = F.shiftrightunsigned("class", 64 - FILTER_BITS) + 1
     wanted = np.zeros(1 << FILTER_BITS, bool)
     found = classes.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     for row in found.collect():  # 4 KB each, 2 MB in all
         bits = np.unpackbits(np.frombuffer(bytes(row.bits), np.uint8), bitorder="little")
         wanted[(row["at"] - 1) * len(bits):row["at"] * len(bits)] = bits
-    table = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    table = sets.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes, seen = np.unpackbits(table.value), set()
-        for block in blocks(batches, text):
+        for block in sets_in(batches):
             rows = []
-            for shingles in shingle_sets(block.column(text)):
-                of = class_of(shingles)
-                if len(shingles) and of not in seen and passes[(of % (1 << 64)) >> (64 - FILTER_BITS)]:
+            for of, shingles in block:
+                if of not in seen and passes[(of % (1 << 64)) >> (64 - FILTER_BITS)]:
                     seen.add(of)
                     rows.append((of, form(shingles).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["class", "data"])
 
-    return docs.mapInArrow(run, "class long, data binary").dropDuplicates(["class"])  # copies in several tasks
+    return sets.mapInArrow(run, "class long, data binary").dropDuplicates(["class"])  # copies in several tasks
 
 
 def bitmap_of(shingles: np.ndarray) -> np.ndarray:
@@ -219,14 +228,14 @@ def bitmaps_allow(one: np.ndarray, other: np.ndarray) -> bool:
     return alike(n, m, (n + m - int(np.bitwise_count(one ^ other).sum())) // 2)
 
 
-def tested(docs: DataFrame, text: str, pairs: DataFrame, form: Callable[[np.ndarray], np.ndarray],
+def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.ndarray],
            passes: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
     """The pairs (a, b) that pass a test of what ``form`` makes of their sets. A class b that meets very
     many others is met in parts."""
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)).cast("int")).checkpoint()
     needed = pairs.select("b", "part", "a", F.col("a").alias("class")).union(
         pairs.select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b").alias("class")).distinct())
-    met = needed.join(read_again(docs, text, needed, form), "class").select("b", "part", "a", "data")
+    met = needed.join(sets_of(sets, needed, form), "class").select("b", "part", "a", "data")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.uint64)
@@ -301,7 +310,7 @@ def pairs_by_bitmap(apart: DataFrame, choose: Callable[[pa.Table], tuple[np.ndar
     return apart.mapInArrow(run, "a long, b long, likeness double")
 
 
-def tiles(docs: DataFrame, text: str, shared: DataFrame, labels: DataFrame, complete: bool) -> DataFrame:
+def tiles(sets: DataFrame, shared: DataFrame, labels: DataFrame, complete: bool) -> DataFrame:
     """Rows of buckets with several components, by size; buckets with the same classes count once. A
     bucket of very many classes is dealt into tiles: two neighbouring size bands, two blocks of classes.
     Unless ``complete``, a block meets only itself; each bucket has other blocks."""
@@ -319,7 +328,7 @@ def tiles(docs: DataFrame, text: str, shared: DataFrame, labels: DataFrame, comp
             .withColumn("upper", F.explode(F.when(large, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
             .withColumn("tile", F.xxhash64("all", "count", F.when(large, band - F.col("upper").cast("int")), F.least("own", "other"), F.greatest("own", "other")))
             .select("tile", "class", "n", "component", "upper")).checkpoint()
-    return (rows.join(read_again(docs, text, rows, bitmap_of).withColumnRenamed("data", "bitmap"), "class")
+    return (rows.join(sets_of(sets, rows, bitmap_of).withColumnRenamed("data", "bitmap"), "class")
             .repartition("tile").sortWithinPartitions("tile", "n", "class"))
 
 
@@ -333,24 +342,24 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     frequent = np.array([r.shingle for r in often], np.int64).view(np.uint64)
     sort = np.argsort(frequent)
     order = np.arange(len(frequent))[::-1][sort]  # the most frequent last
-    texts = docs.select(text)
-    shared = stored(shared_buckets(texts, text, frequent[sort], order), "shingle-buckets")
+    sets = read.where("data is not null").select("class", "data")
+    shared = stored(shared_buckets(sets, frequent[sort], order), "shingle-buckets")
 
     # a first guess for each class: the centre that it meets most often, if in many of its buckets; all
     # other pairs are left to the tiles
     nearest = (shared.where("class != centre").groupBy("class", "centre", "n").count().where("10 * count >= n / 4")
                .groupBy("class").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
-    links = tested(texts, text, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), elements, sets_alike)
+    links = tested(sets, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), elements, sets_alike)
     labels = components(links)
-    best = (pairs_by_bitmap(tiles(texts, text, shared, labels, complete=False), best_pairs)
+    best = (pairs_by_bitmap(tiles(sets, shared, labels, complete=False), best_pairs)
             .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = tested(texts, text, best, elements, sets_alike)
+    more = tested(sets, best, elements, sets_alike)
     if more.take(1):
         links = links.union(more)
         labels = components(links)
-    rest = pairs_by_bitmap(tiles(texts, text, shared, labels, complete=True), every_pair).select("a", "b").distinct()
-    more = tested(texts, text, tested(texts, text, rest, wide_bitmap, bitmaps_allow), elements, sets_alike)
+    rest = pairs_by_bitmap(tiles(sets, shared, labels, complete=True), every_pair).select("a", "b").distinct()
+    more = tested(sets, tested(sets, rest, wide_bitmap, bitmaps_allow), elements, sets_alike)
     if more.take(1):
         labels = components(links.union(more))
 
