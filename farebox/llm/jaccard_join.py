@@ -38,7 +38,7 @@ FREQUENT = 1 << 18
 BITMAP = 1024
 TILE = 4_000
 FILTER_BITS = 24
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 #: Bitmaps that allow so much likeness count as equally good.
 SURE = 0.9
 
@@ -76,7 +76,7 @@ def read_sets(docs: DataFrame, text: str) -> DataFrame:
             none = pa.nulls(len(some), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(some), pa.binary()), pa.array(some), pa.array(count[count >= 4])], names=names)
 
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, 1 << 20):
             sizes, classes, data = [], [], []
             for shingles in shingle_sets(block.column(text)):
                 sizes.append(len(shingles))
@@ -239,7 +239,7 @@ def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in blocks(batches, "data"):
             found = []
             for a, b, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "data")), strict=True):
                 values = np.frombuffer(data, np.uint64)
@@ -252,6 +252,11 @@ def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.nd
     return met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long").checkpoint()
 
 
+def verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that are alike. Wide bitmaps, a 64th of the sets, tell first which sets need not be moved."""
+    return tested(sets, tested(sets, pairs, wide_bitmap, bitmaps_allow), elements, sets_alike)
+
+
 def compared(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Compare the rows of each tile, sorted by size. Yields rows of different components that may be alike,
     each row at most once on either side, and how alike they are at most."""
@@ -354,12 +359,12 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     best = (pairs_by_bitmap(tiles(sets, shared, labels, complete=False), best_pairs)
             .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = tested(sets, best, elements, sets_alike)
+    more = verified(sets, best)
     if more.take(1):
         links = links.union(more)
         labels = components(links)
     rest = pairs_by_bitmap(tiles(sets, shared, labels, complete=True), every_pair).select("a", "b").distinct()
-    more = tested(sets, tested(sets, rest, wide_bitmap, bitmaps_allow), elements, sets_alike)
+    more = verified(sets, rest)
     if more.take(1):
         labels = components(links.union(more))
 

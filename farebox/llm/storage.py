@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.session import work_dir
 
 
+#: A task holds a whole row group while it writes; texts and arrays make rows long.
+ROW_GROUP_BYTES = 32 << 20
+
+
 def stored(table: DataFrame, label: str) -> DataFrame:
     """Write a table to a new folder below the session's shared folder and read it back."""
     path = work_dir(table.sparkSession, label)
-    table.write.parquet(path)
+    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
