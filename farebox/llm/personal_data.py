@@ -4,9 +4,9 @@ patterns miss.
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers; these spans always
 stay. Around other long numbers and mixed codes, the field scores whole candidate spans (their
 digits, letters, blanks, length and surroundings) and chooses boundaries and kinds together, with
-entities of at most ``MAX_TOKENS`` tokens and ``MAX_CHARS`` characters. It adds the kinds "account"
-(long numbers that are no valid card) and "secret" (keys and tokens). It is trained when a job
-starts, on made-up sentences, within a few seconds.
+entities of at most ``MAX_TOKENS`` tokens; a long unbroken key is one token. It adds cards that stand
+in lists of numbers, and the kinds "account" (long numbers that are no valid card) and "secret" (keys
+and tokens). It is trained when a job starts, on made-up sentences, within a few seconds.
 
 NULL and empty texts hold no spans. Repeated rows are read alone.
 """
@@ -15,9 +15,7 @@ from __future__ import annotations
 
 import random
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,7 +24,9 @@ from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone", "account", "secret"]
 BASE_KINDS = KINDS[:4]
-MAX_TOKENS, MAX_CHARS = 12, 128
+MAX_TOKENS = 12
+#: Features are held for so many tokens at a time.
+BLOCK_TOKENS = 2048
 
 # The runs are possessive and begin where a run begins, so a text is read in linear time.
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -36,8 +36,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 #: What the field looks at: numbers of 9 digits or more, and codes of 16 characters or more.
-TRIGGER = re.compile(r"(?<![0-9A-Za-z_-])(?:[0-9](?:[\x20-]?[0-9]){8,}+|[A-Za-z0-9_-]{16,}+)")
+TRIGGER = re.compile(r"(?<![0-9A-Za-z_-])(?:[0-9](?:[\x20-]?[0-9]){8,}+[A-Za-z0-9_-]*+|[A-Za-z0-9_-]{16,}+)")
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
+CODE = re.compile(r"[A-Za-z0-9_-]{16,}+")
+MIXED = re.compile(r"[A-Za-z][0-9]++[A-Za-z]")
 
 Span = tuple[int, int, str]
 
@@ -84,18 +86,30 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def tokens_of(text: str) -> list[re.Match]:
+    """Words, numbers and marks. An unbroken key of any length is one token: digits stand between its
+    letters, and its marks are few; joined words and lists of numbers are not like that."""
+    tokens, at = [], 0
+    for code in CODE.finditer(text):
+        if 12 * (code[0].count("-") + code[0].count("_")) < len(code[0]) and MIXED.search(code[0]):
+            tokens += TOKEN.finditer(text, at, code.start())
+            tokens.append(code)
+            at = code.end()
+    return tokens + list(TOKEN.finditer(text, at))
+
+
 class SpanField:
     """A semi-Markov conditional random field: weights for the features of a whole span by kind, and
     for the step from one kind to the next. Kind 0 is plain text, in spans of one token."""
 
-    labels = ["text", "email", "ip", "phone", "account", "secret"]
+    labels = ["text", *KINDS]
 
     def __init__(self, seed: int = 7, sentences: int = 200, passes: int = 8, rate: float = 0.3):
-        self.spans = np.zeros((len(self.labels), 19))
+        self.spans = np.zeros((len(self.labels), 22))
         self.steps = np.zeros((len(self.labels), len(self.labels)))
         rng = random.Random(seed)
         examples = [made_up_sentence(rng) for _ in range(sentences)]
-        examples = [(*self.lattice(text), spans) for text, spans in examples]
+        examples = [(tokens := tokens_of(text), self.lattice(tokens), spans) for text, spans in examples]
         squares = [np.full_like(w, 1e-6) for w in (self.spans, self.steps)]
         for _ in range(passes):
             for tokens, features, spans in examples:
@@ -104,23 +118,24 @@ class SpanField:
                     square += slope ** 2
                     weights += rate * slope / np.sqrt(square)
 
-    def lattice(self, text: str) -> tuple[list[re.Match], np.ndarray]:
-        """The tokens, and features[i, k] of the span of k + 1 tokens that begins at token i."""
-        tokens = list(TOKEN.finditer(text))
+    def lattice(self, tokens: list[re.Match]) -> np.ndarray:
+        """features[i, k] of the span of k + 1 tokens that begins at token i."""
         n = len(tokens)
         words = [t[0] for t in tokens]
-        start = np.array([t.start() for t in tokens] + [len(text)])
-        end = np.array([t.end() for t in tokens])
-        digits = [sum(map(str.isdigit, w)) for w in words]
+        start = np.array([t.start() for t in tokens] + [0])
+        end = np.array([t.end() for t in tokens], np.int64)
+        numbers = [NOT_DIGIT.sub("", w) for w in words]
+        digits = list(map(len, numbers))
         per_token = np.array([
-            digits, [len(w) - d if w.isalnum() else 0 for w, d in zip(words, digits, strict=True)],
+            digits, [len(w) - d if len(w) > 1 or w.isalnum() else 0 for w, d in zip(words, digits, strict=True)],
             [w == "@" for w in words], [w == "." for w in words], [w in "()+" for w in words],
             [bool(re.search("[g-zG-Z]", w)) for w in words], [w in "\"'=:;,|" for w in words],
-        ], np.int64).reshape(7, n)
-        sums = np.concatenate((np.zeros((7, 1), np.int64), per_token.cumsum(axis=1)), axis=1)
+            [0 < d < 4 for d in digits],
+        ], np.int64).reshape(8, n)
+        sums = np.concatenate((np.zeros((8, 1), np.int64), per_token.cumsum(axis=1)), axis=1)
         first = np.arange(n)[:, None]
         last = np.minimum(first + np.arange(MAX_TOKENS), n - 1)
-        digit, letter, at, dot, mark, beyond_hex, stop = sums[:, last + 1] - sums[:, first]
+        digit, letter, at, dot, mark, beyond_hex, stop, short = sums[:, last + 1] - sums[:, first]
         length = end[last] - start[first]
         blanks = length - (np.cumsum(end - start[:-1])[last] - (np.cumsum(end - start[:-1]) - (end - start[:-1]))[first])
         before = np.array([""] + words[:-1], object)
@@ -129,14 +144,15 @@ class SpanField:
         after = np.array(words[1:] + [""], object)
         free_after = (np.append(start[1:n] > end[:-1], True) | ~np.array([w.isalnum() or w in ("@", "-", "_") for w in after], bool))[last]
         one = np.ones_like(length, bool)
+        card = (letter == 0) & (digit >= 12) & (digit <= 19) & (checksums("".join(numbers), sums[0][first], sums[0][last + 1]) % 10 == 0)
         features = np.stack([
             one, digit == 0, (digit > 0) & (digit < 7), (digit >= 7) & (digit < 12), (digit >= 12) & (digit < 20), digit >= 20,
             letter == 0, (letter > 0) & (digit > 0), (length >= 16) & (blanks == 0), blanks > 0, at == 1,
             (dot == 3) & (letter == 0), (mark > 0) & (letter == 0), beyond_hex == 0, quoted & one, joined_before & one, free_after & one,
-            stop > 0, (first == last),
+            stop > 0, (first == last), card, short > 1, digit == 16,
         ], axis=-1).astype(float)
         features[first[:, 0][:, None] + np.arange(MAX_TOKENS) >= n] = np.nan
-        return tokens, features
+        return features
 
     def path(self, tokens: list[re.Match], spans: list[Span]) -> list[tuple[int, int, int]]:
         """The given spans as (first token, tokens - 1, label), plain tokens between them."""
@@ -185,19 +201,26 @@ class SpanField:
 
     def find(self, text: str) -> list[Span]:
         """The best segmentation's entities."""
-        tokens, features = self.lattice(text)
-        n, scores = len(tokens), self.scores(features)
-        best, enter, came = np.full((n + 1, len(self.labels)), -np.inf), np.full((n + 1, len(self.labels)), -np.inf), {}
-        enter[0], source = self.steps[0], np.zeros((n + 1, len(self.labels)), int)
+        tokens = tokens_of(text)
+        n, k = len(tokens), len(self.labels)
+        enter, came, source = np.full((n + 1, k), -np.inf), np.zeros((n + 1, k), np.int8), np.zeros((n + 1, k), np.int8)
+        enter[0], best = self.steps[0], np.zeros(k)
+        scores, begin = np.zeros((0, MAX_TOKENS, k)), 0  # scores of the spans from token begin on
         for i in range(1, n + 1):
+            if i > begin + len(scores):
+                # a block sees the token before it, and all that its last spans reach and touch
+                before = min(i - 1, 1)
+                block = self.lattice(tokens[i - 1 - before:i + BLOCK_TOKENS + MAX_TOKENS])
+                scores = np.concatenate((scores[-MAX_TOKENS:], self.scores(block[before:before + BLOCK_TOKENS])))
+                begin = max(i - 1 - MAX_TOKENS, 0)
             sizes = np.arange(min(i, MAX_TOKENS))
-            ways = enter[i - 1 - sizes] + scores[i - 1 - sizes, sizes]
+            ways = enter[i - 1 - sizes] + scores[i - 1 - sizes - begin, sizes]
             came[i] = ways.argmax(axis=0)
-            best[i] = ways.max(axis=0)
-            steps = best[i][:, None] + self.steps
+            best = ways.max(axis=0)
+            steps = best[:, None] + self.steps
             source[i], enter[i] = steps.argmax(axis=0), steps.max(axis=0)
         found, i = [], n
-        label = int(best[n].argmax()) if n else 0
+        label = int(best.argmax()) if n else 0
         while i > 0:
             first = i - 1 - int(came[i][label])
             if label:
@@ -206,30 +229,50 @@ class SpanField:
         return found[::-1]
 
 
+def checksums(digits: str, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Luhn sums of the digits from first to last, end exclusive."""
+    values = np.frombuffer(digits.encode(), np.uint8).astype(np.int64) - 48
+    both = np.array([values, 2 * values - 9 * (values > 4)])
+    odd = np.arange(len(values)) % 2
+    sums = np.zeros((2, len(values) + 1), np.int64)  # with the odd places doubled, and with the even ones
+    sums[:, 1:] = np.cumsum([both[odd, np.arange(len(values))], both[1 - odd, np.arange(len(values))]], axis=1)
+    return sums[(last + 1) % 2, last] - sums[(last + 1) % 2, first]
+
+
 def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
     """A made-up sentence of random words with made-up personal data in it."""
     word = lambda: "".join(rng.choices("etaoinsrhldcumfpgwyb", k=rng.randint(1, 11)))
     digits = lambda n: "".join(rng.choices("0123456789", k=n))
 
-    def account() -> str:
-        number = digits(rng.randint(12, 19))
-        if passes_luhn(number):
-            number = number[:-1] + str((int(number[-1]) + 1) % 10)
-        return " ".join(re.findall(".{1,4}", number)) if rng.random() < 0.2 else number
+    def long_number(valid: bool, size: int, mark: str) -> str:
+        number = digits(size - 1)
+        number += rng.choice([d for d in "0123456789" if passes_luhn(number + d) == valid])
+        return mark.join(re.findall(".{1,4}", number))
 
     makers = {
         "email": lambda: f"{word()}.{digits(2)}@{word()}.{rng.choice(['com', 'org', 'net'])}",
         "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         "phone": lambda: f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}",
-        "account": account,
+        "card": lambda: long_number(True, 16, ""),
+        "account": lambda: long_number(False, rng.randint(12, 19), rng.choice(["", "", "", "", " "])),
         "secret": lambda: "".join(rng.choices(rng.choice(["0123456789abcdef", "0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJK"]), k=rng.randint(20, 44))),
     }
     plain = [word, word, word, word, lambda: word().upper() + "!!", lambda: digits(rng.randint(1, 8)), lambda: f"{digits(1)}.{digits(1)}.",
              lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}", lambda: word() + word() + word() + word(),
-             lambda: f"{word()}-{word()}-{word()}", lambda: rng.choice(",|=:")]
+             lambda: f"{word()}-{word()}-{word()}", lambda: rng.choice(",|=:"),
+             lambda: " ".join(digits(rng.randint(1, 3)) for _ in range(rng.randint(3, 12))),
+             lambda: " ".join(f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}" for _ in range(rng.randint(2, 3)))]
     text, spans = "", []
     for _ in range(rng.randint(3, 9)):
-        if rng.random() < 0.25:
+        if rng.random() < 0.08:
+            mark, between = rng.choice([("", " "), ("", "-"), (" ", " "), ("-", " "), ("-", "-")])
+            for _ in range(rng.randint(2, 6)):
+                valid = mark != "" or rng.random() < 0.5
+                value = long_number(valid, 16, mark)
+                spans.append((len(text), len(text) + len(value), "card" if valid else "account"))
+                text += value + between
+            text = text[:-1] + " "
+        elif rng.random() < 0.25:
             kind = rng.choice(list(makers))
             value = makers[kind]()
             if kind == "secret" and value.isalpha():
@@ -242,19 +285,12 @@ def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
     return text, spans
 
 
-def all_spans(field: SpanField, text: str, before: int = 40, after: int = 24) -> tuple[list[Span], list[Span]]:
-    """The spans of the patterns, and these with those that the field adds."""
-    base = pattern_spans(text)
-    added: list[Span] = []
-    begins, reach = [span[0] for span in base], list(accumulate((span[1] for span in base), max))
-
-    def known(first: int, last: int) -> bool:
-        earlier = bisect_left(begins, last)
-        return earlier > 0 and reach[earlier - 1] > first
-
+def added_spans(field: SpanField, text: str, before: int = 40, after: int = 24) -> Iterator[Span]:
+    """What the field finds in a text without pattern spans."""
+    done = 0
     for match in TRIGGER.finditer(text):
         begin, end = match.span()
-        if end - begin > MAX_CHARS or known(begin, end) or not any(map(str.isdigit, match[0])):
+        if not any(map(str.isdigit, match[0])):
             continue
         left, right = max(0, begin - before), min(len(text), end + after)
         while begin > left > 0 and not text[left - 1].isspace():
@@ -263,9 +299,23 @@ def all_spans(field: SpanField, text: str, before: int = 40, after: int = 24) ->
             right -= 1
         for first, last, kind in field.find(text[left:right]):
             first, last = first + left, last + left
-            if kind in KINDS[4:] and first < end and last > begin and not known(first, last):
-                if not added or added[-1][1] <= first:
-                    added.append((first, last, kind))
+            if kind in KINDS[2:3] + KINDS[4:] and first < end and last > begin and first >= done:
+                if kind != "secret":
+                    digits = NOT_DIGIT.sub("", text[first:last])
+                    kind = "card" if 12 <= len(digits) <= 19 and passes_luhn(digits) else "account"
+                yield first, last, kind
+                done = last
+
+
+def all_spans(field: SpanField, text: str) -> tuple[list[Span], list[Span]]:
+    """The spans of the patterns, and these with those that the field adds between them."""
+    base = pattern_spans(text)
+    added: list[Span] = []
+    at = 0
+    for begin, end, _ in [*base, (len(text), len(text), "")]:
+        if begin > at:
+            added += ((first + at, last + at, kind) for first, last, kind in added_spans(field, text[at:begin]))
+        at = max(at, end)
     return base, in_order(base + added)
 
 

@@ -50,6 +50,26 @@ def test_field_finds_made_up_entities(field):
     assert hits >= 0.85 * total and extra <= 0.15 * total
 
 
+def test_long_lists_and_long_keys_are_read_whole(field):
+    # made-up card numbers and a made-up token
+    rng = random.Random(3)
+
+    def card():
+        number = "".join(rng.choices("0123456789", k=15))
+        return next(number + d for d in "0123456789" if pd_.passes_luhn(number + d))
+
+    for between in " -":
+        for mark in ("", "-"):
+            numbers = [mark.join(re.findall("....", card())) for _ in range(1500)]
+            text = f"cards {between.join(numbers)} end"
+            size = len(numbers[0])
+            assert pd_.all_spans(field, text)[1] == [(i, i + size, "card") for i in range(6, len(text) - 4, size + 1)]
+    key = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-", k=400)) + "x"
+    assert (4, 4 + len(key), "secret") in pd_.all_spans(field, f"see {key}.aB3dE5gH7jK9mN1pQ3")[1]
+    slug = "how-to-bake-a-cake-in-2024-with-seven-simple-steps-" * 4
+    assert not pd_.all_spans(field, f"see {slug}end")[1]
+
+
 def test_base_spans_stay_and_odd_rows_pass(spark, field):
     # made-up personal data
     key = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"
