@@ -4,8 +4,9 @@ patterns miss.
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers; these spans always
 stay. Around other long numbers and mixed codes, the field scores whole candidate spans (their
 digits, letters, blanks, length and surroundings) and chooses boundaries and kinds together, with
-entities of at most ``MAX_TOKENS`` tokens; a long unbroken key is one token. It adds cards that stand
-in lists of numbers, and the kinds "account" (long numbers that are no valid card) and "secret" (keys
+entities of at most ``MAX_TOKENS`` tokens; a long unbroken key is one token. It adds what the
+patterns miss of their own kinds, such as phone numbers without a country code and cards in lists of
+numbers, and the kinds "account" (long numbers that are no valid card) and "secret" (keys
 and tokens). It is trained when a job starts, on made-up sentences, within a few seconds.
 
 NULL and empty texts hold no spans. Repeated rows are read alone.
@@ -35,8 +36,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
-#: What the field looks at: numbers of 9 digits or more, and codes of 16 characters or more.
-TRIGGER = re.compile(r"(?<![0-9A-Za-z_-])(?:[0-9](?:[\x20-]?[0-9]){8,}+[A-Za-z0-9_-]*+|[A-Za-z0-9_-]{16,}+)")
+#: What the field looks at: numbers of 9 digits or more, also with brackets and dots, and codes of 16 characters or more.
+TRIGGER = re.compile(r"(?<![0-9A-Za-z_-])(?:\(?[0-9](?:[\x20().-]{0,3}[0-9]){8,}+[A-Za-z0-9_-]*+|[A-Za-z0-9_-]{16,}+)")
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 CODE = re.compile(r"[A-Za-z0-9_-]{16,}+")
 MIXED = re.compile(r"[A-Za-z][0-9]++[A-Za-z]")
@@ -104,8 +105,8 @@ class SpanField:
 
     labels = ["text", *KINDS]
 
-    def __init__(self, seed: int = 7, sentences: int = 200, passes: int = 8, rate: float = 0.3):
-        self.spans = np.zeros((len(self.labels), 22))
+    def __init__(self, seed: int = 7, sentences: int = 300, passes: int = 8, rate: float = 0.3):
+        self.spans = np.zeros((len(self.labels), 26))
         self.steps = np.zeros((len(self.labels), len(self.labels)))
         rng = random.Random(seed)
         examples = [made_up_sentence(rng) for _ in range(sentences)]
@@ -130,12 +131,12 @@ class SpanField:
             digits, [len(w) - d if len(w) > 1 or w.isalnum() else 0 for w, d in zip(words, digits, strict=True)],
             [w == "@" for w in words], [w == "." for w in words], [w in "()+" for w in words],
             [bool(re.search("[g-zG-Z]", w)) for w in words], [w in "\"'=:;,|" for w in words],
-            [0 < d < 4 for d in digits],
-        ], np.int64).reshape(8, n)
-        sums = np.concatenate((np.zeros((8, 1), np.int64), per_token.cumsum(axis=1)), axis=1)
+            [0 < d < 4 for d in digits], [d > 3 or d == 3 and number > "255" for d, number in zip(digits, numbers, strict=True)],
+        ], np.int64).reshape(9, n)
+        sums = np.concatenate((np.zeros((9, 1), np.int64), per_token.cumsum(axis=1)), axis=1)
         first = np.arange(n)[:, None]
         last = np.minimum(first + np.arange(MAX_TOKENS), n - 1)
-        digit, letter, at, dot, mark, beyond_hex, stop, short = sums[:, last + 1] - sums[:, first]
+        digit, letter, at, dot, mark, beyond_hex, stop, short, over = sums[:, last + 1] - sums[:, first]
         length = end[last] - start[first]
         blanks = length - (np.cumsum(end - start[:-1])[last] - (np.cumsum(end - start[:-1]) - (end - start[:-1]))[first])
         before = np.array([""] + words[:-1], object)
@@ -145,11 +146,18 @@ class SpanField:
         free_after = (np.append(start[1:n] > end[:-1], True) | ~np.array([w.isalnum() or w in ("@", "-", "_") for w in after], bool))[last]
         one = np.ones_like(length, bool)
         card = (letter == 0) & (digit >= 12) & (digit <= 19) & (checksums("".join(numbers), sums[0][first], sums[0][last + 1]) % 10 == 0)
+        whole = np.array([w.isalnum() or len(w) > 1 for w in words], bool)[last]
+        size = np.array([*digits, 0])
+        area = np.where(np.array([w == "(" for w in words], bool), size[1:], size[:-1])[first]
+        zero = np.array([len(w) > 1 and w[0] == "0" or w == "(" for w in words], bool)[first]
+        country = np.array([False, False, *(w == "+" for w in words)], bool)[first]  # +1 stands before
+        ten = (letter == 0) & (digit == 10) & (area == 3) & (size[last] == 4) & ~country
+        national = (letter == 0) & (digit >= 9) & (digit <= 11) & (size[last] >= 4) & zero & (last > first)
         features = np.stack([
             one, digit == 0, (digit > 0) & (digit < 7), (digit >= 7) & (digit < 12), (digit >= 12) & (digit < 20), digit >= 20,
             letter == 0, (letter > 0) & (digit > 0), (length >= 16) & (blanks == 0), blanks > 0, at == 1,
-            (dot == 3) & (letter == 0), (mark > 0) & (letter == 0), beyond_hex == 0, quoted & one, joined_before & one, free_after & one,
-            stop > 0, (first == last), card, short > 1, digit == 16,
+            (dot == 3) & (letter == 0) & (over == 0), (mark > 0) & (letter == 0), beyond_hex == 0, quoted & one, joined_before & one, free_after & one,
+            stop > 0, (first == last), card, (short > 1) & ~ten, digit == 16, whole, zero & one, ten, national,
         ], axis=-1).astype(float)
         features[first[:, 0][:, None] + np.arange(MAX_TOKENS) >= n] = np.nan
         return features
@@ -208,8 +216,8 @@ class SpanField:
         scores, begin = np.zeros((0, MAX_TOKENS, k)), 0  # scores of the spans from token begin on
         for i in range(1, n + 1):
             if i > begin + len(scores):
-                # a block sees the token before it, and all that its last spans reach and touch
-                before = min(i - 1, 1)
+                # a block sees the two tokens before it, and all that its last spans reach and touch
+                before = min(i - 1, 2)
                 block = self.lattice(tokens[i - 1 - before:i + BLOCK_TOKENS + MAX_TOKENS])
                 scores = np.concatenate((scores[-MAX_TOKENS:], self.scores(block[before:before + BLOCK_TOKENS])))
                 begin = max(i - 1 - MAX_TOKENS, 0)
@@ -252,7 +260,9 @@ def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
     makers = {
         "email": lambda: f"{word()}.{digits(2)}@{word()}.{rng.choice(['com', 'org', 'net'])}",
         "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
-        "phone": lambda: f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}",
+        "phone": lambda: rng.choice([
+            f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}",
+            rng.choice("-. ").join((digits(3), digits(3), digits(4))), f"(0{digits(2)}) {digits(4)} {digits(4)}", f"0{digits(3)} {digits(6)}"]),
         "card": lambda: long_number(True, 16, ""),
         "account": lambda: long_number(False, rng.randint(12, 19), rng.choice(["", "", "", "", " "])),
         "secret": lambda: "".join(rng.choices(rng.choice(["0123456789abcdef", "0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJK"]), k=rng.randint(20, 44))),
@@ -260,6 +270,10 @@ def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
     plain = [word, word, word, word, lambda: word().upper() + "!!", lambda: digits(rng.randint(1, 8)), lambda: f"{digits(1)}.{digits(1)}.",
              lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}", lambda: word() + word() + word() + word(),
              lambda: f"{word()}-{word()}-{word()}", lambda: rng.choice(",|=:"),
+             lambda: rng.choice("123456789") + digits(rng.randint(8, 10)),
+             lambda: " ".join(f"{rng.randint(1, 999)}.{digits(2)}" for _ in range(rng.randint(2, 5))),
+             lambda: ".".join((str(rng.randint(1, 999)), *(digits(3) for _ in range(rng.randint(2, 3))))),
+             lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)} {rng.randint(10, 23)}:{rng.randint(10, 59)}",
              lambda: " ".join(digits(rng.randint(1, 3)) for _ in range(rng.randint(3, 12))),
              lambda: " ".join(f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}" for _ in range(rng.randint(2, 3)))]
     text, spans = "", []
@@ -272,8 +286,8 @@ def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
                 spans.append((len(text), len(text) + len(value), "card" if valid else "account"))
                 text += value + between
             text = text[:-1] + " "
-        elif rng.random() < 0.25:
-            kind = rng.choice(list(makers))
+        elif rng.random() < 0.35:
+            kind = rng.choice([*makers, "phone", "phone", "secret"])
             value = makers[kind]()
             if kind == "secret" and value.isalpha():
                 continue
@@ -299,8 +313,8 @@ def added_spans(field: SpanField, text: str, before: int = 40, after: int = 24)
             right -= 1
         for first, last, kind in field.find(text[left:right]):
             first, last = first + left, last + left
-            if kind in KINDS[2:3] + KINDS[4:] and first < end and last > begin and first >= done:
-                if kind != "secret":
+            if first < end and last > begin and first >= done:
+                if kind in ("card", "account"):
                     digits = NOT_DIGIT.sub("", text[first:last])
                     kind = "card" if 12 <= len(digits) <= 19 and passes_luhn(digits) else "account"
                 yield first, last, kind

@@ -70,6 +70,16 @@ def test_long_lists_and_long_keys_are_read_whole(field):
     assert not pd_.all_spans(field, f"see {slug}end")[1]
 
 
+def test_phones_without_a_country_code_are_found(field):
+    # made-up phone and card numbers
+    for phone in ("(017) 555-7713", "017.555.7713", "017-555-7713", "(212) 555-0199", "212.555.0199"):
+        for text in (f"call {phone} today", f"{phone}", f"my number is {phone}, thanks", f"4111111111111111 {phone} and more"):
+            begin = text.index(phone)
+            assert (begin, begin + len(phone), "phone") in pd_.all_spans(field, text)[1], text
+    for text in ("paid 12.50 13.75 14.00 in all", "at 1704067200 it began", "on 2025-01-15 10:30 and 2025-01-16 11:45", "about 12.345.678.901 people"):
+        assert not pd_.all_spans(field, text)[1], text
+
+
 def test_base_spans_stay_and_odd_rows_pass(spark, field):
     # made-up personal data
     key = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"
