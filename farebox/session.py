@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows may hold long texts; a Python worker and its executor both keep whole batches of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
