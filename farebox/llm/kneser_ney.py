@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from farebox.llm.storage import mapped_array, mounted_folder, stored, write_array
 from farebox.llm.text import blocks, mix, replaced, words_of
+from farebox.session import configure
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-FLUSH_WORDS = 4_000_000
-SCORED_BYTES = 8 << 20
+FLUSH_WORDS = 1_000_000
+SCORED_BYTES = 4 << 20
 
 
 def merged(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -293,8 +294,9 @@ def train(docs: DataFrame, text: str = "text", order: int = 3) -> Model:
         return pd.DataFrame({"part": [part], "size": [len(keys)], "total": [counts.sum()], "seen": [(counts > 0).sum()],
                              "texts": [counts[keys == END].sum()]})
 
-    rows = (docs.mapInArrow(count_words, "part int, keys binary, counts binary").groupBy("part")
-            .applyInPandas(keep_words, "part int, size long, total long, seen long, texts long").collect())  # a row for each part
+    counted = docs.mapInArrow(count_words, "part int, keys binary, counts binary").groupBy("part") \
+        .applyInPandas(keep_words, "part int, size long, total long, seen long, texts long")
+    rows = stored(counted, "word-counts").collect()  # a row for each part
     sizes = [0] * (1 << word_bits)
     for row in rows:
         sizes[row.part] = row["size"]
@@ -434,7 +436,7 @@ def held_out(key: str = "doc_id") -> Column:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of all documents outside the held-out seventh."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    docs = configure(spark).read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     model = train(docs.where(~held_out()))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                                      "base_score", "score", "perplexity")

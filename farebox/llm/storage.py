@@ -15,13 +15,21 @@ from farebox.session import work_dir
 
 #: A task holds a whole row group while it writes; texts and arrays make rows long.
 ROW_GROUP_BYTES = 32 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(table: DataFrame, label: str) -> DataFrame:
-    """Write a table to a new folder below the session's shared folder and read it back."""
-    path = work_dir(table.sparkSession, label)
-    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """Write a table to a new folder below the session's shared folder and read it back. The shuffle files
+    behind it are not needed any more then, and go at once."""
+    spark = table.sparkSession
+    path = work_dir(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def mounted_folder(spark: SparkSession, label: str) -> str:
