@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import bpe, jaccard_join, mixing, personal_data, quality
 from farebox.llm.storage import stored
+from farebox.session import configure
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = configure(spark).read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

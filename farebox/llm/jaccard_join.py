@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from farebox.llm.components import components
 from farebox.llm.storage import stored
 from farebox.llm.text import blocks, mix, replaced, words_of
+from farebox.session import configure
 
 WORDS = 5
 THRESHOLD = 75  # in hundredths
@@ -38,7 +39,7 @@ FREQUENT = 1 << 18
 BITMAP = 1024
 TILE = 4_000
 FILTER_BITS = 24
-FLUSH = 1_000_000
+FLUSH = 500_000
 #: Bitmaps that allow so much likeness count as equally good.
 SURE = 0.9
 
@@ -396,4 +397,4 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of every document, by a similarity of at least 0.75 of their 5-word shingles."""
-    return groups(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "n_shingles", "component_id")
+    return groups(configure(spark).read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "n_shingles", "component_id")
