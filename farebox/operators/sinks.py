@@ -11,16 +11,21 @@ partitions the catalog tracks, which gives four write modes without a transactio
 * ``replace_interval``: delete a time window's rows and insert the recomputed ones; partition
   days of the window left without rows are dropped.
 
-Spark refuses to overwrite a table it is reading, so upserts and interval replaces write the
-new contents of the affected partitions to a staging table of their own, then overwrite those
-partitions from it (dynamic partition overwrite) and drop the staging table. This is
-re-runnable but not atomic across partitions, and assumes one writer per table.
+Upserts, interval replaces and rewrites write the new contents of the partitions they touch to a
+folder of their own, and only then point the catalog to it. They may therefore read the table they
+change, and a run that dies while it writes leaves every old row readable; the next run starts
+afresh. The switch itself is one statement per partition, so a table may show some partitions new
+and others old if a run dies within it, but never a partition that lost rows; a repeated run
+completes it. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +42,7 @@ def _sql_literal(value: object) -> str:
         return "NULL"
     if isinstance(value, (int, float)):
         return str(value)
-    return "'" + str(value).replace("'", "''") + "'"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Warehouse:
@@ -127,39 +132,65 @@ class Warehouse:
     def partitions(self, table: str) -> list[str]:
         """Partition values of a single-column-partitioned table, from the catalog."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return [r[0].split("=", 1)[1] for r in rows]
+        return [unquote(r[0].split("=", 1)[1]) for r in rows]
 
     def drop_partitions(self, table: str, column: str, values: Sequence[str]) -> None:
         for v in values:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION "
-                           f"({column} = {_sql_literal(v)})")
+            literal = _sql_literal(None if v == _NULL_PARTITION else v)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {literal})")
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> list:
-        """Overwrite the target's partitions that ``df`` covers, leaving the others.
+    def overwrite_partitions(self, df: DataFrame, table: str) -> list[str]:
+        """Replace the target's partitions that ``df`` covers, leaving the others.
 
-        ``df`` may read the target itself: it is first checkpointed to the shared checkpoint
-        folder, which cuts its lineage from the table's files. Returns the partition values
-        written."""
-        parts = self.partition_columns(table)
-        staged = self.clustered_for_write(df, parts).checkpoint(eager=True)
-        self._insert_overwrite_dynamic(staged, table)
-        return [r[0] for r in staged.select(*parts).distinct().collect()] if len(parts) == 1 else []
+        ``df`` may read the target itself. Returns the partition values written, as text."""
+        folders = self.write_version(df, table)
+        self.switch_partitions(table, folders)
+        return list(folders)
 
     def rewrite(self, df: DataFrame, table: str) -> None:
-        """Replace all rows of an unpartitioned table with ``df``, which may read the table:
-        ``df`` is checkpointed to the shared folder first."""
-        staged = df.select(self.table(table).columns).checkpoint(eager=True)
-        staged.write.insertInto(self.name(table), overwrite=True)
-
-    def _insert_overwrite_dynamic(self, rows: DataFrame, table: str) -> None:
-        """Overwrite only the partitions ``rows`` hold; the others stay as they are."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            rows.select(self.table(table).columns).write.insertInto(self.name(table), overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+        """Replace all rows of a table with ``df``, which may read the table; partitions without
+        new rows are dropped."""
+        columns = self.partition_columns(table)
+        if columns:
+            written = self.overwrite_partitions(df, table)
+            self.drop_partitions(table, columns[0], [p for p in self.partitions(table) if p not in written])
+        else:
+            self.switch_table(table, self.write_files(df, table))
+
+    def write_files(self, df: DataFrame, table: str) -> str:
+        """Write rows in the table's layout to a new folder below the table's own, where no reader
+        of the table looks until the catalog names it."""
+        parts = self.partition_columns(table)
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        location = details.where("col_name = 'Location'").first()["data_type"].split("/_versions/")[0]
+        folder = f"{location}/_versions/{uuid.uuid4().hex}"
+        rows = self.clustered_for_write(df.select(self.table(table).columns), parts)
+        rows.write.partitionBy(*parts).parquet(folder)
+        return folder
+
+    def write_version(self, df: DataFrame, table: str) -> dict[str, str]:
+        """Write a new version of the partitions that ``df`` covers; returns the folder of each
+        partition value. The table does not change."""
+        folder = self.write_files(df, table)
+        files = self.spark.read.schema(df.schema).parquet(folder).inputFiles()
+        return {unquote(unquote(posixpath.basename(path).split("=", 1)[1])): unquote(path)
+                for path in {posixpath.dirname(file) for file in files}}
+
+    def switch_partitions(self, table: str, folders: Mapping[str, str]) -> None:
+        """Point partitions to new folders; all new partitions are added in one statement."""
+        if not folders:
+            return
+        column, = self.partition_columns(table)
+        known = set(self.partitions(table))
+        spec = {v: f"PARTITION ({column} = {_sql_literal(None if v == _NULL_PARTITION else v)})" for v in folders}
+        new = [f"{spec[v]} LOCATION {_sql_literal(path)}" for v, path in folders.items() if v not in known]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(new)}")
+        for value in known & set(folders):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {spec[value]} SET LOCATION {_sql_literal(folders[value])}")
+
+    def switch_table(self, table: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_literal(folder)}")
 
     def partition_values(self, df: DataFrame, column: str) -> list:
         """Distinct partition values of a batch; bounded by the calendar, not by rows."""
@@ -260,7 +291,6 @@ class Warehouse:
             new_rows = new_rows.unionByName(carried.select(new_rows.columns))
         target_cols = self.table(table).columns
         written = self.overwrite_partitions(new_rows.select(target_cols), table)
-        filled = {str(v) for v in written}
-        existing = set(self.partitions(table))
-        emptied = [d.isoformat() for d in days if d.isoformat() not in filled and d.isoformat() in existing]
+        existing = set(self.partitions(table)) - set(written)
+        emptied = [d.isoformat() for d in days if d.isoformat() in existing]
         self.drop_partitions(table, partition_col, emptied)
