@@ -5,10 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.jobs import warehouse as warehouse_jobs
 from farebox.operators import quality as q
 from farebox.operators.sinks import Warehouse
+from farebox.plans import audits
+from farebox.plans import warehouse as wh
 from farebox.plans import windowed as wp
+from farebox.plans.reconciliation import layer_checks
 from farebox.session import configure
 from farebox.sources.landed import read_table
 
@@ -22,10 +27,11 @@ def _landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {s: read_table(spark, data_dir, f"{s}_trips") for s in ("yellow", "green")}
 
 
-def _log_failures(results: DataFrame, model: str) -> None:
-    from pyspark.sql import functions as F
-    for _, check, column, n in q.failures(results.withColumn("model", F.lit(model))):
+def _log_failures(results: DataFrame, model: str) -> list[tuple]:
+    failed = q.failures(results.withColumn("model", F.lit(model)))
+    for _, check, column, n in failed:
         log.warning("check failed on %s: %s(%s): %d", model, check, column, n)
+    return failed
 
 
 def trip_ingestion(spark: SparkSession, data_dir: str, start: str = "2025-01-15", end: str = "2025-03-01",
@@ -34,7 +40,7 @@ def trip_ingestion(spark: SparkSession, data_dir: str, start: str = "2025-01-15"
     table and return that table."""
     pipeline = wp.WindowedPipeline(Warehouse(spark, label="ingest"))
     pipeline.ingest(_landed(spark, data_dir), ["yellow", "green"], start, end, run_ts)
-    return pipeline.warehouse.table(pipeline.RAW)
+    return pipeline.raw()
 
 
 def _staged_window(spark: SparkSession, data_dir: str, start: str, end: str) -> tuple[wp.WindowedPipeline, DataFrame]:
@@ -64,10 +70,15 @@ def daily_trip_report(spark: SparkSession, data_dir: str, start: str = "2025-04-
 
 
 def staging_checks(spark: SparkSession, data_dir: str, start: str = "2025-04-01",
-                   end: str = "2025-05-01") -> DataFrame:
-    """The twelve staging checks on the staged window, one row each."""
+                   end: str = "2025-05-01", fail_on_check_failure: bool = False) -> DataFrame:
+    """The twelve staging checks on the staged window, one row each. Failures are logged; on request
+    they fail the run."""
     _, rows = _staged_window(spark, data_dir, start, end)
-    return wp.staging_checks(rows)
+    results = wp.staging_checks(rows)
+    failed = _log_failures(results, "staged_trips")
+    if failed and fail_on_check_failure:
+        raise q.DataTestFailure(failed)
+    return results
 
 
 def payment_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +99,26 @@ def windowed_trip_run(spark: SparkSession, data_dir: str, start: str = "2025-03-
     for model, check, column, n in run.failed:
         log.warning("check failed on %s: %s(%s): %d", model, check, column, n)
     return run.report
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, start: str = "2025-04-01", end: str = "2025-05-01",
+                             files: int = 36, fail: bool = False) -> DataFrame:
+    """Seven checks that no layer of the warehouse or of the windowed pipeline loses trips or money. Each
+    layer is stored once and then counted."""
+    warehouse, fact = warehouse_jobs.stored_fact(spark, data_dir, "reconciliation")
+    mart = warehouse.replace_table(wh.monthly_zone_revenue(fact), "fct_monthly_zone_revenue")
+    pipeline, staged = _staged_window(spark, data_dir, start, end)
+    landed = _landed(spark, data_dir)
+    names = landed["yellow"].select("source_file").unionByName(landed["green"].select("source_file"))
+    keyed = warehouse_jobs.keyed_trips(spark, data_dir)
+    return q.check_values(spark, layer_checks(names, keyed, fact, mart, staged, pipeline.publish_report(start, end), files), fail)
+
+
+def staging_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return audits.staging_loss_audit(read_table(spark, data_dir, "ingested_trips"))
+
+
+def trip_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return audits.trip_correction_history(read_table(spark, data_dir, "ingested_trips"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas
-from farebox.functions.dates import ntz
+from farebox.functions.dates import add_months, ntz, to_date
 from farebox.operators import quality as q
 from farebox.operators.sinks import Warehouse
 from farebox.operators.topk import top_groups
@@ -96,12 +96,17 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.replace_table(wh.monthly_zone_revenue(fact_frame(spark, data_dir)), "fct_monthly_zone_revenue")
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 19 warehouse tests, one row each, over the stored zone dimension and fact."""
+def warehouse_tests(spark: SparkSession, data_dir: str, fail_on_test_failure: bool = False) -> DataFrame:
+    """The 19 warehouse tests, one row each, over the stored zone dimension and fact. Failures are
+    logged; on request they fail the build."""
     warehouse, fact = stored_fact(spark, data_dir, "tests")
     zones = warehouse.replace_table(wh.dim_zones(read_table(spark, data_dir, "taxi_zones")), "dim_zones")
-    return warehouse.replace_table(
+    results = warehouse.replace_table(
         wh.warehouse_checks(keyed_trips(spark, data_dir), zones, fact), "test_results")
+    failed = _report(results)
+    if failed and fail_on_test_failure:
+        raise q.DataTestFailure(failed)
+    return results
 
 
 def _report(results: DataFrame) -> list:
@@ -201,3 +206,29 @@ def dropoff_zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 def trip_speed_outliers(spark: SparkSession, data_dir: str, max_mph: float = 100.0) -> DataFrame:
     return marts.trip_speed_outliers(fact_frame(spark, data_dir), max_mph)
+
+
+def warehouse_month_update(spark: SparkSession, data_dir: str, month: str = "2025-12") -> DataFrame:
+    """Build the fact and the revenue mart from all files before ``month``, then bring both up to date with
+    that month's files; returns the mart."""
+    green, yellow, payments, zones = _inputs(spark, data_dir)
+    earlier = add_months(to_date(f"{month}-01"), -1).strftime("%Y-%m")
+    warehouse = Warehouse(spark, label="month_update")
+    fact = wh.store_fact(warehouse, wh.build_fact(files_between(green, None, earlier), files_between(yellow, None, earlier), payments, zones))
+    wh.store_mart(warehouse, fact)
+    arrived = wh.trips_unioned(wh.stg_green(files_between(green, month, month, "green")), wh.stg_yellow(files_between(yellow, month, month, "yellow")))
+    wh.update_months(warehouse, arrived, payments, zones)
+    return warehouse.table("fct_monthly_zone_revenue").select(wh.monthly_zone_revenue(fact).columns)
+
+
+def zone_service_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = wh.dim_zones(read_table(spark, data_dir, "taxi_zones"))
+    return wh.zone_service_share(fact_frame(spark, data_dir), staged_fhv_trips(spark, data_dir), zones)
+
+
+def zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.zone_hourly_demand(fact_frame(spark, data_dir))
+
+
+def peak_active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.peak_active_trips(fact_frame(spark, data_dir))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,33 @@ def assert_passed(results: DataFrame) -> DataFrame:
     return results
 
 
+@dataclass(frozen=True)
+class ValueCheck:
+    """A query, as a DataFrame or SQL text, that must give one value, and what that value should be."""
+    name: str
+    query: DataFrame | str
+    expected: int | Decimal
+
+
+def check_values(spark: SparkSession, checks: Sequence[ValueCheck], fail: bool = False) -> DataFrame:
+    """One ``(check_name, actual, expected, passed)`` row per check; a NULL value fails its check.
+
+    A query that gives no row, several rows or several columns is rejected with a ValueError. With
+    ``fail``, a failed check raises :class:`DataTestFailure` after all have been answered."""
+    results = []
+    for check in checks:
+        query = spark.sql(check.query) if isinstance(check.query, str) else check.query
+        found = query.take(2)
+        if len(query.columns) != 1 or len(found) != 1:
+            raise ValueError(f"check {check.name} must give exactly one value")
+        actual = None if found[0][0] is None else Decimal(str(found[0][0]))
+        results.append((check.name, actual, Decimal(check.expected), actual == check.expected))
+    failed = [(None, name, None, actual) for name, actual, _, passed in results if not passed]
+    if failed and fail:
+        raise DataTestFailure(failed)
+    return spark.createDataFrame(results, "check_name string, actual decimal(38,4), expected decimal(38,4), passed boolean")
+
+
 def without_model(results: DataFrame) -> DataFrame:
     return results.drop("model")
 

@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox import schemas
 from farebox.functions.codes import lenient_int
 from farebox.functions.dates import file_month, month_start
 from farebox.functions.keys import row_fingerprint
 from farebox.operators.joins import small_side
 from farebox.plans.analytics import unified_base
+from farebox.plans.windowed import VALID_COLUMNS
 
 YELLOW_FINGERPRINT = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
 GREEN_FINGERPRINT = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID"]
 
+#: What makes two ingested rows the same trip, whatever its amounts.
+TRIP_IDENTITY = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "taxi_type"]
+
 
 def code_value_audit(green: DataFrame, columns: tuple[str, ...] = ("RatecodeID", "trip_type")) -> DataFrame:
     """Per column and distinct raw text (NULL being one value): the integer it parses to under
@@ -117,3 +122,44 @@ def extraction_run_summary(ingested: DataFrame) -> DataFrame:
         F.min("pickup_datetime").alias("min_pickup"),
         F.max("pickup_datetime").alias("max_pickup"),
     )
+
+
+def staging_loss_audit(raw: DataFrame) -> DataFrame:
+    """What becomes of every raw row on its way to the staged trips, per taxi type and pickup month.
+
+    A row is rejected for a missing value, else for a negative one, or merged as a repeat, or staged. Rows of
+    one business key share this fate, so they are counted by key first, then by trip, then by month; each
+    step passes on fewer rows. ``double_staged_rows`` counts trips that are staged again because
+    a later extraction changed one of their values.
+    """
+    missing = F.greatest(*[F.col(c).isNull() for c in VALID_COLUMNS])
+    negative = F.coalesce(F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in VALID_COLUMNS]), F.lit(False))
+    rows = F.col("rows")
+    by_key = raw.groupBy(*schemas.STAGED_KEY).agg(F.count(F.lit(1)).alias("rows")).withColumns({
+        "null_rows": F.when(missing, rows).otherwise(0),
+        "negative_rows": F.when(~missing & negative, rows).otherwise(0),
+        "staged_rows": F.when(~missing & ~negative, 1).otherwise(0)})
+    counts = ["rows", "null_rows", "negative_rows", "staged_rows"]
+    by_trip = by_key.groupBy(*TRIP_IDENTITY).agg(*[F.sum(c).alias(c) for c in counts])
+    by_month = by_trip.groupBy("taxi_type", month_start("pickup_datetime").alias("pickup_month")).agg(
+        *[F.sum(c).alias(c) for c in counts], F.count_if(F.col("staged_rows") > 0).alias("trips"))
+    return by_month.select(
+        "taxi_type", "pickup_month", F.col("rows").alias("raw_rows"), "null_rows", "negative_rows",
+        (F.col("rows") - F.col("null_rows") - F.col("negative_rows") - F.col("staged_rows")).alias("repeated_rows"),
+        "staged_rows", (F.col("staged_rows") - F.col("trips")).alias("double_staged_rows"))
+
+
+def trip_correction_history(raw: DataFrame) -> DataFrame:
+    """Every version of every ingested trip's values, with the time from which and up to which it held.
+
+    Each extraction gives a trip one state: its row there, or the smallest one if they differ (column by column,
+    NULL first). A version starts at the first state and wherever a state differs from the one before, so
+    values that return start a new version. The last version of a trip has no end.
+    """
+    values = [c for c in raw.columns if c != "extracted_at"]
+    states = raw.groupBy(*TRIP_IDENTITY, "extracted_at").agg(F.min(F.struct(*values)).alias("state"))
+    trip = Window.partitionBy(*TRIP_IDENTITY).orderBy("extracted_at")
+    before = F.lag("state").over(trip)
+    versions = states.withColumn("starts", before.isNull() | ~F.col("state").eqNullSafe(before)).where("starts")
+    return versions.withColumn("valid_to", F.lead("extracted_at").over(trip)).select(
+        "state.*", F.col("extracted_at").alias("valid_from"), "valid_to")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,7 +107,7 @@ def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, fu
     rebuilds the table from the batch instead.
     """
     if full_refresh:
-        checked = enforce_contract(batch, schemas.FACT_TRIPS)
+        checked = enforce_contract(batch, schemas.FACT_TRIPS, more_columns=True)
         warehouse.replace_table(checked.withColumn("pickup_month", month_start("pickup_datetime")),
                                 table, ["pickup_month"])
         return
@@ -174,3 +174,37 @@ def trip_speed_outliers(fact: DataFrame, max_mph: float = 100.0) -> DataFrame:
         F.count_if(timed).cast("bigint").alias("timed_trips"),
         F.count_if(timed & (mph > F.lit(max_mph))).cast("bigint").alias("fast_trips"),
     )
+
+
+def zone_hourly_demand(fact: DataFrame) -> DataFrame:
+    """Trips per pickup location and hour of the week, from 0 (Monday, first hour) to 167. Locations without
+    a zone keep rows of their own; trips without a pickup time are left out."""
+    hour = (F.weekday("pickup_datetime") * 24 + F.hour("pickup_datetime")).alias("hour_of_week")
+    rows = fact.where(F.col("pickup_datetime").isNotNull())
+    return rows.groupBy("pickup_location_id", "pickup_borough", "pickup_zone", hour).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def peak_active_trips(fact: DataFrame) -> DataFrame:
+    """The most trips under way at one moment, per service and day on which trips start, and the first such moment.
+
+    Every trip adds one at its pickup and takes one away at its drop-off. These changes are added up per
+    moment, then per day, which tells how many trips run over each midnight; from there each day
+    is summed up by itself, so that no service is left to one task. Trips whose drop-off is not later
+    than their pickup, or misses either time, are left out.
+    """
+    change = "struct<at:timestamp_ntz,change:int,starts:int>"
+    events = fact.where(F.col("dropoff_datetime") > F.col("pickup_datetime")).select("service_type", F.inline(F.array(
+        F.struct("pickup_datetime", F.lit(1), F.lit(1)).cast(change), F.struct("dropoff_datetime", F.lit(-1), F.lit(0)).cast(change))))
+    moments = events.groupBy("service_type", "at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts")) \
+        .withColumn("trip_date", F.to_date("at"))
+    days = moments.groupBy("service_type", "trip_date").agg(F.sum("change").alias("net"), F.sum("starts").alias("starts"))
+    earlier = Window.partitionBy("service_type").orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
+    begun = days.withColumn("carried", F.coalesce(F.sum("net").over(earlier), F.lit(0))).where("starts > 0") \
+        .select("service_type", "trip_date", "carried")
+    midnights = begun.select("service_type", F.col("trip_date").cast("timestamp_ntz").alias("at"), F.col("carried").alias("change"), "trip_date")
+    # The trips carried over midnight count as a change at that moment; moments at the same time add up first.
+    sofar = Window.partitionBy("service_type", "trip_date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    active = moments.select(midnights.columns).unionByName(midnights).withColumn("active", F.sum("change").over(sofar))
+    peaks = active.groupBy("service_type", "trip_date").agg(
+        F.max("active").alias("peak_trips"), F.min_by("at", F.struct(-F.col("active"), "at")).alias("peak_at"))
+    return peaks.join(begun.select("service_type", "trip_date"), ["service_type", "trip_date"], "left_semi")

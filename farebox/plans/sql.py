@@ -592,3 +592,73 @@ GROUP BY 1, 2"""
 
 DEV_SAMPLE_STAGING = STG_YELLOW + """
   AND tpep_pickup_datetime >= TIMESTAMP '2025-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-02-01 00:00:00'"""
+
+ZONE_HOURLY_DEMAND = f"""
+SELECT pickup_location_id, pickup_borough, pickup_zone,
+       CAST((isodow(pickup_datetime) - 1) * 24 + hour(pickup_datetime) AS INTEGER) AS hour_of_week, count(*) AS trips
+FROM ({FACT_TRIPS}) f WHERE pickup_datetime IS NOT NULL
+GROUP BY ALL"""
+
+ZONE_SERVICE_SHARE = f"""
+WITH trips AS (
+  SELECT pickup_location_id AS loc, pickup_datetime AS pickup, service_type AS service FROM ({FACT_TRIPS}) f
+  UNION ALL SELECT pickup_location_id, pickup_datetime, 'Fhv' FROM (SELECT DISTINCT * FROM ({STG_FHV}) s) d)
+SELECT loc AS pickup_location_id, any_value(z.Zone) AS pickup_zone, CAST(date_trunc('month', pickup) AS DATE) AS pickup_month,
+       count(*) FILTER (WHERE service = 'Yellow') AS yellow_trips, count(*) FILTER (WHERE service = 'Green') AS green_trips,
+       count(*) FILTER (WHERE service = 'Fhv') AS fhv_trips, fhv_trips / count(*) AS fhv_share
+FROM trips LEFT JOIN taxi_zones z ON z.LocationID = loc
+WHERE pickup IS NOT NULL GROUP BY loc, pickup_month"""
+
+PEAK_ACTIVE_TRIPS = f"""
+WITH t AS (SELECT service_type AS s, pickup_datetime AS p, dropoff_datetime AS d FROM ({FACT_TRIPS}) f
+           WHERE dropoff_datetime > pickup_datetime),
+moments AS (SELECT DISTINCT s, CAST(p AS DATE) AS day, p AS m FROM t
+            UNION SELECT s, CAST(p AS DATE), CAST(CAST(p AS DATE) AS TIMESTAMP) FROM t),
+active AS (SELECT m.s, m.day, m.m, count(*) AS n FROM moments m JOIN t ON t.s = m.s AND t.p <= m.m AND t.d > m.m GROUP BY ALL)
+SELECT s AS service_type, day AS trip_date, n AS peak_trips, m AS peak_at
+FROM active QUALIFY row_number() OVER (PARTITION BY s, day ORDER BY n DESC, m) = 1"""
+
+_IDENTITY = "vendor_id, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, taxi_type"
+
+STAGING_LOSS_AUDIT = f"""
+WITH r AS (SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month FROM ingested_trips),
+counted AS (
+  SELECT taxi_type, month, count(*) AS raw_rows,
+         count(*) FILTER (WHERE passenger_count + fare_amount + tip_amount + tolls_amount + total_amount IS NULL) AS null_rows,
+         count(*) FILTER (WHERE least(CAST(passenger_count AS DOUBLE), fare_amount, tip_amount, tolls_amount, total_amount) < 0
+           AND passenger_count + fare_amount + tip_amount + tolls_amount + total_amount IS NOT NULL) AS negative_rows
+  FROM r GROUP BY ALL),
+s AS (SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month FROM ({STREAMING_STAGED_TRIPS}) x),
+staged AS (SELECT taxi_type, month, count(*) AS n FROM s GROUP BY ALL),
+trips AS (SELECT taxi_type, month, count(*) AS n FROM (SELECT DISTINCT {_IDENTITY}, month FROM s) y GROUP BY ALL)
+SELECT c.taxi_type, c.month AS pickup_month, raw_rows, null_rows, negative_rows,
+       raw_rows - null_rows - negative_rows - coalesce(s.n, 0) AS repeated_rows, coalesce(s.n, 0) AS staged_rows,
+       coalesce(s.n - t.n, 0) AS double_staged_rows
+FROM counted c
+LEFT JOIN staged s ON s.taxi_type = c.taxi_type AND s.month IS NOT DISTINCT FROM c.month
+LEFT JOIN trips t ON t.taxi_type = c.taxi_type AND t.month IS NOT DISTINCT FROM c.month"""
+
+_VALUES = ", ".join(_INGESTED_COLUMNS)
+
+TRIP_CORRECTION_HISTORY = f"""
+WITH states AS (
+  SELECT * FROM ingested_trips QUALIFY row_number() OVER (
+    PARTITION BY {_IDENTITY}, extracted_at ORDER BY {', '.join(f'{c} ASC NULLS FIRST' for c in _INGESTED_COLUMNS)}) = 1),
+marked AS (
+  SELECT *, row({_VALUES}) IS DISTINCT FROM lag(row({_VALUES})) OVER (PARTITION BY {_IDENTITY} ORDER BY extracted_at) AS starts
+  FROM states)
+SELECT {_VALUES}, extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY {_IDENTITY} ORDER BY extracted_at) AS valid_to
+FROM marked WHERE starts"""
+
+WAREHOUSE_RECONCILIATION = f"""
+WITH fact AS ({FACT_TRIPS}), mart AS ({MONTHLY_ZONE_REVENUE}), staged AS ({STAGED_TRIPS_REFRESH}), report AS ({DAILY_TRIP_REPORT}),
+checks AS (
+  SELECT 'row_count_positive' AS check_name, CAST((SELECT count(*) FROM staged) > 0 AS INTEGER) AS actual, 1 AS expected
+  UNION ALL SELECT 'landed_files', (SELECT count(DISTINCT source_file) FROM (SELECT source_file FROM yellow_trips UNION ALL SELECT source_file FROM green_trips)), 36
+  UNION ALL SELECT 'lost_fact_trips', (SELECT count(*) FROM ({KEYED}) k) - (SELECT count(*) FROM fact), 0
+  UNION ALL SELECT 'lost_mart_trips', (SELECT count(*) FROM fact) - (SELECT coalesce(sum(total_monthly_trips), 0) FROM mart), 0
+  UNION ALL SELECT 'lost_mart_revenue', (SELECT coalesce(sum(total_amount), 0) FROM fact) - (SELECT coalesce(sum(revenue_monthly_total_amount), 0) FROM mart), 0
+  UNION ALL SELECT 'unplaced_trips', (SELECT count(*) FROM fact WHERE pickup_zone IS NULL), 0
+  UNION ALL SELECT 'lost_report_trips', (SELECT count(*) FROM staged) - (SELECT coalesce(sum(trip_count), 0) FROM report), 0)
+SELECT check_name, CAST(actual AS DECIMAL(38,4)) AS actual, CAST(expected AS DECIMAL(38,4)) AS expected, coalesce(actual = expected, false) AS passed
+FROM checks"""

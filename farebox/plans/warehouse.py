@@ -128,19 +128,23 @@ KEYED_COLUMNS = [
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
 
+def first_trip_order() -> list[Column]:
+    """Which of several trips with one key stays: the earliest drop-off (NULL counts as earliest), then
+    the smallest values of the other columns in output order, NULL first."""
+    tie_break = [c for c in KEYED_COLUMNS
+                 if c not in TRIP_KEY and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
+    return [F.col(c).asc_nulls_first() for c in ["dropoff_datetime", *tie_break]]
+
+
 def trips_keyed(unioned: DataFrame, payments: DataFrame) -> DataFrame:
     """One trip per (vendor, pickup time, pickup zone, service), with a surrogate key and the
     payment description.
 
-    The earliest drop-off wins (NULL counts as earliest); remaining ties go to the smallest
-    values of the other columns in output order, NULL first. A missing payment code becomes 0;
+    :func:`first_trip_order` decides between trips with one key. A missing payment code becomes 0;
     a code without a name is described as 'Unknown'.
     """
     rows = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0).cast("bigint")))
-    tie_break = [c for c in KEYED_COLUMNS
-                 if c not in TRIP_KEY and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
-    order = [F.col("dropoff_datetime").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
-    first = keep_first(rows, TRIP_KEY, order)
+    first = keep_first(rows, TRIP_KEY, first_trip_order())
     named = lookup(first, payments, "payment_type", "payment_type_id", "left",
                    {"payment_type_name": "payment_type_description"})
     return named.select(
@@ -252,6 +256,49 @@ def store_fact(warehouse: Warehouse, fact: DataFrame, table: str = "fact_trips")
     return stored.select([f.name for f in schemas.FACT_TRIPS.fields])
 
 
+def store_mart(warehouse: Warehouse, fact: DataFrame, table: str = "fct_monthly_zone_revenue") -> None:
+    """Replace the revenue mart, partitioned by month so that an update rewrites only some months."""
+    warehouse.replace_table(monthly_zone_revenue(fact), table, ["revenue_month"])
+
+
+def update_months(warehouse: Warehouse, arrived: DataFrame, payments: DataFrame, zones: DataFrame,
+                  fact_table: str = "fact_trips", mart_table: str = "fct_monthly_zone_revenue") -> list:
+    """Bring a stored fact and mart up to date with newly arrived trips, as :func:`trips_unioned` gives them.
+
+    Only the pickup months of these trips are read and rewritten, late trips' months included. Between
+    a stored and an arrived trip with one key the rule of :func:`first_trip_order` decides, so the result
+    equals a build from all files at once, in whichever order they came, and a repeated update
+    changes nothing. Returns the months.
+    """
+    months = warehouse.partition_values(arrived.select(month_start("pickup_datetime").alias("month")), "month")
+    new = q.enforce_contract(fct_trips(trips_keyed(arrived, payments), dim_zones(zones)), schemas.FACT_TRIPS)
+    stored = warehouse.table(fact_table).where(warehouse.in_partitions("pickup_month", months))
+    both = stored.unionByName(new.withColumn("pickup_month", month_start("pickup_datetime")), allowMissingColumns=True)
+    warehouse.overwrite_partitions(keep_first(both, TRIP_KEY, first_trip_order()), fact_table)
+    fact = warehouse.table(fact_table).where(warehouse.in_partitions("pickup_month", months))
+    warehouse.overwrite_partitions(monthly_zone_revenue(fact), mart_table)
+    return months
+
+
+def zone_service_share(fact: DataFrame, fhv: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Yellow, green and for-hire trips per pickup location and month, and the for-hire share.
+
+    Each service is counted first; the small counts are then added up under their common key, whose
+    location may be NULL. Repeated for-hire rows count once; trips without a pickup time are left out.
+    """
+    counts = []
+    for rows, names in ((fact, {"yellow_trips": "Yellow", "green_trips": "Green"}), (fhv.distinct().withColumn("service_type", F.lit("Fhv")), {"fhv_trips": "Fhv"})):
+        timed = rows.where(F.col("pickup_datetime").isNotNull())
+        counts.append(timed.groupBy("pickup_location_id", month_start("pickup_datetime").alias("pickup_month")).agg(
+            *[F.count_if(F.col("service_type") == service).alias(name) for name, service in names.items()]))
+    columns = ["yellow_trips", "green_trips", "fhv_trips"]
+    aligned = counts[0].unionByName(counts[1], allowMissingColumns=True).groupBy("pickup_location_id", "pickup_month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
+    named = lookup(aligned, zones_dim, "pickup_location_id", "location_id", "left", {"zone": "pickup_zone"})
+    return named.select("pickup_location_id", "pickup_zone", "pickup_month", *columns,
+                        (F.col("fhv_trips") / (F.col("yellow_trips") + F.col("green_trips") + F.col("fhv_trips"))).alias("fhv_share"))
+
+
 def build_warehouse(warehouse: Warehouse, green_raw: DataFrame, yellow_raw: DataFrame,
                     fhv_raw: DataFrame, payments: DataFrame, zones: DataFrame,
                     fail_on_test_failure: bool = True) -> WarehouseBuild:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from farebox import schemas
 from farebox.functions.codes import lenient_int
-from farebox.functions.dates import Instant, in_window, ntz
+from farebox.functions.dates import Instant, in_window, month_start, months_overlapping, ntz
 from farebox.operators import quality as q
 from farebox.operators.dedup import keep_latest
 from farebox.operators.joins import lookup
@@ -42,6 +42,7 @@ CODE_COLUMNS = ["vendor_id", "ratecode_id", "pu_location_id", "do_location_id",
 VALID_COLUMNS = ["passenger_count", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
 STAGED_COLUMNS = [f.name for f in schemas.STAGED.fields]
 PARTITION = "pickup_date"
+RAW_PARTITION = "pickup_month"
 
 
 def harmonize(rows: DataFrame, service: str, run_ts: Instant) -> DataFrame:
@@ -125,9 +126,10 @@ class WindowRun:
 
 
 class WindowedPipeline:
-    """Tables of the windowed pipeline in one warehouse: the raw ingestion table (append
-    only), the payment lookup (replaced each run), the staging table (partitioned by pickup
-    date, replaced window by window) and the daily report (a view per run window)."""
+    """Tables of the windowed pipeline in one warehouse: the raw ingestion table (partitioned by
+    pickup month, append only), the payment lookup (replaced each run), the staging table
+    (partitioned by pickup date, replaced window by window) and the daily report (a view per run
+    window). A full refresh replaces the raw and staging tables as a whole."""
 
     RAW, PAYMENTS, STAGED, REPORT = "ingested_trips", "payment_lookup", "staged_trips", "trips_report"
 
@@ -136,14 +138,25 @@ class WindowedPipeline:
 
     def ensure_tables(self) -> None:
         w = self.warehouse
-        w.ensure_table(self.RAW, schemas.INGESTED)
+        raw = T.StructType(schemas.INGESTED.fields + [T.StructField(RAW_PARTITION, T.DateType())])
+        w.ensure_table(self.RAW, raw, [RAW_PARTITION])
         staged = T.StructType(schemas.STAGED.fields + [T.StructField(PARTITION, T.DateType())])
         w.ensure_table(self.STAGED, staged, [PARTITION])
 
     def ingest(self, landed: Mapping[str, DataFrame], services: Sequence[str], start: Instant, end: Instant,
-               run_ts: Instant) -> None:
+               run_ts: Instant, full_refresh: bool = False) -> None:
+        """Append the window's files to the raw table, or replace all of its rows with them."""
         self.ensure_tables()
-        self.warehouse.append(ingest_trips(landed, services, start, end, run_ts), self.RAW)
+        rows = ingest_trips(landed, services, start, end, run_ts).withColumn(RAW_PARTITION, month_start("pickup_datetime"))
+        write = self.warehouse.rewrite if full_refresh else self.warehouse.append
+        write(rows, self.RAW)
+
+    def raw(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """The raw ingestion table; with a window, only the pickup months that it overlaps."""
+        rows = self.warehouse.table(self.RAW)
+        if start is not None:
+            rows = rows.where(F.col(RAW_PARTITION).isin(months_overlapping(start, end)))
+        return rows.drop(RAW_PARTITION)
 
     def load_payments(self, payments: DataFrame) -> DataFrame:
         """Replace the typed payment lookup and check its key."""
@@ -153,14 +166,18 @@ class WindowedPipeline:
         return table
 
     def stage(self, start: Instant, end: Instant, raw: DataFrame | None = None,
-              payments: DataFrame | None = None) -> DataFrame:
+              payments: DataFrame | None = None, full_refresh: bool = False) -> DataFrame:
         """Replace the window's rows in the staging table; days of the window left without
-        rows are removed. Returns the staged rows of the window."""
+        rows are removed, and with ``full_refresh`` all rows outside the window too. Returns the
+        staged rows of the window."""
         self.ensure_tables()
-        raw = raw if raw is not None else self.warehouse.table(self.RAW)
+        raw = raw if raw is not None else self.raw(start, end)
         payments = payments if payments is not None else self.warehouse.table(self.PAYMENTS)
         rows = stage_trips(raw, payments, start, end).withColumn(PARTITION, F.to_date("pickup_datetime"))
-        self.warehouse.replace_interval(rows, self.STAGED, "pickup_datetime", PARTITION, start, end)
+        if full_refresh:
+            self.warehouse.rewrite(rows, self.STAGED)
+        else:
+            self.warehouse.replace_interval(rows, self.STAGED, "pickup_datetime", PARTITION, start, end)
         return self.staged().where(in_window("pickup_datetime", start, end))
 
     def staged(self) -> DataFrame:
@@ -170,13 +187,15 @@ class WindowedPipeline:
         return self.warehouse.create_view(daily_report(self.staged(), start, end), self.REPORT)
 
     def run(self, landed: Mapping[str, DataFrame], payments: DataFrame, services: Sequence[str],
-            start: Instant, end: Instant, run_ts: Instant, fail_on_check_failure: bool = True) -> WindowRun:
+            start: Instant, end: Instant, run_ts: Instant, fail_on_check_failure: bool = True,
+            full_refresh: bool = False) -> WindowRun:
         """Ingest the window's files, replace the payment lookup, restage the window, check
         it, and publish the report. A failed check fails the run unless
-        ``fail_on_check_failure`` is False."""
-        self.ingest(landed, services, start, end, run_ts)
+        ``fail_on_check_failure`` is False. ``full_refresh`` discards all that earlier runs left in
+        the raw and staging tables."""
+        self.ingest(landed, services, start, end, run_ts, full_refresh)
         self.load_payments(payments)
-        window_rows = self.stage(start, end)
+        window_rows = self.stage(start, end, full_refresh=full_refresh)
         staging_results = staging_checks(window_rows)
         report = self.publish_report(start, end)
         report_results = report_checks(report)

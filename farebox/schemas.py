@@ -142,3 +142,6 @@ STAGED = struct(
 STAGED_KEY = [f.name for f in STAGED.fields if f.name not in ("payment_type_name", "extracted_at")]
 
 DAILY_REPORT = struct("trip_date date, taxi_type string, trip_count bigint, avg_fare double")
+
+ZONE_SEED = struct("LocationID bigint, Borough string, Zone string, service_zone string")
+PAYMENT_SEED = struct("payment_type_id bigint, payment_type_name string")

@@ -57,8 +57,9 @@ def read_typed_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructTy
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A small lookup CSV (header line) read as a typed table; a bad value fails the load."""
-    return read_typed_csv(spark, [path], schema)
+    """A small lookup CSV (header line) read as a typed table; a bad value fails the load, and quoted
+    text may hold line breaks."""
+    return read_typed_csv(spark, [path], schema, line_breaks=True)
 
 
 def read_landed_paths(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet",

@@ -66,6 +66,13 @@ QUERIES = {
     "csv_export": (lj.csv_export, sql.CSV_EXPORT),
     "monthly_parquet_landing": (lj.monthly_parquet_landing, sql.MONTHLY_PARQUET_LANDING),
     "month_window_read": (lj.month_window_read, sql.MONTH_WINDOW_READ),
+    "warehouse_month_update": (wj.warehouse_month_update, sql.MONTHLY_ZONE_REVENUE),
+    "zone_service_share": (wj.zone_service_share, sql.ZONE_SERVICE_SHARE),
+    "zone_hourly_demand": (wj.zone_hourly_demand, sql.ZONE_HOURLY_DEMAND),
+    "peak_active_trips": (wj.peak_active_trips, sql.PEAK_ACTIVE_TRIPS),
+    "warehouse_reconciliation": (pj.warehouse_reconciliation, sql.WAREHOUSE_RECONCILIATION),
+    "staging_loss_audit": (pj.staging_loss_audit, sql.STAGING_LOSS_AUDIT),
+    "trip_correction_history": (pj.trip_correction_history, sql.TRIP_CORRECTION_HISTORY),
     "streaming_staged_trips": (sj.streaming_staged_trips, sql.STREAMING_STAGED_TRIPS),
     "streaming_daily_report": (sj.streaming_daily_report, sql.STREAMING_DAILY_REPORT),
 }
