@@ -8,8 +8,8 @@ sets use; here the most frequent shingles come last, so common passages make few
    of its size band there, which joins groups of near copies without comparing all their pairs.
 2. Classes of one bucket that are still apart are compared in tiles of alike sizes by hashed bitmaps:
    differing bits bound the overlap from above. What passes is verified by the exact intersection. At
-   first only the best pair of each class is verified, which joins what is left of large groups with
-   few pairs; then all pairs that are still apart are.
+   first only the best pair of each class is verified, as often as that finds links, which joins what
+   is left of large groups with few pairs; then all pairs that are still apart are.
 
 NULL and blank texts have an empty set and link with nothing. With fewer than five words the whole
 sequence is the one shingle. Repeated rows are copies of each other.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -36,7 +37,8 @@ WORDS = 5
 THRESHOLD = 75  # in hundredths
 #: The order of shingles knows so many frequent ones (2 MB); a longer list would only save time.
 FREQUENT = 1 << 18
-BITMAP = 1024
+#: Bits of a set's bitmap, and of one for more elements than a short bitmap has bits.
+BITMAP, LONG_BITMAP = 1024, 16384
 TILE = 4_000
 FILTER_BITS = 24
 FLUSH = 500_000
@@ -198,8 +200,9 @@ def sets_of(sets: DataFrame, classes: DataFrame, form: Callable[[np.ndarray], np
 
 def bitmap_of(shingles: np.ndarray) -> np.ndarray:
     """Bits that each element with that hash turns over: two sets differ in as many elements at least
-    as their bitmaps in bits."""
-    return np.packbits(np.bincount((shingles % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) % 2 == 1)
+    as their bitmaps in bits. A long bitmap holds the short one: folded, it gives the same bits."""
+    bits = BITMAP if len(shingles) <= BITMAP else LONG_BITMAP
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1)
 
 
 def alike(one: int, other: int, common: int) -> bool:
@@ -262,7 +265,9 @@ def compared(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     """Compare the rows of each tile, sorted by size. Yields rows of different components that may be alike,
     each row at most once on either side, and how alike they are at most."""
     tile, n, group, upper = (rows[c].to_numpy() for c in ("tile", "n", "component", "upper"))
-    bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(tile), BITMAP // 64)
+    bitmaps = [np.frombuffer(b, np.uint64).reshape(-1, BITMAP // 64) for b in rows["bitmap"].to_pylist()]
+    bitmap = np.array([np.bitwise_xor.reduce(b) for b in bitmaps]).reshape(len(tile), BITMAP // 64)
+    long = np.array([len(b) > 1 for b in bitmaps], bool)
     left, step = np.arange(len(tile)), 0
     while len(left):  # every row with the one after it, then the second after it, as long as sizes allow
         step += 1
@@ -275,6 +280,9 @@ def compared(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         differing = np.bitwise_count(bitmap[one] ^ bitmap[other]).sum(axis=1).astype(np.int64)
         most = (n[one] + n[other] - differing) // 2
         good = 100 * most >= THRESHOLD * (n[one] + n[other] - most)
+        for i in np.flatnonzero(good & long[one] & long[other]):  # few sets are that long
+            most[i] = min(most[i], (n[one[i]] + n[other[i]] - int(np.bitwise_count(bitmaps[one[i]] ^ bitmaps[other[i]]).sum())) // 2)
+            good[i] = alike(n[one[i]], n[other[i]], most[i])
         yield one[good], other[good], (most / (n[one] + n[other] - most))[good]
 
 
@@ -285,13 +293,13 @@ def every_pair(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs[:, 1], pairs[:, 0], np.ones(len(pairs))
 
 
-def best_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_pairs(rows: pa.Table, sure: float = SURE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each class with the one most like it. Among those that are surely enough alike, all take the least
     class, so that they meet in one component."""
     of = rows["class"].to_numpy()
     best, partner = np.zeros(len(of)), of.copy()
     for one, other, likeness in compared(rows):
-        likeness = np.minimum(likeness, SURE)
+        likeness = np.minimum(likeness, sure)
         for row, to in ((one, of[other]), (other, of[one])):
             better = (likeness > best[row]) | ((likeness == best[row]) & (to < partner[row]))
             best[row[better]], partner[row[better]] = likeness[better], to[better]
@@ -357,12 +365,15 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                .groupBy("class").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
     links = tested(sets, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), elements, sets_alike)
     labels = components(links)
-    best = (pairs_by_bitmap(tiles(sets, shared, labels, complete=False), best_pairs)
-            .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = verified(sets, best)
-    if more.take(1):
-        links = links.union(more)
+    sure = SURE
+    while True:  # each round leaves fewer components that links still have to join
+        best = (pairs_by_bitmap(tiles(sets, shared, labels, complete=False), partial(best_pairs, sure=sure))
+                .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
+                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        more = verified(sets, best)
+        if not more.take(1):
+            break
+        links, sure = links.union(more), 1.0
         labels = components(links)
     rest = pairs_by_bitmap(tiles(sets, shared, labels, complete=True), every_pair).select("a", "b").distinct()
     more = verified(sets, rest)
