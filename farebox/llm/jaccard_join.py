@@ -38,7 +38,7 @@ THRESHOLD = 75  # in hundredths
 #: The order of shingles knows so many frequent ones (2 MB); a longer list would only save time.
 FREQUENT = 1 << 18
 #: Bits of a set's bitmap, and of one for more elements than a short bitmap has bits.
-BITMAP, LONG_BITMAP = 1024, 16384
+BITMAP, LONG_BITMAP = 1024, 4096
 TILE = 4_000
 FILTER_BITS = 24
 FLUSH = 500_000
@@ -236,7 +236,8 @@ def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.nd
            passes: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
     """The pairs (a, b) that pass a test of what ``form`` makes of their sets. A class b that meets very
     many others is met in parts."""
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)).cast("int")).checkpoint()
+    parts = F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)
+    pairs = stored(pairs.withColumn("part", F.pmod(F.xxhash64("a"), parts).cast("int")), "pairs-to-test")
     needed = pairs.select("b", "part", "a", F.col("a").alias("class")).union(
         pairs.select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b").alias("class")).distinct())
     met = needed.join(sets_of(sets, needed, form), "class").select("b", "part", "a", "data")
@@ -253,7 +254,8 @@ def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.nd
                     found.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long").checkpoint()
+    passed = met.repartition("b", "part").sortWithinPartitions("b", "part", F.asc_nulls_first("a")).mapInArrow(run, "a long, b long")
+    return stored(passed, "tested-pairs")
 
 
 def verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -341,7 +343,8 @@ def tiles(sets: DataFrame, shared: DataFrame, labels: DataFrame, complete: bool)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)) if complete else F.col("own"))
             .withColumn("upper", F.explode(F.when(large, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
             .withColumn("tile", F.xxhash64("all", "count", F.when(large, band - F.col("upper").cast("int")), F.least("own", "other"), F.greatest("own", "other")))
-            .select("tile", "class", "n", "component", "upper")).checkpoint()
+            .select("tile", "class", "n", "component", "upper"))
+    rows = stored(rows, "tiles")
     return (rows.join(sets_of(sets, rows, bitmap_of).withColumnRenamed("data", "bitmap"), "class")
             .repartition("tile").sortWithinPartitions("tile", "n", "class"))
 
