@@ -1,18 +1,20 @@
 """Deal documents into shards of nearly equal bytes by sampled splitters.
 
 Rows are ordered by a key that begins with a hash of the text, so that copies stand together. A
-sample in which a row's chance grows with its size gives quantile boundaries; the exact bytes of the
-ranges between them are then counted, overfull ranges (one key repeated very often) are subdivided,
-and the ranges go to the shards, the largest first, each to the shard that has least. Only splitters
-and range totals reach the driver: their number is a parameter, whatever the size of the data.
-
-A NULL text counts as empty (size 1). Repeated rows are dealt like others. Groups of copies stay
-in one shard as long as they fit into one range.
+sample in which a row's chance grows with its size gives quantile boundaries, which never cut a group
+of copies; the exact bytes of the ranges between them are then counted, overfull ranges (often one
+text, repeated very often) are subdivided for the tasks, and the ranges go to the shards, the largest
+first, each to the shard that has least. Only splitters and range totals reach the driver: their number
+is a parameter, whatever the size of the data.
+
+Equal texts go to one shard, unless they exceed a shard's fair share; then their rows are dealt singly.
+A NULL text counts as empty (size 1). Repeated rows are dealt like others.
 """
 
 from __future__ import annotations
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from farebox.llm.storage import stored
 
 HIGH = -(1 << 32)
 LOW = (1 << 32) - 1
+LAST_GROUP = (1 << 63) - (1 << 32)
 
 
 def choose_splitters(keyed: DataFrame, ranges: int, per_range: int) -> np.ndarray:
@@ -31,21 +34,38 @@ def choose_splitters(keyed: DataFrame, ranges: int, per_range: int) -> np.ndarra
     chance = F.pmod(F.xxhash64("key", "row"), F.lit(1 << 30)) / float(1 << 30)
     sample = keyed.where(chance * total < F.col("size") * ranges * per_range)
     cuts = sample.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
-    cuts = np.array(cuts, np.int64)
-    # a boundary inside a group of copies moves to the group's beginning, unless the group spans several
-    groups, times = np.unique(cuts & HIGH, return_counts=True)
-    alone = np.isin(cuts & HIGH, groups[times == 1])
-    return np.unique(np.where(alone, cuts & HIGH, cuts))
-
-
-def fill_shards(totals: list[tuple[int, int, int, int]], shards: int) -> list[tuple[int, int, int, int]]:
-    """Give (range, part, bytes, rows) to shards: (range, part, shard, rows before it in the shard)."""
+    groups, times = np.unique(np.array(cuts, np.int64) & HIGH, return_counts=True)
+    # boundaries stand where groups of copies begin; a group that spans several has a range of its own
+    large = groups[(times > 1) & (groups < LAST_GROUP)]
+    return np.union1d(groups, large + (1 << 32))
+
+
+class Part(NamedTuple):
+    """A range, or what a subdivided range has in one of its parts."""
+
+    range: int
+    part: int
+    size: int
+    rows: int
+    one_group: bool
+
+
+def fill_shards(parts: list[Part], shards: int) -> list[tuple[int, int, int, int]]:
+    """Give the parts to shards: (range, part, shard, rows before it in the shard). Parts of one range
+    stay together where they fit into a shard's fair share."""
+    share = sum(p.size for p in parts) / shards
+    ranges: dict[int, list[Part]] = {}
+    for p in sorted(parts):
+        ranges.setdefault(p.range, []).append(p)
+    together = [x for r in ranges.values() for x in ([r] if sum(p.size for p in r) <= share else [[p] for p in r])]
     heap = [(0, shard, 0) for shard in range(shards)]
     dealt = []
-    for number, part, size, rows in sorted(totals, key=lambda t: (-t[2], t[0], t[1])):
+    for bundle in sorted(together, key=lambda x: (-sum(p.size for p in x), x[0])):
         filled, shard, before = heapq.heappop(heap)
-        dealt.append((number, part, shard, before))
-        heapq.heappush(heap, (filled + size, shard, before + rows))
+        for p in bundle:
+            dealt.append((p.range, p.part, shard, before))
+            filled, before = filled + p.size, before + p.rows
+        heapq.heappush(heap, (filled, shard, before))
     return dealt
 
 
@@ -66,18 +86,20 @@ def deal(docs: DataFrame, shards: int = 16, ranges: int = 4096, per_range: int =
 
     ranged = keyed.withColumn("range", range_of("key"))
 
-    def count(part: Column) -> list[tuple[int, int, int, int]]:
-        return [tuple(r) for r in ranged.groupBy("range", part.alias("part")).agg(F.sum("size"), F.count("*")).collect()]
+    group = F.col("key").bitwiseAND(HIGH)
+
+    def count(part: Column) -> list[Part]:
+        return [Part(*r) for r in ranged.groupBy("range", part.alias("part")).agg(
+            F.sum("size"), F.count("*"), F.min(group) == F.max(group)).collect()]
 
     totals = count(F.lit(0))
-    fair = sum(t[2] for t in totals) / ranges
-    # only rows of one key, or single rows of great size, can overfill a range now
-    overfull = {t[0]: min(ranges, int(t[2] / fair)) for t in totals if t[3] > 1 and t[2] > 8 * fair}
+    fair = sum(t.size for t in totals) / ranges
+    overfull = {t.range: min(ranges, int(t.size / fair)) * (1 if t.one_group else -1) for t in totals if t.rows > 1 and t.size > 8 * fair}
     part = F.lit(0)
     if overfull:
-        parts = F.create_map(*(F.lit(x) for pair in overfull.items() for x in pair))
-        # groups of copies stay whole where they fit; keys deal out a larger group's rows
-        part = F.coalesce(F.pmod(F.xxhash64("key", "row"), F.element_at(parts, F.col("range"))), F.lit(0)).cast("int")
+        parts = F.element_at(F.create_map(*(F.lit(x) for pair in overfull.items() for x in pair)), F.col("range"))
+        # the rows of one text are dealt singly, different texts by text (marked by a negative number)
+        part = F.coalesce(F.pmod(F.when(parts > 0, F.xxhash64("key", "row")).otherwise(F.xxhash64(group)), F.abs(parts)), F.lit(0)).cast("int")
         totals = count(part)
     plan = spark.createDataFrame(fill_shards(totals, shards) or [(0, 0, 0, 0)], "range int, part int, shard int, before long")
     within = Window.partitionBy("range", "part").orderBy("key", "row")
