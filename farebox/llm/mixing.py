@@ -6,11 +6,13 @@ reaches the target entropy, but not so small that a source would be repeated mor
 
 The weights are realised as whole passes over each source and a last partial pass. A source is dealt
 into blocks by a hash; each pass is a new permutation of the blocks, and the last one ends where the
-source's word budget ends, inside a block if need be. By default the budget is the least with which
-every document is used at least once, so no document is lost.
+source's word budget ends, inside a block if need be. That block is counted in ``CELLS`` cells, and only
+the cell in which the budget ends is read in order. By default the budget is the least with which every
+document is used at least once, so no document is lost.
 
 Rows of a NULL source are a source of their own. Texts without words go through once. Repeated rows
-are dealt like others, an empty table gives an empty mix.
+are dealt like others, an empty table gives an empty mix. Columns may have any names; those called
+``pass_no`` or ``block_place`` give way to the mix's own.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 #: A block table of up to so many rows (a few MB) is sent to all tasks; a larger one is joined by shuffle.
 SENT_ROWS = 100_000
+CELLS = 4096
 
 
 def weights_for(words: list[float], entropy: float, repeats: float) -> list[float]:
@@ -55,7 +58,9 @@ def mix(docs: DataFrame, entropy: float = 0.9, repeats: float = 2.0, budget: flo
     """All columns of the chosen documents, with ``pass_no`` (from 0) and ``block_place``, the place of
     the document's block in that pass. ``budget`` is a number of words for the whole mix."""
     spark = docs.sparkSession
-    dealt = docs.withColumns({
+    plain = docs.toDF(*(f"column{i}" for i in range(len(docs.columns))))  # no name can clash with those below
+    source, key, text = (plain.columns[docs.columns.index(c)] for c in (source, key, text))
+    dealt = plain.withColumns({
         "_source": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
         "_block": F.pmod(F.xxhash64(F.lit(seed), key, F.length(text)), F.lit(blocks)).cast("int"),
         "_words": F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")})
@@ -82,11 +87,18 @@ def mix(docs: DataFrame, entropy: float = 0.9, repeats: float = 2.0, budget: flo
     if len(totals) * blocks * (math.ceil(max(passes.values(), default=1)) or 1) <= SENT_ROWS:
         chosen = F.broadcast(chosen)
     joined = dealt.join(chosen, ["_source", "_block"])
-    within = Window.partitionBy("_source", "_block", "pass_no").orderBy(F.xxhash64(F.lit(seed), key, "pass_no"), key)
-    # only the one block in which a source's budget ends is read in order
-    partial = (joined.where(~F.col("full")).withColumn("_before", F.sum("_words").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_words"))
+    # only the one block in which a source's budget ends is looked into
+    by = ["_source", "_block", "pass_no"]
+    ending = joined.where(~F.col("full")).withColumn("_order", F.xxhash64(F.lit(seed), key, "pass_no")) \
+        .withColumn("_cell", F.pmod("_order", F.lit(CELLS)).cast("int"))
+    earlier = F.sum("in_cell").over(Window.partitionBy(by).orderBy("_cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("in_cell")
+    cells = ending.groupBy(*by, "_cell").agg(F.sum("_words").alias("in_cell")).withColumn("_earlier", earlier)
+    within = Window.partitionBy(*by, "_cell").orderBy("_order", key).rowsBetween(Window.unboundedPreceding, 0)
+    partial = (ending.join(cells, [*by, "_cell"])
+               .where(F.col("_earlier") < F.col("room"))
+               .withColumn("_before", F.col("_earlier") + F.sum("_words").over(within) - F.col("_words"))
                .where(F.col("_before") < F.col("room")))
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("pass_no", "block_place")]
+    columns = [F.col(c).alias(name) for c, name in zip(plain.columns, docs.columns, strict=True) if name not in ("pass_no", "block_place")]
     columns += [F.col("pass_no"), F.col("block_place")]
     return joined.where("full").select(columns).unionByName(partial.select(columns))
 
