@@ -2,8 +2,10 @@
 
 A window of ``LENGTH`` characters is an anchor when the least of its inner substrings (by hash)
 stands at its beginning or end. That depends on the window alone, so equal passages give equal
-anchors wherever they stand. A fingerprint keeps the anchors of least hash with their positions;
-two fingerprints are compared by the anchors they share in the same order.
+anchors wherever they stand. A fingerprint keeps, with their positions, all anchors whose hash is below
+a fixed bound, so it grows with the text and a passage leaves anchors however long its text is; short
+texts keep the ``SIZE`` anchors of least hash. Two fingerprints are compared by the anchors they share in
+the same order, among those that both would have kept.
 
 Equal texts have equal fingerprints. A text shorter than a window is one anchor; a NULL or empty text
 has an empty fingerprint, which is like another empty one (1.0) and unlike all others (0.0).
@@ -28,6 +30,8 @@ INNER = 8
 LENGTH = 3 * INNER
 SIZE = 96
 _POSITION_BITS = np.uint64(24)
+#: Hashes of 40 bits up to this one are always kept: one anchor for about 140 characters.
+BOUND = np.uint64((1 << 40) // 16)
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -51,21 +55,17 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str, size: int = SIZE) -> str:
-    """The anchors of least hash, each as 40 bits of hash and 24 bits of position, in base64."""
+    """The kept anchors by hash, each as 40 bits of hash and 24 bits of position, in base64."""
     hashes, at = anchors(text)
-    hashes = hashes >> _POSITION_BITS
-    if len(hashes) > 4 * size:  # repeated passages repeat anchors, so look further where needed
-        near = np.partition(hashes, 3 * size)[3 * size]
-        if len(np.unique(hashes[hashes <= near])) >= size:
-            at, hashes = at[hashes <= near], hashes[hashes <= near]
-    hashes, first = np.unique(hashes, return_index=True)
-    hashes, at = hashes[:size], at[first[:size]].astype(np.uint64)
+    hashes, first = np.unique(hashes >> _POSITION_BITS, return_index=True)
+    kept = max(size, int(np.searchsorted(hashes, BOUND, side="right")))
+    hashes, at = hashes[:kept], at[first[:kept]].astype(np.uint64)
     packed = hashes << _POSITION_BITS | np.minimum(at, (np.uint64(1) << _POSITION_BITS) - np.uint64(1))
     return base64.b64encode(packed.astype(">u8").tobytes()).decode()
 
 
 def likeness(one: str, other: str, size: int = SIZE) -> float:
-    """Shared anchors in the same order, as a share of the least anchors of both: 0 to 1."""
+    """Shared anchors in the same order, as a share of all anchors of both texts: 0 to 1."""
     if one == other:
         return 1.0
     a, b = (np.frombuffer(base64.b64decode(x), ">u8").astype(np.uint64) for x in (one, other))
@@ -73,15 +73,17 @@ def likeness(one: str, other: str, size: int = SIZE) -> float:
         return 0.0
     low = (np.uint64(1) << _POSITION_BITS) - np.uint64(1)
     of_a, of_b = a >> _POSITION_BITS, b >> _POSITION_BITS
-    union = np.union1d(of_a, of_b)[:size]
+    for hashes in (of_a, of_b):  # up to here both fingerprints are complete; a small one is altogether
+        if len(hashes) >= size:
+            limit = max(hashes[-1], BOUND)
+            a, b, of_a, of_b = a[of_a <= limit], b[of_b <= limit], of_a[of_a <= limit], of_b[of_b <= limit]
     _, in_a, in_b = np.intersect1d(of_a, of_b, assume_unique=True, return_indices=True)
-    inside = of_a[in_a] <= union[-1]
-    shared = (b & low)[in_b[inside]][np.argsort((a & low)[in_a[inside]], kind="stable")]
+    shared = (b & low)[in_b][np.argsort((a & low)[in_a], kind="stable")]
     chain: list[int] = []  # ends of the longest rising chains
     for position in shared.tolist():
         at = bisect_left(chain, position)
         chain[at:at + 1] = [position]
-    return len(chain) / len(union)
+    return len(chain) / max(len(of_a) + len(of_b) - len(in_a), 1)
 
 
 def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,9 +1,11 @@
 """Syncmer fingerprints, shards, nearest neighbours and source mixing."""
 import hashlib
+import os
 import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import mixing, neighbours, shards, syncmers
@@ -28,6 +30,18 @@ def test_fingerprints(spark):
     assert syncmers.compare_with_next(docs.limit(0)).count() == 0
 
 
+def test_long_texts_keep_the_anchors_of_a_shared_passage():
+    rng = random.Random(12)
+    passage = words(rng, 300)
+    one, other = (syncmers.fingerprint(words(rng, 15_000) + passage + words(rng, 15_000)) for _ in range(2))
+    assert 0 < syncmers.likeness(one, other) < 0.05
+    assert syncmers.likeness(one, syncmers.fingerprint(words(rng, 30_000))) == 0
+    text = words(rng, 20_000)
+    for share in (0.5, 0.9):  # the likeness of texts follows what they share
+        near = syncmers.likeness(syncmers.fingerprint(text), syncmers.fingerprint(text[:int(share * len(text))]))
+        assert abs(near - share) < 0.06
+
+
 def test_syncmers_do_not_depend_on_what_surrounds_them():
     rng = random.Random(4)
     passage = words(rng, 60)
@@ -50,6 +64,27 @@ def test_shards_are_even_and_gapless(spark):
     assert shards.deal(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_equal_texts_share_a_shard(spark, folder):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/{folder}/documents.parquet")
+    out = shards.deal(docs.withColumn("text", F.coalesce("text", F.lit("")))).toPandas()
+    sizes = out.groupby("shard")["size"].sum()
+    groups = out.groupby(["text_crc32", "size"]).agg(total=("size", "sum"), shards=("shard", "nunique"))
+    assert len(sizes) == 16 and sizes.max() <= 1.02 * sizes.min()
+    assert (groups.shards[groups.total <= sizes.sum() / 16] == 1).all()
+
+
+def test_only_groups_above_a_share_are_split(spark):
+    # one text has a third of all bytes, another a twentieth
+    rows = [(i, f"text number {i}") for i in range(6000)] + [(i, "a very common text") for i in range(10_000, 13_500)] + [(i, "a common text") for i in range(20_000, 20_600)]
+    out = shards.deal(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), shards=8, ranges=256).toPandas()
+    sizes = out.groupby("shard")["size"].sum()
+    assert sizes.max() <= 1.02 * sizes.min() and out.shard[out.doc_id.between(20_000, 20_600)].nunique() == 1
+    assert out.shard[out.doc_id.between(10_000, 13_500)].nunique() > 1
+    for _, slots in out.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(900, 24)) * rng.uniform(0.5, 2, (900, 1))
@@ -78,6 +113,20 @@ def test_mixing_weights():
     assert mixing.weights_for([10, 10], entropy=0.9, repeats=2) == [0.5, 0.5]
 
 
+def test_mix_takes_any_column_names_and_ends_at_the_budget(spark):
+    rng = random.Random(13)
+    rows = [(i, words(rng, rng.randint(1, 9)), "big" if i % 5 else "small", 1, 2, "x", None, 3) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pass_no int, room int, full string, _block string, column0 int")
+    out = mixing.mix(docs, entropy=1.0, repeats=1.7, blocks=4).toPandas()
+    assert out.columns.tolist() == ["doc_id", "text", "source", "room", "full", "_block", "column0", "pass_no", "block_place"]
+    assert set(out.doc_id) == set(range(3000)) and set(out.room) == {2} and set(out.column0) == {3}
+    used = out.text.str.split().str.len().groupby(out.source).sum()
+    there = {s: sum(len(r[1].split()) for r in rows if r[2] == s) for s in ("big", "small")}
+    # the last block ends within one text of the budget
+    assert used["big"] == there["big"] and 0 <= used["small"] - 1.7 * there["small"] <= 10
+    assert not out.duplicated(["doc_id", "pass_no"]).any()
+
+
 def test_mix_keeps_all_and_meets_weights(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, rng.randint(1, 40)), "big" if i % 10 else rng.choice(["s1", "s2", None])) for i in range(4000)]
