@@ -5,17 +5,19 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers; t
 stay. Around other long numbers and mixed codes, the field scores whole candidate spans (their
 digits, letters, blanks, length and surroundings) and chooses boundaries and kinds together, with
 entities of at most ``MAX_TOKENS`` tokens; a long unbroken key is one token. It adds what the
-patterns miss of their own kinds, such as phone numbers without a country code and cards in lists of
-numbers, and the kinds "account" (long numbers that are no valid card) and "secret" (keys
-and tokens). It is trained when a job starts, on made-up sentences, within a few seconds.
+patterns miss of their own kinds, such as phone numbers without a country code, IPv6 addresses and cards
+in lists of numbers, and the kinds "account" (long numbers that are no valid card, social security numbers
+and IBANs) and "secret" (keys and tokens). UUIDs and timestamps name records and times, not persons, and stay. It is trained when a job starts, on made-up sentences, within a few seconds.
 
 NULL and empty texts hold no spans. Repeated rows are read alone.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import random
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,10 +38,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
-#: What the field looks at: numbers of 9 digits or more, also with brackets and dots, and codes of 16 characters or more.
-TRIGGER = re.compile(r"(?<![0-9A-Za-z_-])(?:\(?[0-9](?:[\x20().-]{0,3}[0-9]){8,}+[A-Za-z0-9_-]*+|[A-Za-z0-9_-]{16,}+)")
+GROUPS = r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}+(?![0-9A-Za-z:])"  # what may be an IPv6 address
+#: What the field looks at: numbers of 9 digits or more, also with brackets and dots, codes of 16 characters or more, and IPv6 addresses.
+TRIGGER = re.compile(rf"(?<![0-9A-Za-z_:-]){GROUPS}|" r"(?<![0-9A-Za-z_-])(?:\(?[0-9](?:[\x20().-]{0,3}[0-9]){8,}+[A-Za-z0-9_-]*+|[A-Za-z0-9_-]{16,}+)")
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-CODE = re.compile(r"[A-Za-z0-9_-]{16,}+")
+CODE = re.compile(rf"(?<![0-9A-Za-z_:-]){GROUPS}|" r"[A-Za-z0-9_-]{16,}+")
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+#: Year, month, day, hour, minute and second, perhaps with parts of a second.
+TIMESTAMP = re.compile(r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9][0-9]{0,6}")
+SOCIAL = re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])")
+IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{1,4}){3,8}+(?![0-9A-Za-z])")
 MIXED = re.compile(r"[A-Za-z][0-9]++[A-Za-z]")
 
 Span = tuple[int, int, str]
@@ -53,6 +61,24 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_ipv6(word: str) -> bool:
+    if ":" not in word:
+        return False
+    try:
+        return bool(ipaddress.IPv6Address(word))
+    except ValueError:
+        return False
+
+
+def ibans(text: str, begin: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans whose check digits are those of an IBAN, with or without blanks."""
+    for match in IBAN.finditer(text, begin, end):
+        for last in [i for i in range(match.start(), match.end()) if text[i] == " "] + [match.end()]:
+            code = text[match.start():last].replace(" ", "")
+            if 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                yield match.start(), last
+
+
 def emails(text: str) -> Iterator[Span]:
     end = 0
     at = text.find("@")
@@ -88,11 +114,13 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def tokens_of(text: str) -> list[re.Match]:
-    """Words, numbers and marks. An unbroken key of any length is one token: digits stand between its
-    letters, and its marks are few; joined words and lists of numbers are not like that."""
+    """Words, numbers and marks. An IPv6 address, a UUID and an unbroken key of any length are one token
+    each: digits stand between a key's letters, and its marks are few; joined words and lists of numbers
+    are not like that."""
     tokens, at = [], 0
     for code in CODE.finditer(text):
-        if 12 * (code[0].count("-") + code[0].count("_")) < len(code[0]) and MIXED.search(code[0]):
+        key = 12 * (code[0].count("-") + code[0].count("_")) < len(code[0]) and ":" not in code[0] and MIXED.search(code[0])
+        if key or UUID.fullmatch(code[0]) or is_ipv6(code[0]):
             tokens += TOKEN.finditer(text, at, code.start())
             tokens.append(code)
             at = code.end()
@@ -105,8 +133,8 @@ class SpanField:
 
     labels = ["text", *KINDS]
 
-    def __init__(self, seed: int = 7, sentences: int = 300, passes: int = 8, rate: float = 0.3):
-        self.spans = np.zeros((len(self.labels), 26))
+    def __init__(self, seed: int = 7, sentences: int = 400, passes: int = 8, rate: float = 0.3):
+        self.spans = np.zeros((len(self.labels), 30))
         self.steps = np.zeros((len(self.labels), len(self.labels)))
         rng = random.Random(seed)
         examples = [made_up_sentence(rng) for _ in range(sentences)]
@@ -153,11 +181,21 @@ class SpanField:
         country = np.array([False, False, *(w == "+" for w in words)], bool)[first]  # +1 stands before
         ten = (letter == 0) & (digit == 10) & (area == 3) & (size[last] == 4) & ~country
         national = (letter == 0) & (digit >= 9) & (digit <= 11) & (size[last] >= 4) & zero & (last > first)
+        named = np.array([bool(UUID.fullmatch(w) or TIMESTAMP.fullmatch(w)) for w in words], bool)[first] & (first == last)
+        address = np.array([is_ipv6(w) for w in words], bool)[first] & (first == last)
+        social, iban = np.zeros((2, n, MAX_TOKENS), bool)
+        if n:
+            text, begin, stops = tokens[0].string, {t.start(): i for i, t in enumerate(tokens)}, {t.end(): i for i, t in enumerate(tokens)}
+            for shape, found in ((social, (m.span() for m in SOCIAL.finditer(text, start[0], end[-1]))), (iban, ibans(text, start[0], end[-1]))):
+                for a, b in found:
+                    if a in begin and b in stops and stops[b] - begin[a] < MAX_TOKENS:
+                        shape[begin[a], stops[b] - begin[a]] = True
         features = np.stack([
             one, digit == 0, (digit > 0) & (digit < 7), (digit >= 7) & (digit < 12), (digit >= 12) & (digit < 20), digit >= 20,
             letter == 0, (letter > 0) & (digit > 0), (length >= 16) & (blanks == 0), blanks > 0, at == 1,
             (dot == 3) & (letter == 0) & (over == 0), (mark > 0) & (letter == 0), beyond_hex == 0, quoted & one, joined_before & one, free_after & one,
-            stop > 0, (first == last), card, (short > 1) & ~ten, digit == 16, whole, zero & one, ten, national,
+            stop > 0, (first == last), card, (short > 1) & ~(ten | social | iban), digit == 16, whole, zero & one, ten, national,
+            named, address, social, iban,
         ], axis=-1).astype(float)
         features[first[:, 0][:, None] + np.arange(MAX_TOKENS) >= n] = np.nan
         return features
@@ -257,20 +295,32 @@ def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
         number += rng.choice([d for d in "0123456789" if passes_luhn(number + d) == valid])
         return mark.join(re.findall(".{1,4}", number))
 
+    def iban() -> str:
+        country, account = rng.choice(["DE", "GB", "FR", "NL", "ES"]), rng.choice(["", "", "ABCD", "WXYZ"]) + digits(rng.randint(12, 20))
+        check = 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
+        return rng.choice(["", " "]).join(re.findall(".{1,4}", f"{country}{check:02}{account}"))
+
+    def ipv6() -> str:
+        groups = [f"{rng.getrandbits(16):x}" for _ in range(8)]
+        return ":".join(groups) if rng.random() < 0.5 else f"{':'.join(groups[:rng.randint(1, 3)])}::{':'.join(groups[-rng.randint(2, 4):])}"
+
     makers = {
         "email": lambda: f"{word()}.{digits(2)}@{word()}.{rng.choice(['com', 'org', 'net'])}",
-        "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
+        "ip": lambda: ipv6() if rng.random() < 0.5 else ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         "phone": lambda: rng.choice([
             f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}",
             rng.choice("-. ").join((digits(3), digits(3), digits(4))), f"(0{digits(2)}) {digits(4)} {digits(4)}", f"0{digits(3)} {digits(6)}"]),
         "card": lambda: long_number(True, 16, ""),
-        "account": lambda: long_number(False, rng.randint(12, 19), rng.choice(["", "", "", "", " "])),
+        "account": lambda: rng.choice([
+            iban, iban, lambda: f"{digits(3)}-{digits(2)}-{digits(4)}",
+            *[lambda: long_number(False, rng.randint(12, 19), rng.choice(["", "", "", "", " "]))] * 3])(),
         "secret": lambda: "".join(rng.choices(rng.choice(["0123456789abcdef", "0123456789abcdefghijkmnpqrstuvwxyzABCDEFGHJK"]), k=rng.randint(20, 44))),
     }
     plain = [word, word, word, word, lambda: word().upper() + "!!", lambda: digits(rng.randint(1, 8)), lambda: f"{digits(1)}.{digits(1)}.",
              lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}", lambda: word() + word() + word() + word(),
              lambda: f"{word()}-{word()}-{word()}", lambda: rng.choice(",|=:"),
-             lambda: rng.choice("123456789") + digits(rng.randint(8, 10)),
+             lambda: rng.choice("123456789") + digits(rng.randint(8, 10)), lambda: str(uuid.UUID(int=rng.getrandbits(128))),
+             lambda: f"20{digits(2)}0{rng.randint(1, 9)}{rng.randint(10, 28)}{rng.randint(10, 23)}{rng.randint(10, 59)}{rng.randint(10, 59)}{digits(rng.choice([0, 0, 3, 6]))}",
              lambda: " ".join(f"{rng.randint(1, 999)}.{digits(2)}" for _ in range(rng.randint(2, 5))),
              lambda: ".".join((str(rng.randint(1, 999)), *(digits(3) for _ in range(rng.randint(2, 3))))),
              lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)} {rng.randint(10, 23)}:{rng.randint(10, 59)}",
@@ -287,7 +337,7 @@ def made_up_sentence(rng: random.Random) -> tuple[str, list[Span]]:
                 text += value + between
             text = text[:-1] + " "
         elif rng.random() < 0.35:
-            kind = rng.choice([*makers, "phone", "phone", "secret"])
+            kind = rng.choice([*makers, "phone", "phone", "secret", "account", "account"])
             value = makers[kind]()
             if kind == "secret" and value.isalpha():
                 continue
@@ -314,7 +364,7 @@ def added_spans(field: SpanField, text: str, before: int = 40, after: int = 24)
         for first, last, kind in field.find(text[left:right]):
             first, last = first + left, last + left
             if first < end and last > begin and first >= done:
-                if kind in ("card", "account"):
+                if kind in ("card", "account") and not any(map(str.isalpha, text[first:last])):
                     digits = NOT_DIGIT.sub("", text[first:last])
                     kind = "card" if 12 <= len(digits) <= 19 and passes_luhn(digits) else "account"
                 yield first, last, kind

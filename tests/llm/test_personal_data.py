@@ -1,5 +1,6 @@
 import random
 import re
+import uuid
 
 import pytest
 
@@ -70,6 +71,21 @@ def test_long_lists_and_long_keys_are_read_whole(field):
     assert not pd_.all_spans(field, f"see {slug}end")[1]
 
 
+def test_addresses_and_accounts_are_found_and_names_of_records_stay(field):
+    # made-up or published sample numbers
+    for kind, value in (("ip", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"), ("ip", "2001:db8::ff00:42:8329"), ("account", "078-05-1120"),
+                        ("account", "DE89 3704 0044 0532 0130 00"), ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "DE89370400440532013000")):
+        for text in (f"see {value} today", value, f"from {value}, then", f'"{value}"'):
+            begin = text.index(value)
+            assert pd_.all_spans(field, text)[1] == [(begin, begin + len(value), kind)], text
+    rng = random.Random(5)
+    for _ in range(200):
+        for text in (f"the row {uuid.UUID(int=rng.getrandbits(128))} is", f"run 2025{rng.randint(10, 12)}15103{rng.randint(100, 999)}{rng.choice(['', '123'])} ended"):
+            base, spans = pd_.all_spans(field, text)  # a tenth has the check digit of a card, which the patterns report
+            assert spans == base, text
+    assert not pd_.all_spans(field, "std::vector a::b::c 10:30:00 12:30:45:99 2025-01-15T10:30:00Z")[1]
+
+
 def test_phones_without_a_country_code_are_found(field):
     # made-up phone and card numbers
     for phone in ("(017) 555-7713", "017.555.7713", "017-555-7713", "(212) 555-0199", "212.555.0199"):
