@@ -80,7 +80,7 @@ def test_addresses_and_accounts_are_found_and_names_of_records_stay(field):
             assert pd_.all_spans(field, text)[1] == [(begin, begin + len(value), kind)], text
     rng = random.Random(5)
     for _ in range(200):
-        for text in (f"the row {uuid.UUID(int=rng.getrandbits(128))} is", f"run 2025{rng.randint(10, 12)}15103{rng.randint(100, 999)}{rng.choice(['', '123'])} ended"):
+        for text in (f"the row {uuid.UUID(int=rng.getrandbits(128))} is", f"run 2025{rng.randint(10, 12)}1510{rng.randint(10, 59)}{rng.randint(10, 59)}{rng.choice(['', '123'])} ended"):
             base, spans = pd_.all_spans(field, text)  # a tenth has the check digit of a card, which the patterns report
             assert spans == base, text
     assert not pd_.all_spans(field, "std::vector a::b::c 10:30:00 12:30:45:99 2025-01-15T10:30:00Z")[1]
