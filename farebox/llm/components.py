@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its least node.
 
     Every round a node takes the least label among its own and its neighbours', then the label of
-    that label, so long chains halve. Rounds are checkpointed.
+    that label, so long chains halve. Every round is stored: Spark then knows the sizes of the tables, so it
+    broadcasts small ones, and the shuffle files of the round go at once.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
         least = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("component").alias("old"), F.least("component", "near").alias("label"))
         jump = labels.select(F.col("node").alias("label"), F.col("component").alias("next"))
-        after = least.join(jump, "label").select("node", "old", F.least("label", "next").alias("component")).checkpoint()
+        after = stored(least.join(jump, "label").select("node", "old", F.least("label", "next").alias("component")), "labels")
         if not after.where("component < old").take(1):
             return after.select("node", "component")
         labels = after.select("node", "component")
