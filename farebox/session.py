@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,19 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def several_open_files(spark: SparkSession, files: int = 20) -> Iterator[None]:
+    """Writes in this block keep up to so many files open in a task. A task whose rows belong to few
+    partitions then writes them as they come, instead of first sorting all of them by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def new_database(spark: SparkSession, label: str) -> str:
     """Create a database for one run, located in a new work folder, and return its name."""
     configure(spark)
