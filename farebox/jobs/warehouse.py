@@ -32,15 +32,15 @@ def _inputs(spark: SparkSession, data_dir: str):
             for n in ("green_trips", "yellow_trips", "payment_types", "taxi_zones")]
 
 
-def fact_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_frame(spark: SparkSession, data_dir: str, by_month: bool = False) -> DataFrame:
     """The trip fact as a lazy plan over the landed tables (nothing stored)."""
     green, yellow, payments, zones = _inputs(spark, data_dir)
-    return wh.build_fact(green, yellow, payments, zones)
+    return wh.build_fact(green, yellow, payments, zones, by_month)
 
 
 def stored_fact(spark: SparkSession, data_dir: str, label: str = "fact") -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse(spark, label=label)
-    return warehouse, wh.store_fact(warehouse, fact_frame(spark, data_dir))
+    return warehouse, wh.store_fact(warehouse, fact_frame(spark, data_dir, by_month=True), clustered=True)
 
 
 def staged_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +178,8 @@ def fact_trips_incremental(spark: SparkSession, data_dir: str, existing_before:
     ``existing_before``: only trips past the stored high-water mark are upserted."""
     warehouse, fact = stored_fact(spark, data_dir, "incremental")
     existing = fact.where(F.col("pickup_datetime") < ntz(existing_before))
-    wh.store_fact(warehouse, existing, "fact_trips_target")
-    marts.load_fact_incremental(warehouse, fact, "fact_trips_target")
+    wh.store_fact(warehouse, existing, "fact_trips_target", clustered=True)
+    marts.load_fact_incremental(warehouse, fact, "fact_trips_target", clustered=True)
     return warehouse.table("fact_trips_target").select(FACT_COLUMNS)
 
 
@@ -188,10 +188,10 @@ def late_trip_loss_audit(spark: SparkSession, data_dir: str, last_loaded_month:
     ``last_loaded_month``, with pickups at or before that fact's latest pickup (or NULL)."""
     green, yellow, payments, zones = _inputs(spark, data_dir)
     existing = wh.build_fact(files_between(green, None, last_loaded_month),
-                             files_between(yellow, None, last_loaded_month), payments, zones)
+                             files_between(yellow, None, last_loaded_month), payments, zones, by_month=True)
     batch = wh.build_fact(green, yellow, payments, zones)
     warehouse = Warehouse(spark, label="late_loss")
-    stored = wh.store_fact(warehouse, existing, "fact_existing")
+    stored = wh.store_fact(warehouse, existing, "fact_existing", clustered=True)
     return marts.late_trip_losses(stored, batch)
 
 
@@ -214,7 +214,8 @@ def warehouse_month_update(spark: SparkSession, data_dir: str, month: str = "202
     green, yellow, payments, zones = _inputs(spark, data_dir)
     earlier = add_months(to_date(f"{month}-01"), -1).strftime("%Y-%m")
     warehouse = Warehouse(spark, label="month_update")
-    fact = wh.store_fact(warehouse, wh.build_fact(files_between(green, None, earlier), files_between(yellow, None, earlier), payments, zones))
+    existing = wh.build_fact(files_between(green, None, earlier), files_between(yellow, None, earlier), payments, zones, by_month=True)
+    fact = wh.store_fact(warehouse, existing, clustered=True)
     wh.store_mart(warehouse, fact)
     arrived = wh.trips_unioned(wh.stg_green(files_between(green, month, month, "green")), wh.stg_yellow(files_between(yellow, month, month, "yellow")))
     wh.update_months(warehouse, arrived, payments, zones)

@@ -25,6 +25,7 @@ import datetime as dt
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.dates import Instant, in_window, to_datetime
-from farebox.session import new_database
+from farebox.session import new_database, several_open_files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -84,14 +85,18 @@ class Warehouse:
         return self.table(table)
 
     def replace_table(self, df: DataFrame, table: str, partition_by: Sequence[str] = (),
-                      sort_within: Sequence[str] = ()) -> DataFrame:
-        """Create or replace the table with the rows of ``df`` (which must not read it)."""
-        out = self.clustered_for_write(df, partition_by)
+                      sort_within: Sequence[str] = (), clustered: bool = False) -> DataFrame:
+        """Create or replace the table with the rows of ``df`` (which must not read it).
+
+        ``clustered`` rows already lie together by partition, as those read from a table with the same
+        partitions do; they are written where they are, without a shuffle."""
+        out = df if clustered else self.clustered_for_write(df, partition_by)
         out = out.sortWithinPartitions(*sort_within) if sort_within else out
         writer = out.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        with several_open_files(self.spark) if clustered else nullcontext():
+            writer.saveAsTable(self.name(table))
         return self.table(table)
 
     def write_clustered(self, df: DataFrame, table: str, partition_col: str,
@@ -139,11 +144,12 @@ class Warehouse:
             literal = _sql_literal(None if v == _NULL_PARTITION else v)
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {literal})")
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> list[str]:
+    def overwrite_partitions(self, df: DataFrame, table: str, clustered: bool = False) -> list[str]:
         """Replace the target's partitions that ``df`` covers, leaving the others.
 
-        ``df`` may read the target itself. Returns the partition values written, as text."""
-        folders = self.write_version(df, table)
+        ``df`` may read the target itself; for ``clustered`` see :meth:`replace_table`. Returns the
+        partition values written, as text."""
+        folders = self.write_version(df, table, clustered)
         self.switch_partitions(table, folders)
         return list(folders)
 
@@ -157,21 +163,22 @@ class Warehouse:
         else:
             self.switch_table(table, self.write_files(df, table))
 
-    def write_files(self, df: DataFrame, table: str) -> str:
+    def write_files(self, df: DataFrame, table: str, clustered: bool = False) -> str:
         """Write rows in the table's layout to a new folder below the table's own, where no reader
         of the table looks until the catalog names it."""
         parts = self.partition_columns(table)
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
         location = details.where("col_name = 'Location'").first()["data_type"].split("/_versions/")[0]
         folder = f"{location}/_versions/{uuid.uuid4().hex}"
-        rows = self.clustered_for_write(df.select(self.table(table).columns), parts)
-        rows.write.partitionBy(*parts).parquet(folder)
+        rows = df.select(self.table(table).columns)
+        with several_open_files(self.spark) if clustered else nullcontext():
+            (rows if clustered else self.clustered_for_write(rows, parts)).write.partitionBy(*parts).parquet(folder)
         return folder
 
-    def write_version(self, df: DataFrame, table: str) -> dict[str, str]:
+    def write_version(self, df: DataFrame, table: str, clustered: bool = False) -> dict[str, str]:
         """Write a new version of the partitions that ``df`` covers; returns the folder of each
         partition value. The table does not change."""
-        folder = self.write_files(df, table)
+        folder = self.write_files(df, table, clustered)
         files = self.spark.read.schema(df.schema).parquet(folder).inputFiles()
         return {unquote(unquote(posixpath.basename(path).split("=", 1)[1])): unquote(path)
                 for path in {posixpath.dirname(file) for file in files}}
@@ -245,10 +252,11 @@ class Warehouse:
         return [f.name for f in new]
 
     def merge_upsert(self, batch: DataFrame, table: str, key: str, partition_col: str,
-                     key_fixes_partition: bool = True) -> None:
+                     key_fixes_partition: bool = True, clustered: bool = False) -> None:
         """Replace rows whose ``key`` is in the batch and insert the others.
 
-        Only partitions holding batch rows are rewritten. If a key may move between partitions
+        Only partitions holding batch rows are rewritten, and only where the table has rows in them are
+        keys compared. For a ``clustered`` batch see :meth:`replace_table`. If a key may move between partitions
         (``key_fixes_partition=False``), partitions holding old copies of batch keys are found
         first and rewritten too. Batch columns the table lacks are added; table columns the
         batch lacks are NULL in the batch rows; no column is dropped.
@@ -260,9 +268,13 @@ class Warehouse:
             moved = (target.where(~self.in_partitions(partition_col, values))
                      .join(batch.select(key), key, "left_semi"))
             values = values + self.partition_values(moved, partition_col)
-        kept = target.where(self.in_partitions(partition_col, values)).join(batch.select(key), key, "left_anti")
+        old = target.where(self.in_partitions(partition_col, values))
+        shared = self.in_partitions(partition_col, self.partition_values(old, partition_col))
+        kept = old.where(shared).join((batch.where(shared) if key_fixes_partition else batch).select(key), key, "left_anti")
+        if clustered:
+            kept = self.clustered_for_write(kept, [partition_col])
         merged = kept.unionByName(batch, allowMissingColumns=True).select(target.columns)
-        self.overwrite_partitions(merged, table)
+        self.overwrite_partitions(merged, table, clustered)
 
     def replace_interval(self, batch: DataFrame, table: str, ts_col: str, partition_col: str,
                          start: Instant, end: Instant) -> None:

@@ -98,24 +98,26 @@ def stored_high_water_mark(warehouse: Warehouse, table: str, ts: str = "pickup_d
     return high_water_mark(warehouse.table(table).where(F.col(partition_col) == F.lit(latest).cast("date")), ts)
 
 
-def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, full_refresh: bool = False) -> None:
+def load_fact_incremental(warehouse: Warehouse, batch: DataFrame, table: str, full_refresh: bool = False,
+                          clustered: bool = False) -> None:
     """Upsert the batch trips picked up strictly after the stored fact's latest pickup.
 
     Trips at or before the mark are not loaded, even if absent (late trips are lost; see
     :func:`late_trip_losses`). An empty fact loads the whole batch. The contract is enforced
     first; only the pickup months the loaded trips fall in are rewritten. ``full_refresh``
-    rebuilds the table from the batch instead.
+    rebuilds the table from the batch instead. The trips of a ``clustered`` batch already lie together
+    by pickup month, so they are written without a shuffle.
     """
     if full_refresh:
         checked = enforce_contract(batch, schemas.FACT_TRIPS, more_columns=True)
         warehouse.replace_table(checked.withColumn("pickup_month", month_start("pickup_datetime")),
-                                table, ["pickup_month"])
+                                table, ["pickup_month"], clustered=clustered)
         return
     mark = stored_high_water_mark(warehouse, table)
     rows = batch if mark is None else batch.where(F.col("pickup_datetime") > ntz(mark))
     checked = enforce_contract(rows, schemas.FACT_TRIPS, more_columns=True)
     warehouse.merge_upsert(checked.withColumn("pickup_month", month_start("pickup_datetime")),
-                           table, "trip_id", "pickup_month")
+                           table, "trip_id", "pickup_month", clustered=clustered)
 
 
 def late_trip_losses(existing: DataFrame, batch: DataFrame) -> DataFrame:

@@ -136,15 +136,18 @@ def first_trip_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ["dropoff_datetime", *tie_break]]
 
 
-def trips_keyed(unioned: DataFrame, payments: DataFrame) -> DataFrame:
+def trips_keyed(unioned: DataFrame, payments: DataFrame, by_month: bool = False) -> DataFrame:
     """One trip per (vendor, pickup time, pickup zone, service), with a surrogate key and the
     payment description.
 
     :func:`first_trip_order` decides between trips with one key. A missing payment code becomes 0;
-    a code without a name is described as 'Unknown'.
+    a code without a name is described as 'Unknown'. ``by_month`` brings the trips of a pickup month
+    together, for a table with these partitions, before keys and names make the rows long.
     """
     rows = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0).cast("bigint")))
     first = keep_first(rows, TRIP_KEY, first_trip_order())
+    if by_month:
+        first = first.withColumn("pickup_month", month_start("pickup_datetime")).hint("rebalance", "pickup_month")
     named = lookup(first, payments, "payment_type", "payment_type_id", "left",
                    {"payment_type_name": "payment_type_description"})
     return named.select(
@@ -240,19 +243,21 @@ class WarehouseBuild:
 
 
 def build_fact(green_raw: DataFrame, yellow_raw: DataFrame, payments: DataFrame,
-               zones: DataFrame) -> DataFrame:
-    """Landed green and yellow rows to the 27-column trip fact, as one lazy plan."""
+               zones: DataFrame, by_month: bool = False) -> DataFrame:
+    """Landed green and yellow rows to the 27-column trip fact, as one lazy plan; for ``by_month``
+    see :func:`trips_keyed`."""
     unioned = trips_unioned(stg_green(green_raw), stg_yellow(yellow_raw))
-    keyed = trips_keyed(unioned, payments)
+    keyed = trips_keyed(unioned, payments, by_month)
     return fct_trips(keyed, dim_zones(zones))
 
 
-def store_fact(warehouse: Warehouse, fact: DataFrame, table: str = "fact_trips") -> DataFrame:
+def store_fact(warehouse: Warehouse, fact: DataFrame, table: str = "fact_trips", clustered: bool = False) -> DataFrame:
     """Enforce the 27-column contract, then replace the fact table, partitioned by pickup
-    month so later upserts rewrite only the months they touch."""
+    month so later upserts rewrite only the months they touch. The trips of a ``clustered`` fact
+    already lie together by month."""
     checked = q.enforce_contract(fact, schemas.FACT_TRIPS)
     stored = warehouse.replace_table(
-        checked.withColumn("pickup_month", month_start("pickup_datetime")), table, ["pickup_month"])
+        checked.withColumn("pickup_month", month_start("pickup_datetime")), table, ["pickup_month"], clustered=clustered)
     return stored.select([f.name for f in schemas.FACT_TRIPS.fields])
 
 

@@ -8,6 +8,7 @@ from farebox.jobs import loads as lj
 from farebox.jobs import pipeline as pj
 from farebox.jobs import streams as sj
 from farebox.jobs import warehouse as wj
+from farebox.operators.sinks import Warehouse
 from farebox.plans import sql
 from support import assert_same_bag, data_dir, duckdb_rows, spark_rows
 
@@ -136,3 +137,15 @@ def test_distinct_pickup_locations_reads_two_columns(spark):
 def test_vendor_query_prunes_drop_off_partitions(spark):
     plan = _plan(aj.vendors_between_dates(spark, data_dir("sf0.001")))
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan
+
+
+def test_incremental_load_of_a_stored_fact_moves_no_trips_between_tasks(spark, monkeypatch):
+    moved, cluster = [], Warehouse.clustered_for_write
+
+    def counted(warehouse, df, partition_by):
+        moved.append(df.count())
+        return cluster(warehouse, df, partition_by)
+
+    monkeypatch.setattr(Warehouse, "clustered_for_write", counted)
+    assert wj.fact_trips_incremental(spark, data_dir("sf0.001")).count() > 0
+    assert sum(moved) == 0
