@@ -235,12 +235,15 @@ class Warehouse:
                        partition_source: DataFrame | None = None) -> DataFrame:
         """The batch rows whose ``key`` the table lacks, reading only the table partitions the
         batch can match (see :meth:`merge_insert`)."""
+        source = partition_source if partition_source is not None else batch
+        return batch.join(self.stored_keys(table, key, partition_col, source), key, "left_anti")
+
+    def stored_keys(self, table: str, key: str, partition_col: str | None, source: DataFrame) -> DataFrame:
+        """The table's keys in the partitions that ``source`` names."""
         target = self.table(table)
         if partition_col:
-            source = partition_source if partition_source is not None else batch
-            values = self.partition_values(source, partition_col)
-            target = target.where(self.in_partitions(partition_col, values))
-        return batch.join(target.select(key), key, "left_anti")
+            target = target.where(self.in_partitions(partition_col, self.partition_values(source, partition_col)))
+        return target.select(key)
 
     def add_columns(self, table: str, schema: T.StructType) -> list[str]:
         """Add the columns of ``schema`` the table lacks; older rows read them as NULL."""

@@ -79,11 +79,11 @@ def load_month(warehouse: Warehouse, file_rows: DataFrame, service: str) -> None
 def backfill(warehouse: Warehouse, files: DataFrame, service: str) -> None:
     """Load many landed files (rows with ``source_file``) in one job, equal to loading them
     one at a time, oldest month first: per fingerprint, all rows of the earliest file that
-    has it. The choice goes by file month, not pickup time."""
+    has it, unless the table had it before. The choice goes by file month, not pickup time."""
     table = ensure_trip_table(warehouse, service)
     batch = fingerprinted(files, service).withColumn("__file_month", file_month("filename"))
-    first = earliest_rows(batch, "unique_row_id", "__file_month").drop("__file_month")
-    warehouse.merge_insert(first, table, "unique_row_id", PARTITION, partition_source=matching_dates(files, service))
+    stored = warehouse.stored_keys(table, "unique_row_id", PARTITION, matching_dates(files, service))
+    warehouse.append(earliest_rows(batch, "unique_row_id", "__file_month", stored), table)
 
 
 def trip_table(warehouse: Warehouse, service: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from farebox import schemas
 from farebox.operators import quality as q
-from farebox.operators.dedup import ascending_nulls_first, keep_first, keep_latest
+from farebox.operators.dedup import ascending_nulls_first, earliest_rows, keep_first, keep_latest
 from farebox.operators.joins import lookup
 from farebox.operators.sinks import Warehouse
 from farebox.plans import marts, monthly_load as ml, warehouse as wh, windowed as wp
@@ -350,3 +350,12 @@ def test_insert_only_merge_reads_only_the_batch_dates(spark):
     assert "ReadSchema: struct<k:string>" in plan
     w.merge_insert(batch, "t", "k", "d")
     assert w.table("t").count() == 4
+
+
+def test_backfill_leaves_long_rows_in_place_until_they_are_written(spark):
+    rows = spark.range(1000).selectExpr("id % 990 as k", "id div 500 as month", "repeat('x', 9) as rest")
+    taken = spark.range(5, 8).selectExpr("id as k")
+    first = earliest_rows(rows, "k", "month", taken)
+    assert "Exchange hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.k, r.month) for r in first.collect())
+    assert got == sorted((k, k // 500) for k in range(990) if k not in (5, 6, 7))
