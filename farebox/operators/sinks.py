@@ -36,6 +36,8 @@ from farebox.functions.dates import Instant, in_window, to_datetime
 from farebox.session import new_database, several_open_files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Keys are hexadecimal digests: Snappy, Spark's default, finds nothing to shorten in them, this halves them.
+COMPRESSION = "zstd"
 
 
 def _sql_literal(value: object) -> str:
@@ -92,7 +94,7 @@ class Warehouse:
         partitions do; they are written where they are, without a shuffle."""
         out = df if clustered else self.clustered_for_write(df, partition_by)
         out = out.sortWithinPartitions(*sort_within) if sort_within else out
-        writer = out.write.mode("overwrite").format("parquet")
+        writer = out.write.mode("overwrite").format("parquet").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         with several_open_files(self.spark) if clustered else nullcontext():
@@ -172,7 +174,7 @@ class Warehouse:
         folder = f"{location}/_versions/{uuid.uuid4().hex}"
         rows = df.select(self.table(table).columns)
         with several_open_files(self.spark) if clustered else nullcontext():
-            (rows if clustered else self.clustered_for_write(rows, parts)).write.partitionBy(*parts).parquet(folder)
+            (rows if clustered else self.clustered_for_write(rows, parts)).write.partitionBy(*parts).parquet(folder, compression=COMPRESSION)
         return folder
 
     def write_version(self, df: DataFrame, table: str, clustered: bool = False) -> dict[str, str]:

@@ -142,12 +142,17 @@ def trips_keyed(unioned: DataFrame, payments: DataFrame, by_month: bool = False)
 
     :func:`first_trip_order` decides between trips with one key. A missing payment code becomes 0;
     a code without a name is described as 'Unknown'. ``by_month`` brings the trips of a pickup month
-    together, for a table with these partitions, before keys and names make the rows long.
+    together, for a table with these partitions. The month follows from the key, so one shuffle, before
+    keys and names make the rows long, serves this and the choice; a month is dealt to several tasks.
     """
     rows = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0).cast("bigint")))
-    first = keep_first(rows, TRIP_KEY, first_trip_order())
+    together = []
     if by_month:
-        first = first.withColumn("pickup_month", month_start("pickup_datetime")).hint("rebalance", "pickup_month")
+        shares = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+        together = ["pickup_month", "share_of_month"]
+        rows = rows.withColumns({"pickup_month": month_start("pickup_datetime"),
+                                 "share_of_month": F.pmod(F.xxhash64(*TRIP_KEY), F.lit(shares)).cast("int")}).repartition(*together)
+    first = keep_first(rows, [*together, *TRIP_KEY], first_trip_order())
     named = lookup(first, payments, "payment_type", "payment_type_id", "left",
                    {"payment_type_name": "payment_type_description"})
     return named.select(

@@ -125,3 +125,13 @@ def test_failing_checks_stop_a_run_on_request(spark):
             job(spark, data_dir("sf0.001"), fail_on_test_failure=True)
     with pytest.raises(q.DataTestFailure):
         pipeline_jobs.staging_checks(spark, data_dir("sf0.001"), "2024-07-01", "2026-01-01", fail_on_check_failure=True)
+
+
+def test_keyed_trips_by_month_need_one_shuffle(spark, capsys):
+    trips = [(v, dt.datetime(2025, month, 1, 8), dt.datetime(2025, month, 1, 9), v) for v in range(9) for month in (1, 2, 2)] + [(1, None, None, 1)]
+    rows, payments = unioned(spark, trips), spark.createDataFrame(PAYMENTS, schemas.PAYMENT_SEED)
+    found = wh.trips_keyed(rows, payments, by_month=True)
+    assert sorted(found.collect(), key=str) == sorted(wh.trips_keyed(rows, payments).collect(), key=str) and found.count() == 19
+    capsys.readouterr()
+    wh.trips_keyed(rows, payments, by_month=True).explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
