@@ -7,9 +7,10 @@ sets use; here the most frequent shingles come last, so common passages make few
 1. Classes that share such an element meet in its bucket. First each class is compared with one class
    of its size band there, which joins groups of near copies without comparing all their pairs.
 2. Classes of one bucket that are still apart are compared in tiles of alike sizes by hashed bitmaps:
-   differing bits bound the overlap from above. What passes is verified by the exact intersection. At
-   first only the best pair of each class is verified, as often as that finds links, which joins what
-   is left of large groups with few pairs; then all pairs that are still apart are.
+   differing bits bound the overlap from above. What passes is verified by the exact intersection. Most
+   buckets have few such pairs and are finished at once. In the others only the best pair of each class
+   is verified, as often as that finds links, which joins what is left of large groups with few pairs;
+   then all their pairs that are still apart are.
 
 NULL and blank texts have an empty set and link with nothing. With fewer than five words the whole
 sequence is the one shingle. Repeated rows are copies of each other.
@@ -44,6 +45,10 @@ FILTER_BITS = 24
 FLUSH = 500_000
 #: Bitmaps that allow so much likeness count as equally good.
 SURE = 0.9
+#: A tile with up to so many pairs for each row lists them all.
+LISTED = 8
+#: The sets of up to so many pairs are moved without a look at wide bitmaps first.
+FEW_PAIRS = 10_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -237,9 +242,10 @@ def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.nd
     """The pairs (a, b) that pass a test of what ``form`` makes of their sets. A class b that meets very
     many others is met in parts."""
     parts = F.ceil(F.count("*").over(Window.partitionBy("b")) / TILE)
-    pairs = stored(pairs.withColumn("part", F.pmod(F.xxhash64("a"), parts).cast("int")), "pairs-to-test")
+    place = F.row_number().over(Window.partitionBy("b", "part").orderBy("a"))
+    pairs = stored(pairs.withColumn("part", F.pmod(F.xxhash64("a"), parts).cast("int")).withColumn("place", place), "pairs-to-test")
     needed = pairs.select("b", "part", "a", F.col("a").alias("class")).union(
-        pairs.select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b").alias("class")).distinct())
+        pairs.where("place = 1").select("b", "part", F.lit(None).cast("long").alias("a"), F.col("b").alias("class")))
     met = needed.join(sets_of(sets, needed, form), "class").select("b", "part", "a", "data")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +265,10 @@ def tested(sets: DataFrame, pairs: DataFrame, form: Callable[[np.ndarray], np.nd
 
 
 def verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that are alike. Wide bitmaps, a 64th of the sets, tell first which sets need not be moved."""
-    return tested(sets, tested(sets, pairs, wide_bitmap, bitmaps_allow), elements, sets_alike)
+    """The pairs that are alike. Of many pairs, wide bitmaps, a 64th of the sets, tell first which sets need not be moved."""
+    if pairs.count() > FEW_PAIRS:
+        pairs = tested(sets, pairs, wide_bitmap, bitmaps_allow)
+    return tested(sets, pairs, elements, sets_alike)
 
 
 def compared(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -288,28 +296,37 @@ def compared(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield one[good], other[good], (most / (n[one] + n[other] - most))[good]
 
 
-def every_pair(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    of = rows["class"].to_numpy()
-    found = [np.zeros((0, 2), np.int64), *(np.stack((of[one], of[other]), axis=1) for one, other, _ in compared(rows))]
-    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pairs[:, 1], pairs[:, 0], np.ones(len(pairs))
-
-
-def best_pairs(rows: pa.Table, sure: float = SURE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each class with the one most like it. Among those that are surely enough alike, all take the least
-    class, so that they meet in one component."""
-    of = rows["class"].to_numpy()
+def chosen_pairs(rows: pa.Table, complete: bool = False, sure: float = SURE) -> pa.RecordBatch:
+    """The pairs (a, b) of each tile that may be alike. Unless ``complete``, a tile with very many returns only each
+    class with the one most like it, and its bucket as one to search again. Among those that are surely
+    enough alike, all take the least class, so that they meet in one component."""
+    of, bucket = rows["class"].to_numpy(), rows["bucket"].to_numpy()
+    _, tile, size = np.unique(rows["tile"].to_numpy(), return_inverse=True, return_counts=True)
+    count, listed = np.zeros(len(size), np.int64), [np.zeros((0, 3), np.int64)]
     best, partner = np.zeros(len(of)), of.copy()
     for one, other, likeness in compared(rows):
+        count += np.bincount(tile[one], minlength=len(size))
+        some = complete | (count <= LISTED * size)[tile[one]]
+        listed.append(np.stack((tile[one], of[one], of[other]), axis=1)[some])
         likeness = np.minimum(likeness, sure)
         for row, to in ((one, of[other]), (other, of[one])):
             better = (likeness > best[row]) | ((likeness == best[row]) & (to < partner[row]))
             best[row[better]], partner[row[better]] = likeness[better], to[better]
-    return of[best > 0], partner[best > 0], best[best > 0]
-
-
-def pairs_by_bitmap(apart: DataFrame, choose: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
-    """(a, b, likeness) that ``choose`` finds in whole tiles."""
+    many = (count > LISTED * size) & (not complete)
+    pairs = np.concatenate(listed)
+    pairs = np.unique(np.sort(pairs[~many[pairs[:, 0]], 1:], axis=1), axis=0)
+    top = many[tile] & (best > 0)
+    again = np.unique(bucket[many[tile] | rows["partial"].to_numpy()])
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate((pairs[:, 1], of[top], again))),
+        pa.chunked_array([pa.array(np.concatenate((pairs[:, 0], partner[top]))), pa.nulls(len(again), pa.int64())]).combine_chunks(),
+        pa.chunked_array([pa.nulls(len(pairs), pa.float64()), pa.array(best[top]), pa.nulls(len(again), pa.float64())]).combine_chunks(),
+    ], names=["a", "b", "likeness"])
+
+
+def pairs_by_bitmap(apart: DataFrame, choose: Callable[[pa.Table], pa.RecordBatch]) -> DataFrame:
+    """What ``choose`` finds in whole tiles: pairs (a, b), with their likeness if they are the best of many; and
+    without b, buckets to search again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in chain(batches, [None]):
@@ -321,30 +338,34 @@ def pairs_by_bitmap(apart: DataFrame, choose: Callable[[pa.Table], tuple[np.ndar
             ends = np.flatnonzero(tile[1:] != tile[:-1]) + 1
             whole = len(tile) if batch is None else int(ends[-1]) if len(ends) else 0  # the last tile may go on
             held = both.slice(whole)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in choose(both.slice(0, whole))], names=["a", "b", "likeness"])
+            yield choose(both.slice(0, whole))
 
     return apart.mapInArrow(run, "a long, b long, likeness double")
 
 
-def tiles(sets: DataFrame, shared: DataFrame, labels: DataFrame, complete: bool) -> DataFrame:
-    """Rows of buckets with several components, by size; buckets with the same classes count once. A
+def tiles(members: DataFrame, labels: DataFrame, complete: bool) -> DataFrame:
+    """Rows of buckets with several components; buckets with the same classes count once. A
     bucket of very many classes is dealt into tiles: two neighbouring size bands, two blocks of classes.
-    Unless ``complete``, a block meets only itself; each bucket has other blocks."""
+    Unless ``complete``, a block meets only itself, and the bucket's rows are marked as ``partial``."""
     bucket = Window.partitionBy("bucket")
-    rows = (shared.select("bucket", "class", F.col("n").cast("long").alias("n"))
+    rows = (members.select("bucket", "class", F.col("n").cast("long").alias("n"))
             .join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
             .withColumns({"least": F.min("component").over(bucket), "most": F.max("component").over(bucket),
                           "count": F.count("*").over(bucket), "all": F.bit_xor(F.xxhash64("class")).over(bucket)})
-            .where("least != most").select("all", "count", "class", "n", "component").distinct())
+            .where("least != most").select(F.xxhash64("all", "count").alias("bucket"), "count", "class", "n", "component").distinct())
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / THRESHOLD)) + 1e-9)
     large = F.col("cuts") > 1
     rows = (rows.withColumn("cuts", F.ceil(F.col("count") / TILE).cast("int"))
-            .withColumn("own", F.pmod(F.xxhash64("class", "all"), F.col("cuts")).cast("int"))
+            .withColumn("own", F.pmod(F.xxhash64("class", "bucket"), F.col("cuts")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)) if complete else F.col("own"))
             .withColumn("upper", F.explode(F.when(large, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
-            .withColumn("tile", F.xxhash64("all", "count", F.when(large, band - F.col("upper").cast("int")), F.least("own", "other"), F.greatest("own", "other")))
-            .select("tile", "class", "n", "component", "upper"))
-    rows = stored(rows, "tiles")
+            .withColumn("tile", F.xxhash64("bucket", F.when(large, band - F.col("upper").cast("int")), F.least("own", "other"), F.greatest("own", "other")))
+            .select("tile", "bucket", "class", "n", "component", "upper", (large & F.lit(not complete)).alias("partial")))
+    return stored(rows, "tiles")
+
+
+def with_bitmaps(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Whole tiles in one task each, by size."""
     return (rows.join(sets_of(sets, rows, bitmap_of).withColumnRenamed("data", "bitmap"), "class")
             .repartition("tile").sortWithinPartitions("tile", "n", "class"))
 
@@ -368,20 +389,21 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                .groupBy("class").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
     links = tested(sets, nearest.select(F.col("class").alias("a"), F.col("centre").alias("b")), elements, sets_alike)
     labels = components(links)
-    sure = SURE
-    while True:  # each round leaves fewer components that links still have to join
-        best = (pairs_by_bitmap(tiles(sets, shared, labels, complete=False), partial(best_pairs, sure=sure))
-                .groupBy("a").agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
-                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        more = verified(sets, best)
-        if not more.take(1):
+    left, complete, sure = shared, False, SURE
+    while True:  # each round leaves fewer buckets, and in them fewer components that links still have to join
+        rows = tiles(left, labels, complete)
+        found = stored(pairs_by_bitmap(with_bitmaps(sets, rows), partial(chosen_pairs, complete=complete, sure=sure)), "pairs-by-bitmap")
+        pairs = (found.where("b is not null").groupBy("a", F.when(F.col("likeness").isNull(), F.col("b")).alias("listed"))
+                 .agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b"))
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+        more = verified(sets, stored(pairs, "pairs"))
+        joined = bool(more.take(1))
+        if joined:
+            labels, sure = components(labels.toDF("a", "b").union(more)), 1.0
+        again = found.where("b is null").select(F.col("a").alias("bucket"))
+        if not again.take(1):
             break
-        links, sure = links.union(more), 1.0
-        labels = components(links)
-    rest = pairs_by_bitmap(tiles(sets, shared, labels, complete=True), every_pair).select("a", "b").distinct()
-    more = verified(sets, rest)
-    if more.take(1):
-        labels = components(links.union(more))
+        left, complete = rows.where("not upper").join(again, "bucket", "left_semi"), not joined
 
     members = read.where("n is not null").select("key", "n", "class")
     placed = members.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))

@@ -70,3 +70,17 @@ def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 103: 100}
+
+
+def test_finished_buckets_are_not_searched_again(spark, texts, monkeypatch):
+    searched = []
+
+    def counted(*args, tiles=jaccard_join.tiles):
+        rows = tiles(*args)
+        searched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "tiles", counted)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    jaccard_join.groups(docs)
+    assert searched[0] > 0 and sum(searched[1:]) < searched[0]
