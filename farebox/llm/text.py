@@ -95,7 +95,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the multiplier and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES * 5 // 4)
+        size = n * 5 // 4
         pair = []
         for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64)):
             steps = np.full(size, base, np.uint64)
