@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 
 from farebox.llm.text import blocks, replaced, utf8
 
-ENCODE_BYTES = 4 << 20
+#: Splitting a text takes some 50 bytes of memory for each of its bytes.
+ENCODE_BYTES = 1 << 20
 #: Pieces over so many bytes are merged with a heap: a matrix row costs the square of its length.
 LONGEST_ROW = 256
 NO_RANK = np.int32(2**31 - 1)
@@ -193,7 +194,7 @@ def character_kinds() -> np.ndarray:
     global _kinds
     if _kinds is None:
         _kinds = np.zeros(0x110000, np.uint8)
-        every = "".join(map(chr, range(0x110000)))
+        every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\p{White_Space}+")):
             for run in regex.finditer(pattern, every):
                 _kinds[run.start():run.end()] = kind

@@ -36,6 +36,8 @@ from farebox.session import configure
 
 WORDS = 5
 THRESHOLD = 75  # in hundredths
+#: Texts that a task hashes at once.
+TEXT_BYTES = 1 << 19
 #: The order of shingles knows so many frequent ones (2 MB); a longer list would only save time.
 FREQUENT = 1 << 18
 #: Bits of a set's bitmap, and of one for more elements than a short bitmap has bits.
@@ -84,7 +86,7 @@ def read_sets(docs: DataFrame, text: str) -> DataFrame:
             none = pa.nulls(len(some), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(some), pa.binary()), pa.array(some), pa.array(count[count >= 4])], names=names)
 
-        for block in blocks(batches, text, 1 << 20):
+        for block in blocks(batches, text, TEXT_BYTES):
             sizes, classes, data = [], [], []
             for shingles in shingle_sets(block.column(text)):
                 sizes.append(len(shingles))
@@ -420,7 +422,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         "_key", F.col("class").alias("_of"), F.coalesce(F.col("_key") == F.col("_least"), F.col("_least").isNull()).alias("_stays"))
 
     def add_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text, 1 << 20):
+        for block in blocks(batches, text, TEXT_BYTES):
             yield replaced(block, _class=pa.array([class_of(s) for s in shingle_sets(block.column(text))], pa.int64()))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from farebox.llm.text import BLANKS, LOWER_VALUES, blocks, byte_table, span_hashes, utf8
 
 BUCKETS, WIDTH, NONZERO = 1 << 14, 32, 4
+#: Each word of a block takes several vectors of memory.
+POOL_BYTES = 1 << 18
 FEATURES = 2 * WIDTH + 3
 SIGNS = np.array([b < 0x80 and not chr(b).isalnum() and b not in BLANKS for b in range(256)])
 CAPITALS = np.uint64(1)
@@ -75,7 +77,7 @@ def word_vectors(docs: DataFrame, text: str = "text", parts: int = 16) -> np.nda
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((BUCKETS, WIDTH))
-        for block in blocks(batches, text, 1 << 20):
+        for block in blocks(batches, text, POOL_BYTES):
             buckets, rows = buckets_of(block.column(text))
             padded = np.full(len(buckets) + 2 * len(rows), BUCKETS)
             place = np.arange(len(buckets)) + 2 * (1 + np.repeat(np.arange(len(rows) - 1), np.diff(rows)))
@@ -172,7 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame, table: np.ndarray, sample: int = 20_
               .where("_label = _most").orderBy(F.xxhash64(key), key).limit(sample).select(key, "_label"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text, 1 << 20):
+        for block in blocks(batches, text, POOL_BYTES):
             values = [x.tobytes() for x in pooled(table, block.column(text))]
             yield pa.RecordBatch.from_arrays([block.column(key), block.column("_label").cast(pa.int32()), pa.array(values, pa.binary())],
                                              names=[key, "_label", "x"])
@@ -194,7 +196,7 @@ def score(docs: DataFrame, labels: DataFrame, text: str = "text", output: str =
         vectors, network = model.value
         for texts in batches:
             batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
-            yield pd.Series(np.concatenate([np.zeros(0), *(network.probabilities(pooled(vectors, b.column("text"))) for b in blocks(iter([batch]), "text", 1 << 20))]))
+            yield pd.Series(np.concatenate([np.zeros(0), *(network.probabilities(pooled(vectors, b.column("text"))) for b in blocks(iter([batch]), "text", POOL_BYTES))]))
 
     return docs.withColumn(output, scored(text))
 

@@ -1,12 +1,14 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 import tiktoken
 
 from farebox.llm import bpe
+from farebox.llm.text import blocks
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,3 +53,23 @@ def test_query_digests(spark, peer, tmp_path):
     assert out[1].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert out[1].decoded_sha256 == hashlib.sha256(b"a b  c").hexdigest()
     assert (out[2].n_tokens, out[2].ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
+
+
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_batch_of_texts_takes_little_memory(vocabulary):
+    bpe.character_kinds()
+    batch = pa.RecordBatch.from_pydict({"text": ["some made up words, 12 of them. " * 64] * 2048})  # 4 MB
+    assert peak_mb(lambda: [bpe.encode_texts(vocabulary, b.column("text")) for b in blocks(iter([batch]), "text", bpe.ENCODE_BYTES)][:0]) < 80
+
+
+def test_the_table_of_characters_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "_kinds", None)
+    assert peak_mb(bpe.character_kinds) < 30
